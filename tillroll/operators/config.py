@@ -42,6 +42,9 @@ UNDERSCORED_TYPES = ("external_location",)
 
 IN_SYNC, DRIFTED, MISSING = "in_sync", "drifted", "missing"
 
+# Name of the table holding the current configuration.
+CONFIG_TABLE = "configuration"
+
 
 def provider_name(resource_type: Column | str, name: Column | str) -> Column:
     """The identifier the provider reports for a declared name."""

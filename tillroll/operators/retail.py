@@ -22,6 +22,7 @@ from tillroll.functions.parsing import (
     tidy_name,
 )
 from tillroll.operators.skew import DEFAULT_SKEW, SkewSettings, balanced_join
+from tillroll.sources.catalog import PublishError, check_identifier
 
 SALES_SILVER_COLUMNS = (
     "customer_id",
@@ -277,3 +278,17 @@ def monthly_sales_by_segment(gold: DataFrame) -> DataFrame:
 def state_table_name(state: str, template: str = "customers_orders_{}_silver") -> str:
     """Table name of a state: lower case, spaces as underscores."""
     return template.format(state.lower().replace(" ", "_"))
+
+
+def state_table_names(states: Sequence[str], template: str = "customers_orders_{}_silver") -> dict[str, str]:
+    """Table name per requested state; raises before anything is written on
+    an invalid name or when two states map to the same table."""
+    names: dict[str, str] = {}
+    seen: dict[str, str] = {}
+    for state in dict.fromkeys(states):
+        name = check_identifier(state_table_name(state, template))
+        if name in seen:
+            raise PublishError(f"states {seen[name]!r} and {state!r} both map to table {name!r}")
+        seen[name] = state
+        names[state] = name
+    return names

@@ -15,7 +15,7 @@ from tillroll.sources.catalog import Listener
 from tillroll.sources.tables import read_source
 
 CONFIG_DATABASE = "config_audit"
-CONFIG_TABLE = "configuration"
+CONFIG_TABLE = ops.CONFIG_TABLE
 
 
 def _desired(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tillroll.functions.parsing import (
 )
 from tillroll.operators import retail as ops
 from tillroll.sources import catalog
-from tillroll.sources.catalog import Listener, PublishError
+from tillroll.sources.catalog import Listener
 from tillroll.sources.tables import read_customer_csv, read_customers, read_source
 
 RETAIL_DATABASE = "retail"
@@ -167,19 +167,6 @@ def monthly_sales_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- orders by state ----------------------------------------------------------
 
 
-def _state_tables(states: Sequence[str], template: str = "customers_orders_{}_silver") -> dict[str, str]:
-    """Table name per state; stops before writing on collisions or invalid names."""
-    names: dict[str, str] = {}
-    seen: dict[str, str] = {}
-    for state in dict.fromkeys(states):
-        name = catalog.check_identifier(ops.state_table_name(state, template))
-        if name in seen:
-            raise PublishError(f"states {seen[name]!r} and {state!r} both map to table {name!r}")
-        seen[name] = state
-        names[state] = name
-    return names
-
-
 def publish_orders_by_state(
     orders_silver: DataFrame,
     database: str,
@@ -187,7 +174,7 @@ def publish_orders_by_state(
     listener: Listener | None = None,
 ) -> dict[str, str]:
     """Writes the listed states' orders once and publishes one table per state."""
-    names = _state_tables(states)
+    names = ops.state_table_names(states)
     rows = ops.orders_in_states(orders_silver, list(names))
     return catalog.publish_split(rows, database, "customers_orders_by_state", "state", names, listener)
 
@@ -458,7 +445,7 @@ def refresh_retail(
     unreferenced are dropped first.
     """
     catalog.ensure_database(spark, database)
-    state_names = _state_tables(states)
+    state_names = ops.state_table_names(states)
     catalog.drop_unreferenced_versions(spark, database)
 
     catalog.publish_table(read_source(spark, source_dir, "sale_records"), database, "sales_bronze", listener)
@@ -475,7 +462,7 @@ def refresh_retail(
     gold = ops.sales_gold(_stored(spark, database, "customers_sales_silver"))
     catalog.publish_table(gold, database, "customers_sales_gold", listener)
 
-    published = catalog.publish_split(
+    catalog.publish_split(
         ops.orders_in_states(_stored(spark, database, "customers_orders_silver"), list(state_names)),
         database,
         "customers_orders_by_state",

@@ -210,14 +210,8 @@ LOAD_SALES_BRONZE_SQL = "SELECT * FROM sale_records"
 
 LOAD_ORDERS_BRONZE_SQL = "SELECT * FROM sales_orders"
 
-LOAD_CUSTOMERS_BRONZE_SQL = """SELECT NULLIF(customer_id, '') AS customer_id, NULLIF(customer_name, '') AS customer_name,
-  NULLIF(state, '') AS state, NULLIF(city, '') AS city, NULLIF(postcode, '') AS postcode,
-  NULLIF(street, '') AS street, NULLIF(loyalty_segment, '') AS loyalty_segment,
-  NULLIF(units_purchased, '') AS units_purchased, NULLIF(valid_from, '') AS valid_from,
-  NULLIF(valid_to, '') AS valid_to
-FROM customer_drop"""
-
-REFRESH_RETAIL_SQL = _with(_CUSTOMERS, _SALES_SILVER, _ORDERS_SILVER, _DEDUPED, _GOLD, _STATE_ROWS) + """SELECT 'sales_bronze' AS table_name, count(*) AS n_rows FROM sale_records
+# Row counts of the ten tables a full refresh stores.
+REFRESH_ROW_COUNTS_SQL = _with(_CUSTOMERS, _SALES_SILVER, _ORDERS_SILVER, _DEDUPED, _GOLD, _STATE_ROWS) + """SELECT 'sales_bronze' AS table_name, count(*) AS n_rows FROM sale_records
 UNION ALL SELECT 'orders_bronze', count(*) FROM sales_orders
 UNION ALL SELECT 'customers_bronze', count(*) FROM customer_drop
 UNION ALL SELECT 'customers_sales_silver', count(*) FROM deduped

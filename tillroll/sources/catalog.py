@@ -22,6 +22,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 DATA_PROPERTY = "tillroll.data"
 VERSION_MARK = "__v"
@@ -155,6 +156,32 @@ def publish_table(
     return f"{database}.{name}"
 
 
+def publish_views(
+    df: DataFrame,
+    database: str,
+    family: str,
+    views: dict[str, tuple[Sequence[str], str | None]],
+    partition_by: Sequence[str] = (),
+    listener: Listener | None = None,
+) -> list[str]:
+    """Writes `df` once and points several public names at it.
+
+    `views` maps each public name to the columns it shows and an optional
+    SQL filter. All names switch to the new rows together with the write;
+    each switch is one catalog operation.
+    """
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    for name in views:
+        check_identifier(name)
+    physical = write_version(df, database, family, partition_by=partition_by, listener=listener)
+    for name, (columns, where) in views.items():
+        point_view(spark, database, name, physical, columns, where)
+        _notify(listener, "published", name)
+    drop_unreferenced_versions(spark, database, family=family)
+    return [f"{database}.{name}" for name in views]
+
+
 def publish_split(
     df: DataFrame,
     database: str,
@@ -170,18 +197,36 @@ def publish_split(
     The single partitioned write lets each public table read only its own
     partition.
     """
-    spark = df.sparkSession
+    views = {
+        table: (list(df.columns), f"{_quote(key)} = {_sql_string(value)}") for value, table in names.items()
+    }
+    publish_views(df, database, family, views, partition_by=[key], listener=listener)
+    return {value: f"{database}.{table}" for value, table in names.items()}
+
+
+def create_sink_table(
+    spark: SparkSession,
+    database: str,
+    name: str,
+    schema: StructType,
+    path: str,
+    partition_by: Sequence[str] = (),
+) -> str:
+    """Declares an external Parquet table at a streaming sink's path.
+
+    The table exists, empty, before the first rows arrive. Reads go
+    through the sink's commit log, so files of an unfinished batch are
+    never seen.
+    """
     ensure_database(spark, database)
-    for table in names.values():
-        check_identifier(table)
-    physical = write_version(df, database, family, partition_by=[key], listener=listener)
-    published = {}
-    for value, table in names.items():
-        point_view(spark, database, table, physical, df.columns, where=f"{_quote(key)} = {_sql_string(value)}")
-        _notify(listener, "published", table)
-        published[value] = f"{database}.{table}"
-    drop_unreferenced_versions(spark, database, family=family)
-    return published
+    check_identifier(name)
+    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    partitioned = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {qualified(database, name)} ({columns}) USING parquet"
+        f"{partitioned} LOCATION {_sql_string(path)}"
+    )
+    return f"{database}.{name}"
 
 
 def table_names(spark: SparkSession, database: str) -> Iterable[str]:

@@ -76,3 +76,48 @@ def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     return blanks_to_nulls(df)
+
+
+# Schemas of the source tables, needed up front when they are read as streams.
+SALE_RECORDS_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("product_category", T.StringType()),
+        T.StructField("order_date", T.StringType()),
+        T.StructField("total_price", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
+PROMO_INFO_TYPE = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("promo_code", T.StringType()),
+            T.StructField("promo_disc", T.DoubleType()),
+            T.StructField("promo_qty", T.LongType()),
+        ]
+    )
+)
+
+SALES_ORDERS_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("order_number", T.LongType()),
+        T.StructField("order_datetime", T.StringType()),
+        T.StructField("number_of_line_items", T.StringType()),
+        T.StructField("promo_info", PROMO_INFO_TYPE),
+    ]
+)
+
+CONFIG_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("resource_type", T.StringType()),
+        T.StructField("resource_name", T.StringType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("properties", T.StringType()),
+        T.StructField("policy", T.StringType()),
+        T.StructField("changed_at", T.TimestampType()),
+    ]
+)
