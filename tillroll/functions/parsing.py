@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # line feed, carriage return, vertical tab and form feed.
 WHITESPACE = " \t\n\r\u000b\u000c"
 
-_INTEGER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_WHOLE_TEXT = r"^[+-]?\d+$"
+_FRACTION_TEXT = r"^[+-]?(\d+\.\d*|\.\d+)$"
 _DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _SPECIAL_DOUBLE = r"(?i)^[+-]?(nan|infinity)$"
 _DATE_TEXT = r"(?s)^(\d{4}-\d{1,2}-\d{1,2})([ T].*)?$"
@@ -48,7 +49,9 @@ def read_integer(c: Column | str) -> Column:
     text = trim_whitespace(_col(c).cast("string"))
     whole = F.regexp_replace(text, r"\.\d*$", "")
     whole = F.when(whole.rlike(r"\d"), whole).otherwise(F.lit("0"))
-    return F.when(text.rlike(_INTEGER_TEXT), whole.try_cast("bigint"))
+    return F.when(text.rlike(_WHOLE_TEXT), text.try_cast("bigint")).when(
+        text.rlike(_FRACTION_TEXT), whole.try_cast("bigint")
+    )
 
 
 def read_double(c: Column | str) -> Column:

@@ -53,9 +53,13 @@ def sales_silver_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.customer_sales(read_customers(spark, source_dir), read_source(spark, source_dir, "sale_records"))
 
 
-def orders_silver_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders silver computed from the sources, not stored."""
-    return ops.customer_orders(read_customers(spark, source_dir), read_source(spark, source_dir, "sales_orders"))
+def orders_silver_rows(spark: SparkSession, source_dir: str, states: Sequence[str] | None = None) -> DataFrame:
+    """Orders silver computed from the sources, not stored.
+
+    With `states`, only orders of customers in those states are joined.
+    """
+    customers = read_customers(spark, source_dir, states)
+    return ops.customer_orders(customers, read_source(spark, source_dir, "sales_orders"))
 
 
 def deduplicated_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,13 +123,28 @@ def dedupe_table_if_needed(
 ) -> bool:
     """Rewrites a stored table without whole-row duplicates when it has any.
 
-    Returns the duplicate flag. The rewrite publishes a new version, so the
-    old rows stay readable until the new ones are complete.
+    One aggregation over every column yields both the distinct rows and how
+    often each occurs; they are written as a new, unpublished version. The
+    duplicate flag is read from that small result (the copy counts only).
+    When it is true the table is switched to the new version in one catalog
+    operation; otherwise the version is dropped and the table stays as it
+    was. Returns the flag.
     """
     table = _stored(spark, database, name)
-    flag = ops.duplicate_check(table).first()["has_duplicates"]
+    columns = table.columns
+    grouped = table.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    physical = catalog.write_version(grouped, database, name, listener=listener)
+    totals = spark.table(catalog.qualified(database, physical)).agg(
+        F.coalesce(F.sum("__copies"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
+    ).first()
+    flag = totals["n_rows"] > totals["n_distinct"]
     if flag:
-        catalog.publish_table(table.distinct(), database, name, listener)
+        catalog.point_view(spark, database, name, physical, columns)
+        if listener is not None:
+            listener("published", name)
+        catalog.drop_other_versions(spark, database, name, keep=physical)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {catalog.qualified(database, physical)}")
     return bool(flag)
 
 
@@ -187,7 +206,7 @@ def state_orders(
     listener: Listener | None = None,
 ) -> DataFrame:
     """Stores one state's orders with UTC date and large-order flag; default CA."""
-    published = publish_orders_by_state(orders_silver_rows(spark, source_dir), database, [state], listener)
+    published = publish_orders_by_state(orders_silver_rows(spark, source_dir, [state]), database, [state], listener)
     return spark.table(published[state])
 
 
@@ -207,7 +226,7 @@ def orders_by_state(
     listener: Listener | None = None,
 ) -> DataFrame:
     """Splits orders silver into one stored table per state; returns their union."""
-    published = publish_orders_by_state(orders_silver_rows(spark, source_dir), database, states, listener)
+    published = publish_orders_by_state(orders_silver_rows(spark, source_dir, states), database, states, listener)
     return _union_of(spark, list(published.values()))
 
 
@@ -219,7 +238,7 @@ def state_summary(
     listener: Listener | None = None,
 ) -> DataFrame:
     """Stores `state_summary_gold`: per listed state, orders, large orders, customers, dates."""
-    rows = ops.orders_in_states(orders_silver_rows(spark, source_dir), states)
+    rows = ops.orders_in_states(orders_silver_rows(spark, source_dir, states), states)
     catalog.publish_table(ops.state_summary(rows, states), database, "state_summary_gold", listener)
     return _stored(spark, database, "state_summary_gold")
 

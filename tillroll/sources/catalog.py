@@ -21,6 +21,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -52,7 +53,8 @@ def _sql_string(value: str) -> str:
 
 def ensure_database(spark: SparkSession, database: str) -> str:
     check_identifier(database)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     return database
 
 
@@ -127,16 +129,36 @@ def point_view(
     """Points the public name at a physical version in one catalog operation."""
     check_identifier(name)
     target = qualified(database, name)
-    existing = {t.name: t.tableType for t in spark.catalog.listTables(database) if not t.isTemporary}
-    if existing.get(name) not in (None, "VIEW"):
-        # A plain table of that name (not written by this library) must go first.
-        spark.sql(f"DROP TABLE {target}")
     select = ", ".join(_quote(c) for c in columns)
     clause = f" WHERE {where}" if where else ""
-    spark.sql(
+    statement = (
         f"CREATE OR REPLACE VIEW {target} TBLPROPERTIES ({_sql_string(DATA_PROPERTY)} = "
         f"{_sql_string(physical)}) AS SELECT {select} FROM {qualified(database, physical)}{clause}"
     )
+    try:
+        spark.sql(statement)
+    except AnalysisException:
+        table = spark.catalog.getTable(f"{database}.{name}")
+        if table.tableType == "VIEW":
+            raise
+        # A plain table of that name (not written by this library) must go first.
+        spark.sql(f"DROP TABLE {target}")
+        spark.sql(statement)
+
+
+def drop_other_versions(spark: SparkSession, database: str, family: str, keep: str) -> list[str]:
+    """Drops every version of a single-view family except `keep`.
+
+    Only the public table named like the family points at its versions, so
+    no view needs to be inspected.
+    """
+    dropped = []
+    for t in spark.catalog.listTables(database, pattern=f"{family}{VERSION_MARK}*"):
+        if t.isTemporary or t.name == keep or t.name.rsplit(VERSION_MARK, 1)[0] != family:
+            continue
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, t.name)}")
+        dropped.append(t.name)
+    return dropped
 
 
 def publish_table(
@@ -152,7 +174,7 @@ def publish_table(
     physical = write_version(df, database, name, listener=listener)
     point_view(spark, database, name, physical, df.columns)
     _notify(listener, "published", name)
-    drop_unreferenced_versions(spark, database, family=name)
+    drop_other_versions(spark, database, name, keep=physical)
     return f"{database}.{name}"
 
 

@@ -57,9 +57,16 @@ def blanks_to_nulls(df: DataFrame) -> DataFrame:
     return df.withColumns(exprs) if exprs else df
 
 
-def read_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer drop as the loader reads it: all text, empty strings as NULL."""
-    return blanks_to_nulls(read_source(spark, source_dir, "customer_drop"))
+def read_customers(spark: SparkSession, source_dir: str, states=None) -> DataFrame:
+    """The customer drop as the loader reads it: all text, empty strings as NULL.
+
+    With `states`, only customers whose raw state is one of them are read;
+    the condition is on the stored column, so it reaches the Parquet scan.
+    """
+    customers = read_source(spark, source_dir, "customer_drop")
+    if states is not None:
+        customers = customers.where(F.col("state").isin(list(states)))
+    return blanks_to_nulls(customers)
 
 
 def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
