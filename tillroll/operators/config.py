@@ -313,8 +313,12 @@ def permission_assignments(desired: DataFrame, actual: DataFrame) -> DataFrame:
     return groups.join(assigned, "__gid").select("group_id", "identifier", "captured_at", "permissions")
 
 
-def malformed_json(desired: DataFrame, actual: DataFrame, changes: DataFrame) -> DataFrame:
-    """Counts of malformed JSON values per (source, resource_type, name, column)."""
+def malformed_cells(desired: DataFrame, actual: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every configuration value that is not one valid JSON value, with where it came from.
+
+    Columns: source (`desired`, `actual` or `changes`), resource_type, name,
+    column_name and the raw value.
+    """
 
     def cells(df: DataFrame, source: str, name: str, columns: tuple[str, ...]) -> DataFrame:
         pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
@@ -327,8 +331,13 @@ def malformed_json(desired: DataFrame, actual: DataFrame, changes: DataFrame) ->
         .unionByName(cells(actual, "actual", "identifier", ("properties", "policy")))
         .unionByName(cells(changes, "changes", "resource_name", ("properties", "policy")))
     )
-    return (
-        stacked.where(json_is_malformed("value"))
-        .groupBy("source", "resource_type", "name", "column_name")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
+    return stacked.where(json_is_malformed("value"))
+
+
+def malformed_counts(cells: DataFrame) -> DataFrame:
+    """Malformed values counted per (source, resource_type, name, column)."""
+    return cells.groupBy("source", "resource_type", "name", "column_name").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def malformed_json(desired: DataFrame, actual: DataFrame, changes: DataFrame) -> DataFrame:
+    return malformed_counts(malformed_cells(desired, actual, changes))

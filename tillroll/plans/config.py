@@ -157,6 +157,12 @@ def permission_assignments_for_group(spark: SparkSession, source_dir: str) -> Da
 def malformed_config_json(
     spark: SparkSession, source_dir: str, database: str = CONFIG_DATABASE, listener: Listener | None = None
 ) -> DataFrame:
-    """Stores, in quarantine, counts of configuration values that are not valid JSON."""
-    result = ops.malformed_json(_desired(spark, source_dir), _actual(spark, source_dir), _changes(spark, source_dir))
-    return _store(result, database, "malformed_config_json", listener)
+    """Quarantines configuration values that are not valid JSON and counts them.
+
+    The malformed values, with source, type, name and column, are stored as
+    `config_json_quarantine`; the result counts them per source, type, name
+    and column.
+    """
+    cells = ops.malformed_cells(_desired(spark, source_dir), _actual(spark, source_dir), _changes(spark, source_dir))
+    quarantined = _store(cells, database, "config_json_quarantine", listener)
+    return ops.malformed_counts(quarantined)
