@@ -61,3 +61,13 @@ def test_invalid_names_are_rejected(spark):
         catalog.publish_table(spark.range(1), "cat_f", "bad-name")
     with pytest.raises(ValueError):
         catalog.publish_table(spark.range(1), "bad db", "t")
+
+
+def test_replace_table_as_and_rewrite(spark):
+    catalog.replace_table_as(spark, "cat_g", "t", "SELECT id, id % 3 AS k FROM range(10)")
+    assert spark.table("cat_g.t").count() == 10
+    catalog.rewrite_table(spark, "cat_g", "t", lambda df: df.where("k = 0"))
+    assert sorted(r["id"] for r in spark.table("cat_g.t").collect()) == [0, 3, 6, 9]
+    with pytest.raises(Exception):
+        catalog.rewrite_table(spark, "cat_g", "t", lambda df: df.select(F.raise_error(F.lit("x")).alias("id")))
+    assert spark.table("cat_g.t").count() == 4

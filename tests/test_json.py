@@ -120,3 +120,12 @@ def test_patch_document(spark):
     ]
     assert json.loads(got[1]) == [{"op": "replace", "path": "/a", "value": 1}, {"op": "replace", "path": "/Tags", "value": []}]
     assert got[2] is None and got[3] is None
+
+
+def test_filter_json_path(spark):
+    df = spark.createDataFrame(
+        [('{"k": 69, "s": "x", "b": true}',), ('{"k": "69", "s": "y"}',), ('{"k": 69.0}',), ("{bad",), (None,)], "props string"
+    )
+    assert ops.filter_json_path(df, "props", "$.k", 69).count() == 2
+    assert ops.filter_json_path(df, "props", "$.s", "y").count() == 1
+    assert ops.filter_json_path(df, "props", "$.b", True).count() == 1

@@ -35,3 +35,11 @@ def test_detected_split_join_keeps_every_row(sides):
     settings = SkewSettings(sample_fraction=0.5, hot_rows=100, min_sampled=10, salts=8)
     split = balanced_join(large, other, "lk", "sk", "inner", settings=settings)
     assert split.count() == large.join(other, F.col("lk") == F.col("sk")).count() == 2 * 305 + 1
+
+
+def test_copy_budget_limits_buckets(sides):
+    large, other = sides
+    tight = SkewSettings(salts=64, copy_budget=4)
+    split = balanced_join(large, other, "lk", "sk", "inner", hot_keys=[1], settings=tight)
+    plain = large.join(other, F.col("lk") == F.col("sk"))
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)

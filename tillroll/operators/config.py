@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.jsonvalues import (
     json_equal,
+    parse_json_strict,
     json_is_malformed,
     json_number_at,
     json_string_at,
@@ -283,6 +284,16 @@ def group_members(requests: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def filter_json_path(df: DataFrame, column: str, path: str, value) -> DataFrame:
+    """Rows whose JSON text holds `value` at `path` (strings exactly, numbers by value)."""
+    if isinstance(value, bool):
+        found = F.try_variant_get(parse_json_strict(column), path, "variant")
+        return df.where((F.schema_of_variant(found) == "BOOLEAN") & (F.try_variant_get(found, "$", "boolean") == value))
+    if isinstance(value, (int, float)):
+        return df.where(json_number_at(column, path) == F.lit(value).cast("decimal(38,6)"))
+    return df.where(json_string_at(column, path) == F.lit(value))
+
+
 def workspace_urls(desired: DataFrame, prefix: str = "https://", suffix: str = ".cloud.example.test") -> DataFrame:
     """Declared workspaces with their deployment name and the web address built from it."""
     ws = desired.where(F.col("resource_type") == "workspace")

@@ -31,6 +31,8 @@ class SkewSettings:
     max_hot_keys: at most this many hot keys are split (the busiest first);
         the rest take the ordinary join, which is still exact.
     salts: buckets each hot key is spread over.
+    copy_budget: most rows the small side's hot-key rows may grow to when
+        copied once per bucket; fewer buckets are used when they would exceed it.
     """
 
     sample_fraction: float = 0.01
@@ -38,6 +40,7 @@ class SkewSettings:
     min_sampled: int = 50
     max_hot_keys: int = 1000
     salts: int = 64
+    copy_budget: int = 20_000_000
     seed: int = 17
 
 
@@ -83,7 +86,9 @@ def balanced_join(
     `how` is `inner`, `left_semi` or `left_anti` (rows of `large` kept or
     dropped by whether a match exists). The two sides must not share
     column names. With `hot_keys=None` the hot keys are found by sampling;
-    pass an empty list to skip that pass.
+    pass an empty list to skip that pass. When there are hot keys, the
+    small side's rows for them are counted first (a scan of the small side)
+    so that copying them per bucket stays within `settings.copy_budget`.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
@@ -98,11 +103,11 @@ def balanced_join(
     cold = large.where(F.coalesce(~hot_large, F.lit(True))).join(
         small.where(F.coalesce(~hot_small, F.lit(False))), condition, how
     )
-    salted_large = large.where(hot_large).withColumn(
-        SALT, F.pmod(_row_hash(large), F.lit(settings.salts))
-    )
+    small_hot_rows = small.where(hot_small).count()
+    salts = max(1, min(settings.salts, settings.copy_budget // max(1, small_hot_rows)))
+    salted_large = large.where(hot_large).withColumn(SALT, F.pmod(_row_hash(large), F.lit(salts)))
     copied_small = small.where(hot_small).withColumn(
-        SALT + "_s", F.explode(F.sequence(F.lit(0), F.lit(settings.salts - 1)))
+        SALT + "_s", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     )
     hot = salted_large.join(
         copied_small, condition & (F.col(SALT) == F.col(SALT + "_s")), how

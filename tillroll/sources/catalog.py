@@ -178,6 +178,28 @@ def publish_table(
     return f"{database}.{name}"
 
 
+def replace_table_as(spark: SparkSession, database: str, name: str, query: str, listener: Listener | None = None) -> str:
+    """Replaces a table's rows and schema with the result of a SQL query."""
+    return publish_table(spark.sql(query), database, name, listener)
+
+
+def rewrite_table(
+    spark: SparkSession,
+    database: str,
+    name: str,
+    transform: Callable[[DataFrame], DataFrame],
+    listener: Listener | None = None,
+) -> str:
+    """Replaces a table with a transformation of its own rows.
+
+    The new rows are written as a new version before the name switches, so
+    the table is never read and overwritten at once and stays readable if
+    the transformation fails.
+    """
+    current = spark.table(qualified(database, name))
+    return publish_table(transform(current), database, name, listener)
+
+
 def publish_views(
     df: DataFrame,
     database: str,

@@ -69,22 +69,22 @@ def read_customers(spark: SparkSession, source_dir: str, states=None) -> DataFra
     return blanks_to_nulls(customers)
 
 
-def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a directory of customer CSV files with the fixed ten-column text schema.
+def read_csv_drop(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads a directory of CSV files that each start with a header line.
 
-    Each file's header must name the ten columns in order; a file whose
-    header differs fails the read instead of being misread by position.
-    Empty fields become NULL; outer spaces and tabs are kept.
+    Every file's header must name the schema's columns in order; a file
+    whose header differs fails the read instead of being misread by
+    position. Empty fields become NULL; outer spaces and tabs are kept.
     """
-    df = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        .schema(CUSTOMER_SCHEMA)
-        .csv(path)
-    )
+    df = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
     return blanks_to_nulls(df)
 
 
+def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Reads the customer CSV drop with its fixed ten-column text schema."""
+    return read_csv_drop(spark, path, CUSTOMER_SCHEMA)
+
+
 # Schemas of the source tables, needed up front when they are read as streams.
 SALE_RECORDS_SCHEMA = T.StructType(
     [
