@@ -71,3 +71,15 @@ def test_replace_table_as_and_rewrite(spark):
     with pytest.raises(Exception):
         catalog.rewrite_table(spark, "cat_g", "t", lambda df: df.select(F.raise_error(F.lit("x")).alias("id")))
     assert spark.table("cat_g.t").count() == 4
+
+
+def test_foreign_tables_are_left_alone(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS cat_h")
+    spark.range(3).write.format("parquet").saveAsTable("cat_h.t")
+    spark.range(2).write.format("parquet").saveAsTable("cat_h.notes__vdraft")
+    with pytest.raises(ValueError):
+        catalog.publish_table(spark.range(5), "cat_h", "t")
+    assert spark.table("cat_h.t").count() == 3
+    catalog.publish_table(spark.range(5), "cat_h", "u")
+    catalog.drop_unreferenced_versions(spark, "cat_h")
+    assert spark.table("cat_h.notes__vdraft").count() == 2

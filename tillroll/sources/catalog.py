@@ -31,6 +31,8 @@ VERSION_MARK = "__v"
 Listener = Callable[[str, str], None]
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_TOKEN_LENGTH = 12
+_VERSION_NAME = re.compile(rf"^(?P<family>.+){VERSION_MARK}[0-9a-f]{{{_TOKEN_LENGTH}}}$")
 
 
 class PublishError(ValueError):
@@ -84,15 +86,25 @@ def _view_source(spark: SparkSession, database: str, view: str) -> str | None:
     return None
 
 
+def version_family(table: str) -> str | None:
+    """The public family of a physical version name written by this module, else None."""
+    found = _VERSION_NAME.match(table)
+    return found.group("family") if found else None
+
+
 def drop_unreferenced_versions(spark: SparkSession, database: str, family: str | None = None) -> list[str]:
-    """Drops physical versions no published view points at (leftovers of stopped runs)."""
+    """Drops physical versions no published view points at (leftovers of stopped runs).
+
+    Only tables named like this module's versions are considered.
+    """
     views, tables = _views_and_tables(spark, database)
+    candidates = [t for t in tables if version_family(t) is not None and (family is None or version_family(t) == family)]
+    if not candidates:
+        return []
     referenced = {_view_source(spark, database, v) for v in views}
     dropped = []
-    for t in tables:
-        if VERSION_MARK not in t or t in referenced:
-            continue
-        if family is not None and t.rsplit(VERSION_MARK, 1)[0] != family:
+    for t in candidates:
+        if t in referenced:
             continue
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, t)}")
         dropped.append(t)
@@ -108,7 +120,7 @@ def write_version(
 ) -> str:
     """Writes the rows as a new physical version of `family`; returns its name."""
     check_identifier(family)
-    physical = f"{family}{VERSION_MARK}{uuid.uuid4().hex[:12]}"
+    physical = f"{family}{VERSION_MARK}{uuid.uuid4().hex[:_TOKEN_LENGTH]}"
     writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -141,9 +153,9 @@ def point_view(
         table = spark.catalog.getTable(f"{database}.{name}")
         if table.tableType == "VIEW":
             raise
-        # A plain table of that name (not written by this library) must go first.
-        spark.sql(f"DROP TABLE {target}")
-        spark.sql(statement)
+        raise PublishError(
+            f"{database}.{name} is a table this library did not publish; rename or drop it first"
+        ) from None
 
 
 def drop_other_versions(spark: SparkSession, database: str, family: str, keep: str) -> list[str]:
@@ -154,7 +166,7 @@ def drop_other_versions(spark: SparkSession, database: str, family: str, keep: s
     """
     dropped = []
     for t in spark.catalog.listTables(database, pattern=f"{family}{VERSION_MARK}*"):
-        if t.isTemporary or t.name == keep or t.name.rsplit(VERSION_MARK, 1)[0] != family:
+        if t.isTemporary or t.name == keep or version_family(t.name) != family:
             continue
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, t.name)}")
         dropped.append(t.name)
