@@ -198,12 +198,11 @@ def sales_gold(silver: DataFrame) -> DataFrame:
 def gold_rejects(silver: DataFrame) -> DataFrame:
     """Silver rows gold drops, raw, with the failing columns listed in `reasons`."""
     readings = _gold_readings(silver)
-    failing = [
-        F.when(readings[c].isNull() | F.isnan(readings[c]) if c in ("units_purchased", "total_price")
-               else readings[c].isNull(), F.lit(c))
-        for c in ("customer_id", "units_purchased", "total_price", "order_date")
-    ]
-    reasons = F.filter(F.array(*failing), lambda r: r.isNotNull())
+    missing = {c: readings[c].isNull() for c in readings}
+    for c in ("units_purchased", "total_price"):
+        missing[c] = missing[c] | F.isnan(readings[c])
+    order = ("customer_id", "units_purchased", "total_price", "order_date")
+    reasons = F.filter(F.array(*[F.when(missing[c], F.lit(c)) for c in order]), lambda r: r.isNotNull())
     return silver.withColumn("reasons", reasons).where(F.size("reasons") > 0)
 
 
@@ -247,8 +246,10 @@ def state_summary(state_rows: DataFrame, states: Sequence[str] = DEFAULT_STATES)
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    # The requested states are a short list from the caller, so they are the
+    # broadcast side; the per-state statistics never move.
     wanted = spark.createDataFrame([(s,) for s in dict.fromkeys(states)], "state string")
-    joined = wanted.join(stats, "state", "left")
+    joined = stats.join(F.broadcast(wanted), "state", "right")
     return joined.select(
         "state",
         F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
