@@ -104,3 +104,20 @@ def test_customer_file_stream_rejects_other_headers(spark, tmp_dir, small_dir):
         f.write("id,customer_name,state,city,postcode,street,loyalty_segment,units_purchased,valid_from,valid_to\n1,a,CA,x,,,1,2,,\n")
     with pytest.raises(Exception):
         jobs.start_customer_files_stream(spark, drop, "stream_e", table, ck).awaitTermination()
+
+
+def test_stop_during_a_batch_then_restart(spark, tmp_dir, odd_dir):
+    import time
+
+    source = spark.read.parquet(f"{odd_dir}/sale_records.parquet")
+    files = split_into_files(source, f"{tmp_dir}/staged", 8)
+    landing, table, ck = f"{tmp_dir}/landing", f"{tmp_dir}/sales_bronze", f"{tmp_dir}/ck"
+    land(files, landing)
+    running = jobs.start_sales_bronze_stream(
+        spark, landing, "stream_f", table, ck, available_now=False, max_files_per_trigger=1
+    )
+    time.sleep(3)
+    running.stop()
+    jobs.start_sales_bronze_stream(spark, landing, "stream_f", table, ck).awaitTermination()
+    spark.catalog.refreshTable("stream_f.sales_bronze")
+    assert rows(spark.table("stream_f.sales_bronze")) == rows(source)
