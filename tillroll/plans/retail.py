@@ -377,6 +377,32 @@ def large_order_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def sales_load_delay(spark: SparkSession, source_dir: str, late_after_days: int = 3) -> DataFrame:
+    """How long after the order each sale row landed, per order month.
+
+    The delay is the number of UTC calendar days from the order date (read
+    as gold reads it) to the day `loaded_at` falls on. Per order year and
+    month (NULL for unreadable dates): sale rows, rows landing more than
+    `late_after_days` days after the order, and the mean and largest delay.
+    The figures tell how long re-deliveries keep arriving, which bounds
+    how long an incremental job must remember rows it has seen.
+    """
+    sales = read_source(spark, source_dir, "sale_records")
+    order_day = read_date("order_date")
+    landed_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / F.lit(86400)).try_cast("int"))
+    delayed = sales.select(
+        F.year(order_day).alias("order_year"),
+        month_label(order_day).alias("order_month"),
+        F.datediff(landed_day, order_day).alias("delay_days"),
+    )
+    return delayed.groupBy("order_year", "order_month").agg(
+        F.count(F.lit(1)).alias("n_sales"),
+        F.count(F.when(F.col("delay_days") > late_after_days, 1)).alias("n_late"),
+        F.avg("delay_days").alias("avg_delay_days"),
+        F.max("delay_days").alias("max_delay_days"),
+    )
+
+
 # --- combined gold ----------------------------------------------------------------
 
 

@@ -210,6 +210,13 @@ LOAD_SALES_BRONZE_SQL = "SELECT * FROM sale_records"
 
 LOAD_ORDERS_BRONZE_SQL = "SELECT * FROM sales_orders"
 
+SALES_LOAD_DELAY_SQL = """SELECT CAST(year(d) AS INTEGER) AS order_year, strftime(d, '%m') AS order_month,
+  count(*) AS n_sales, count(*) FILTER (WHERE delay > 3) AS n_late,
+  avg(delay) AS avg_delay_days, max(delay) AS max_delay_days
+FROM (SELECT d, CAST(DATE '1970-01-01' + CAST(floor(epoch(loaded_at) / 86400) AS INTEGER) - d AS INTEGER) AS delay
+      FROM (SELECT """ + _date("order_date") + """ AS d, loaded_at FROM sale_records))
+GROUP BY 1, 2"""
+
 # Row counts of the ten tables a full refresh stores.
 REFRESH_ROW_COUNTS_SQL = _with(_CUSTOMERS, _SALES_SILVER, _ORDERS_SILVER, _DEDUPED, _GOLD, _STATE_ROWS) + """SELECT 'sales_bronze' AS table_name, count(*) AS n_rows FROM sale_records
 UNION ALL SELECT 'orders_bronze', count(*) FROM sales_orders
