@@ -421,9 +421,14 @@ def retail_gold_combined(
     one row per customer and side.
     """
     gold = ops.sales_gold(deduplicated_sales_rows(spark, source_dir))
+    # Latest values per customer; ties on the date are broken by the value
+    # itself so reruns pick the same one.
+    def latest(value, when: str):
+        return F.max_by(value, F.struct(F.col(when), value))
+
     sales = gold.groupBy("customer_id").agg(
-        F.max_by("customer_name", "order_date").alias("sales_customer_name"),
-        F.max_by("loyalty_segment", "order_date").alias("loyalty_segment"),
+        latest(F.col("customer_name"), "order_date").alias("sales_customer_name"),
+        latest(F.col("loyalty_segment"), "order_date").alias("loyalty_segment"),
         F.count(F.lit(1)).alias("n_sales"),
         F.sum("total_price").alias("sales_revenue"),
         F.min("order_date").alias("first_sale_date"),
@@ -432,9 +437,9 @@ def retail_gold_combined(
     orders = ops.with_order_fields(orders_silver_rows(spark, source_dir))
     orders = orders.withColumn("customer_id", read_integer("customer_id"))
     per_customer = orders.groupBy("customer_id").agg(
-        F.max_by("state", "order_date").alias("state"),
-        F.max_by("city", "order_date").alias("city"),
-        F.max_by(tidy_name("customer_name"), "order_date").alias("orders_customer_name"),
+        latest(F.col("state"), "order_date").alias("state"),
+        latest(F.col("city"), "order_date").alias("city"),
+        latest(tidy_name("customer_name"), "order_date").alias("orders_customer_name"),
         F.count(F.lit(1)).alias("n_orders"),
         F.count(F.when(F.col("is_large_order"), 1)).alias("n_large_orders"),
         F.min("order_date").alias("first_order_date"),
