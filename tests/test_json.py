@@ -26,6 +26,13 @@ FIXTURE_CASES = [
     ('{"Version":"1","Statement":{"Action":"a"}}', '{"Statement":[{"Action":["a"]}],"Version":"1"}', False, True),
     ('{"Statement":[{"A":"x"},{"A":"x"}]}', '{"Statement":[{"A":"x"}]}', False, False),
     ('{"Statement":[{"A":"x"},{"B":"y"}]}', '{"Statement":[{"B":"y"},{"A":["x"]}]}', False, True),
+    ('{"a":1e2,"b":[2.50,-3]}', '{"b":[2.5e0,-3.0],"a":100}', True, True),
+    ('{"a":1e-7,"s":"1e2"}', '{"a":0.0000001,"s":"1e2"}', True, True),
+    ('{"a":1.5E+3}', '{"a":1500.00}', True, True),
+    ('{"s":"100.0"}', '{"s":"100"}', False, False),
+    ('{"a":1}', '{"a":true}', False, False),
+    ('{"a":1}', '{"a":"1"}', False, False),
+    ('{"Statement":{"Sid":1e0,"Action":"a"}}', '{"Statement":[{"Action":["a"],"Sid":1}]}', False, True),
 ]
 
 

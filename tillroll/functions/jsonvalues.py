@@ -1,9 +1,11 @@
 """Column expressions over JSON text held in string columns.
 
 Configuration documents are parsed into Spark's VARIANT type. `to_json` of a
-variant sorts object keys at every depth, which gives a canonical spelling:
-two documents are equal as JSON values when their canonical spellings are
-equal. Everything runs inside the JVM with higher-order functions.
+variant sorts object keys at every depth; with numbers respelled by value
+(`1e2`, `100.0` and `100` alike) this gives a canonical spelling: two
+documents are equal as JSON values when their canonical spellings are
+equal. Everything runs inside the JVM with built-in and higher-order
+functions.
 """
 
 from __future__ import annotations
@@ -67,6 +69,42 @@ def parse_json_strict(text: Column | str) -> Column:
     return F.when(parsed.isNotNull() & whole, parsed)
 
 
+# Tokens of compact JSON text: string literals, numbers, runs of other
+# characters, and a lone minus sign.
+_JSON_TOKENS = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.]*(?:E-?[0-9]+)?|[^"0-9-]+|-'
+_DOUBLE_TOKEN = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
+
+
+def _plain_number(token: Column) -> Column:
+    """A number token printed from a double, respelled as a plain decimal.
+
+    Integral doubles lose their `.0`, and exponent forms are written out,
+    so a number reads the same whether its document spelled it `1e2` or `100`.
+    Values beyond the plain range keep their spelling.
+    """
+    value = token.try_cast("double")
+    small = F.when(token.contains("E-"), value.try_cast("decimal(38,37)")).otherwise(
+        value.try_cast("decimal(38,16)")
+    )
+    text = F.regexp_replace(F.regexp_replace(small.cast("string"), r"0+$", ""), r"\.$", "")
+    return F.coalesce(text, token)
+
+
+def _numbers_by_value(compact: Column) -> Column:
+    """Compact JSON with every number spelled by its value (see `_plain_number`)."""
+    needs_work = compact.rlike(r"[0-9]\.0[,\]}]|[0-9]\.0$|[0-9]E")
+    tokens = F.regexp_extract_all(compact, F.lit(_JSON_TOKENS), 0)
+    rewritten = F.array_join(
+        F.transform(tokens, lambda t: F.when(t.rlike(_DOUBLE_TOKEN), _plain_number(t)).otherwise(t)), ""
+    )
+    return F.when(needs_work, rewritten).otherwise(compact)
+
+
+def _canonical_variant(value: Column) -> Column:
+    """Canonical text of a VARIANT: sorted keys, compact, numbers by value."""
+    return _numbers_by_value(F.to_json(value))
+
+
 def json_is_malformed(text: Column | str) -> Column:
     """True when the text is not NULL and is not one valid JSON value."""
     text = _col(text)
@@ -74,8 +112,9 @@ def json_is_malformed(text: Column | str) -> Column:
 
 
 def canonical_json(text: Column | str) -> Column:
-    """Compact JSON with object keys sorted at every depth; NULL for invalid text."""
-    return F.to_json(parse_json_strict(text))
+    """Compact JSON with object keys sorted at every depth and numbers spelled
+    by value; NULL for invalid text."""
+    return _canonical_variant(parse_json_strict(text))
 
 
 def json_equal(a: Column | str, b: Column | str) -> Column:
@@ -97,7 +136,7 @@ def _canonical_policy_value(value: Column) -> Column:
         kind == F.lit("ARRAY<STRING>"), F.try_variant_get(value, "$", "array<string>")
     )
     return F.when(as_list.isNotNull(), F.concat(F.lit("S"), F.to_json(F.array_sort(as_list)))).otherwise(
-        F.concat(F.lit("J"), F.to_json(value))
+        F.concat(F.lit("J"), _canonical_variant(value))
     )
 
 
@@ -107,7 +146,7 @@ def _canonical_statement(statement: Column) -> Column:
         F.map_entries(members),
         lambda e: F.concat(_key_text(e["key"]), F.lit(":"), _canonical_policy_value(e["value"])),
     )
-    return F.when(members.isNull(), F.concat(F.lit("J"), F.to_json(statement))).otherwise(
+    return F.when(members.isNull(), F.concat(F.lit("J"), _canonical_variant(statement))).otherwise(
         F.concat(F.lit("{"), F.array_join(F.array_sort(entries), ","), F.lit("}"))
     )
 
@@ -125,7 +164,7 @@ def canonical_policy(text: Column | str) -> Column:
     others = F.array_sort(
         F.transform(
             F.map_entries(F.map_filter(top, lambda k, v: k != F.lit("Statement"))),
-            lambda e: F.concat(_key_text(e["key"]), F.lit(":"), F.to_json(e["value"])),
+            lambda e: F.concat(_key_text(e["key"]), F.lit(":"), _canonical_variant(e["value"])),
         )
     )
     statement = F.element_at(top, F.lit("Statement"))
@@ -142,7 +181,7 @@ def canonical_policy(text: Column | str) -> Column:
         )
     )
     return F.when(parsed.isNull(), F.lit(None).cast("string")).when(
-        top.isNull(), F.concat(F.lit("J"), F.to_json(parsed))
+        top.isNull(), F.concat(F.lit("J"), _canonical_variant(parsed))
     ).otherwise(object_form)
 
 
