@@ -16,8 +16,10 @@ WHITESPACE = " \t\n\r\u000b\u000c"
 
 _WHOLE_TEXT = r"^[+-]?\d+$"
 _FRACTION_TEXT = r"^[+-]?(\d+\.\d*|\.\d+)$"
-_DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_SPECIAL_DOUBLE = r"(?i)^[+-]?(nan|infinity)$"
+_DOUBLE_TEXT = r"(?i)^[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|infinity)$"
+# Keeps the sign and the whole digits of a number with a fraction, with a
+# zero in front so that ".5" and "-.5" still read as 0.
+_DROP_FRACTION = (r"^(?<sign>[+-]?)(?<digits>\d*)\.\d*$", "${sign}0${digits}")
 _DATE_TEXT = r"(?s)^(\d{4}-\d{1,2}-\d{1,2})([ T].*)?$"
 
 SECONDS_PER_DAY = 86400
@@ -47,11 +49,10 @@ def read_integer(c: Column | str) -> Column:
     ids above 2^53 keep every digit.
     """
     text = trim_whitespace(_col(c).cast("string"))
-    whole = F.regexp_replace(text, r"\.\d*$", "")
-    whole = F.when(whole.rlike(r"\d"), whole).otherwise(F.lit("0"))
-    return F.when(text.rlike(_WHOLE_TEXT), text.try_cast("bigint")).when(
-        text.rlike(_FRACTION_TEXT), whole.try_cast("bigint")
+    digits = F.when(text.rlike(_WHOLE_TEXT), text).when(
+        text.rlike(_FRACTION_TEXT), F.regexp_replace(text, *_DROP_FRACTION)
     )
+    return digits.try_cast("bigint")
 
 
 def read_double(c: Column | str) -> Column:
@@ -61,8 +62,7 @@ def read_double(c: Column | str) -> Column:
     separators, words and empty text give NULL.
     """
     text = trim_whitespace(_col(c).cast("string"))
-    readable = text.rlike(_DECIMAL_TEXT) | text.rlike(_SPECIAL_DOUBLE)
-    return F.when(readable, text.try_cast("double"))
+    return F.when(text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
 
 
 def read_date(c: Column | str) -> Column:
