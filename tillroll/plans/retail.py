@@ -23,6 +23,7 @@ from tillroll.functions.parsing import (
     tidy_name,
 )
 from tillroll.operators import retail as ops
+from tillroll.operators.skew import DEFAULT_SKEW, SkewSettings
 from tillroll.sources import catalog
 from tillroll.sources.catalog import Listener
 from tillroll.sources.tables import read_customer_csv, read_customers, read_source
@@ -48,23 +49,32 @@ def _stored(spark: SparkSession, database: str, name: str) -> DataFrame:
 # --- sources as silver sees them -------------------------------------------
 
 
-def sales_silver_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sales silver computed from the sources, not stored."""
-    return ops.customer_sales(read_customers(spark, source_dir), read_source(spark, source_dir, "sale_records"))
+def sales_silver_rows(spark: SparkSession, source_dir: str, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    """Sales silver computed from the sources, not stored.
+
+    `skew` sets how hot customers are found and split in the join.
+    """
+    sales = read_source(spark, source_dir, "sale_records")
+    return ops.customer_sales(read_customers(spark, source_dir), sales, skew=skew)
 
 
-def orders_silver_rows(spark: SparkSession, source_dir: str, states: Sequence[str] | None = None) -> DataFrame:
+def orders_silver_rows(
+    spark: SparkSession,
+    source_dir: str,
+    states: Sequence[str] | None = None,
+    skew: SkewSettings = DEFAULT_SKEW,
+) -> DataFrame:
     """Orders silver computed from the sources, not stored.
 
     With `states`, only orders of customers in those states are joined.
     """
     customers = read_customers(spark, source_dir, states)
-    return ops.customer_orders(customers, read_source(spark, source_dir, "sales_orders"))
+    return ops.customer_orders(customers, read_source(spark, source_dir, "sales_orders"), skew=skew)
 
 
-def deduplicated_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def deduplicated_sales_rows(spark: SparkSession, source_dir: str, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
     """Sales silver without whole-row duplicates (the same rows whether or not any existed)."""
-    return sales_silver_rows(spark, source_dir).distinct()
+    return sales_silver_rows(spark, source_dir, skew).distinct()
 
 
 # --- bronze ------------------------------------------------------------------
@@ -483,6 +493,7 @@ def refresh_retail(
     database: str = RETAIL_DATABASE,
     states: Sequence[str] = ops.DEFAULT_STATES,
     listener: Listener | None = None,
+    skew: SkewSettings = DEFAULT_SKEW,
 ) -> DataFrame:
     """Rebuilds the ten retail tables in dependency order and returns their row counts.
 
@@ -492,7 +503,8 @@ def refresh_retail(
     step reads the tables the previous steps stored. Every table is
     published atomically, so a rerun after a stop at any point starts over
     without cleanup and gives the same tables; versions a stopped run left
-    unreferenced are dropped first.
+    unreferenced are dropped first. `skew` sets how hot customers are found
+    and split in both joins.
     """
     catalog.ensure_database(spark, database)
     state_names = ops.state_table_names(states)
@@ -503,9 +515,9 @@ def refresh_retail(
     catalog.publish_table(read_customer_csv(spark, customer_csv_dir), database, "customers_bronze", listener)
 
     customers = _stored(spark, database, "customers_bronze")
-    sales_silver = ops.customer_sales(customers, _stored(spark, database, "sales_bronze"))
+    sales_silver = ops.customer_sales(customers, _stored(spark, database, "sales_bronze"), skew=skew)
     catalog.publish_table(sales_silver, database, "customers_sales_silver", listener)
-    orders_silver = ops.customer_orders(customers, _stored(spark, database, "orders_bronze"))
+    orders_silver = ops.customer_orders(customers, _stored(spark, database, "orders_bronze"), skew=skew)
     catalog.publish_table(orders_silver, database, "customers_orders_silver", listener)
 
     dedupe_table_if_needed(spark, database, "customers_sales_silver", listener)
