@@ -53,6 +53,11 @@ def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def equals_condition(column: str, value: str) -> str:
+    """SQL text of `column = value` with the column quoted and the value escaped."""
+    return f"{_quote(column)} = {_sql_string(value)}"
+
+
 def ensure_database(spark: SparkSession, database: str) -> str:
     check_identifier(database)
     if not spark.catalog.databaseExists(database):
@@ -254,7 +259,7 @@ def publish_split(
     partition.
     """
     views = {
-        table: (list(df.columns), f"{_quote(key)} = {_sql_string(value)}") for value, table in names.items()
+        table: (list(df.columns), equals_condition(key, value)) for value, table in names.items()
     }
     publish_views(df, database, family, views, partition_by=[key], listener=listener)
     return {value: f"{database}.{table}" for value, table in names.items()}

@@ -155,7 +155,9 @@ def start_orders_by_state_stream(
 
     One stream writes one table partitioned by state; each state's table
     reads its own partition. Every listed state's table exists from the
-    start. Repeated order rows are kept, as in the batch job.
+    start. Repeated order rows are kept, as in the batch job. A session that
+    keeps reading while the stream runs refreshes the table
+    (`REFRESH TABLE`) to see partitions added since its last read.
     """
     names = ops.state_table_names(states)
     empty = spark.createDataFrame([], SALES_ORDERS_SCHEMA)
@@ -163,7 +165,9 @@ def start_orders_by_state_stream(
     family = "customers_orders_by_state_stream"
     catalog.create_sink_table(spark, database, family, columns, table_path, partition_by=["state"])
     for state, table in names.items():
-        catalog.point_view(spark, database, table, family, columns.fieldNames(), where=f"`state` = '{state}'")
+        catalog.point_view(
+            spark, database, table, family, columns.fieldNames(), where=catalog.equals_condition("state", state)
+        )
     orders = _parquet_stream(spark, landing_dir, SALES_ORDERS_SCHEMA, max_files_per_trigger)
     routed = ops.orders_in_states(ops.customer_orders(customers, orders, hot_keys=()), list(names))
     return _start(routed, table_path, checkpoint, partition_by=["state"], available_now=available_now)
@@ -214,7 +218,7 @@ def merge_change_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def _publish_state(state: DataFrame, database: str, listener=None) -> None:
+def _publish_state(state: DataFrame, database: str) -> None:
     visible = ["resource_type", "identifier", "properties", "policy", "last_change_id"]
     catalog.publish_views(
         state,
@@ -224,7 +228,6 @@ def _publish_state(state: DataFrame, database: str, listener=None) -> None:
             "configuration_state": (list(STATE_COLUMNS), None),
             config_ops.CONFIG_TABLE: (visible, "NOT `deleted`"),
         },
-        listener=listener,
     )
 
 
@@ -236,6 +239,7 @@ def start_config_changes_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    trigger_interval: str = "1 minute",
 ) -> StreamingQuery:
     """Applies configuration changes landing as Parquet files to the configuration table.
 
@@ -266,7 +270,7 @@ def start_config_changes_stream(
 
     changes = _parquet_stream(spark, landing_dir, CONFIG_CHANGES_SCHEMA, max_files_per_trigger)
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start()
 
 
