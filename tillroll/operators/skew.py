@@ -3,11 +3,11 @@
 A sort-merge join sends every row of one key to one task. When a single
 customer holds a tenth or a third of all sales, that task does a tenth or a
 third of the work. `balanced_join` finds such hot keys from a sample of the
-large side and joins them separately: their rows are spread over `salts`
-buckets by a hash of the whole row (deterministic, so a retried task routes
-every row the same way), and the few matching rows of the other side are
-copied once per bucket. All other keys take the ordinary join. No row is
-dropped or sampled away; the sample only decides the plan.
+large side and joins on (key, salt): rows of a hot key get a salt from a
+hash of the whole row (deterministic, so a retried task routes every row
+the same way), every other row gets salt 0, and only the small side's rows
+of hot keys are copied once per salt. Each side is read once and shuffled
+once. No row is dropped or sampled away; the sample only decides the plan.
 """
 
 from __future__ import annotations
@@ -100,16 +100,14 @@ def balanced_join(
 
     hot_large = F.col(large_key).isin(list(hot_keys))
     hot_small = F.col(small_key).isin(list(hot_keys))
-    cold = large.where(F.coalesce(~hot_large, F.lit(True))).join(
-        small.where(F.coalesce(~hot_small, F.lit(False))), condition, how
-    )
     small_hot_rows = small.where(hot_small).count()
     salts = max(1, min(settings.salts, settings.copy_budget // max(1, small_hot_rows)))
-    salted_large = large.where(hot_large).withColumn(SALT, F.pmod(_row_hash(large), F.lit(salts)))
-    copied_small = small.where(hot_small).withColumn(
-        SALT + "_s", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    zero, last = F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")
+    salted_large = large.withColumn(
+        SALT, F.when(hot_large, F.pmod(_row_hash(large), F.lit(salts).cast("bigint"))).otherwise(zero)
+    )
+    copied_small = small.withColumn(
+        SALT + "_s", F.explode(F.when(hot_small, F.sequence(zero, last)).otherwise(F.array(zero)))
     )
-    hot = salted_large.join(
-        copied_small, condition & (F.col(SALT) == F.col(SALT + "_s")), how
-    ).drop(SALT, SALT + "_s")
-    return hot.unionByName(cold)
+    joined = salted_large.join(copied_small, condition & (F.col(SALT) == F.col(SALT + "_s")), how)
+    return joined.drop(SALT, SALT + "_s")
