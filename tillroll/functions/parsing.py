@@ -16,7 +16,7 @@ WHITESPACE = " \t\n\r\u000b\u000c"
 
 _WHOLE_TEXT = r"^[+-]?\d+$"
 _FRACTION_TEXT = r"^[+-]?(\d+\.\d*|\.\d+)$"
-_DOUBLE_TEXT = r"(?i)^[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|infinity)$"
+_DOUBLE_TEXT = r"(?i)^[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?$"
 # Keeps the sign and the whole digits of a number with a fraction, with a
 # zero in front so that ".5" and "-.5" still read as 0.
 _DROP_FRACTION = (r"^(?<sign>[+-]?)(?<digits>\d*)\.\d*$", "${sign}0${digits}")
@@ -62,7 +62,12 @@ def read_double(c: Column | str) -> Column:
     separators, words and empty text give NULL.
     """
     text = trim_whitespace(_col(c).cast("string"))
-    return F.when(text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
+    return (
+        F.when(text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
+        .when(text.rlike(r"(?i)^[+-]?nan$"), F.lit(float("nan")))
+        .when(text.rlike(r"(?i)^\+?infinity$"), F.lit(float("inf")))
+        .when(text.rlike(r"(?i)^-infinity$"), F.lit(float("-inf")))
+    )
 
 
 def read_date(c: Column | str) -> Column:

@@ -26,8 +26,10 @@ def _int(x: str) -> str:
 def _double(x: str) -> str:
     t = _trim(x)
     return (
-        f"(CASE WHEN regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
-        f"OR regexp_full_match(lower({t}), '[+-]?(nan|infinity)') THEN TRY_CAST({t} AS DOUBLE) END)"
+        f"(CASE WHEN regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST({t} AS DOUBLE) "
+        f"WHEN regexp_full_match(lower({t}), '[+-]?nan') THEN CAST('nan' AS DOUBLE) "
+        f"WHEN regexp_full_match(lower({t}), '[+]?infinity') THEN CAST('inf' AS DOUBLE) "
+        f"WHEN lower({t}) = '-infinity' THEN CAST('-inf' AS DOUBLE) END)"
     )
 
 
