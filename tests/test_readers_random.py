@@ -85,3 +85,22 @@ def test_double_reader(spark):
 
 def test_date_reader(spark):
     check(spark, dates(random.Random(3), 3000), read_date, py_date)
+
+
+def py_tidy(text):
+    if text is None:
+        return None
+    out, previous = [], " "
+    for ch in text.strip(" ").lower():
+        out.append(ch.upper() if previous == " " else ch)
+        previous = ch
+    return "".join(out)
+
+
+def test_name_tidying_on_every_drop_name(spark, small_dir, odd_dir):
+    from tillroll.functions import tidy_name
+
+    for folder in (small_dir, odd_dir):
+        names = spark.read.parquet(f"{folder}/customer_drop.parquet").select("customer_name").distinct()
+        for raw, tidy in names.select("customer_name", tidy_name("customer_name")).collect():
+            assert tidy == py_tidy(raw), raw
