@@ -108,3 +108,7 @@ def test_combined_gold_has_one_row_per_customer(spark, small_dir):
     assert combined.count() == combined.select("customer_id").distinct().count()
     gold = ops.sales_gold(retail.deduplicated_sales_rows(spark, small_dir))
     assert combined.agg(F.sum("n_sales")).first()[0] == gold.count()
+    orders = retail.orders_silver_rows(spark, small_dir)
+    assert combined.agg(F.sum("n_orders")).first()[0] == orders.count()
+    large = ops.with_order_fields(orders).where("is_large_order").count()
+    assert combined.agg(F.sum("n_large_orders")).first()[0] == large
