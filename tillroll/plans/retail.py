@@ -8,7 +8,8 @@ DataFrame. Jobs that store a table publish it in `database` (see
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -500,7 +501,9 @@ def refresh_retail(
     Bronze copies of sales and orders, customers loaded from the CSV drop,
     both silver joins (read from bronze), in-place deduplication of sales
     silver when flagged, gold (always built) and one table per state. Each
-    step reads the tables the previous steps stored. Every table is
+    step reads the tables the previous steps stored; steps that do not
+    depend on each other (the three bronze loads, the two joins, the sales
+    and orders branches) run as concurrent Spark jobs. Every table is
     published atomically, so a rerun after a stop at any point starts over
     without cleanup and gives the same tables; versions a stopped run left
     unreferenced are dropped first. `skew` sets how hot customers are found
@@ -510,32 +513,64 @@ def refresh_retail(
     state_names = ops.state_table_names(states)
     catalog.drop_unreferenced_versions(spark, database)
 
-    catalog.publish_table(read_source(spark, source_dir, "sale_records"), database, "sales_bronze", listener)
-    catalog.publish_table(read_source(spark, source_dir, "sales_orders"), database, "orders_bronze", listener)
-    catalog.publish_table(read_customer_csv(spark, customer_csv_dir), database, "customers_bronze", listener)
+    def publish(df: DataFrame, name: str):
+        return lambda: catalog.publish_table(df, database, name, listener)
+
+    run_together(
+        publish(read_source(spark, source_dir, "sale_records"), "sales_bronze"),
+        publish(read_source(spark, source_dir, "sales_orders"), "orders_bronze"),
+        publish(read_customer_csv(spark, customer_csv_dir), "customers_bronze"),
+    )
 
     customers = _stored(spark, database, "customers_bronze")
-    sales_silver = ops.customer_sales(customers, _stored(spark, database, "sales_bronze"), skew=skew)
-    catalog.publish_table(sales_silver, database, "customers_sales_silver", listener)
-    orders_silver = ops.customer_orders(customers, _stored(spark, database, "orders_bronze"), skew=skew)
-    catalog.publish_table(orders_silver, database, "customers_orders_silver", listener)
+    run_together(
+        lambda: catalog.publish_table(
+            ops.customer_sales(customers, _stored(spark, database, "sales_bronze"), skew=skew),
+            database,
+            "customers_sales_silver",
+            listener,
+        ),
+        lambda: catalog.publish_table(
+            ops.customer_orders(customers, _stored(spark, database, "orders_bronze"), skew=skew),
+            database,
+            "customers_orders_silver",
+            listener,
+        ),
+    )
 
-    dedupe_table_if_needed(spark, database, "customers_sales_silver", listener)
-    gold = ops.sales_gold(_stored(spark, database, "customers_sales_silver"))
-    catalog.publish_table(gold, database, "customers_sales_gold", listener)
+    def sales_branch() -> None:
+        dedupe_table_if_needed(spark, database, "customers_sales_silver", listener)
+        gold = ops.sales_gold(_stored(spark, database, "customers_sales_silver"))
+        catalog.publish_table(gold, database, "customers_sales_gold", listener)
 
-    catalog.publish_split(
-        ops.orders_in_states(_stored(spark, database, "customers_orders_silver"), list(state_names)),
-        database,
-        "customers_orders_by_state",
-        "state",
-        state_names,
-        listener,
-    )
+    def orders_branch() -> None:
+        rows = ops.orders_in_states(_stored(spark, database, "customers_orders_silver"), list(state_names))
+        catalog.publish_split(rows, database, "customers_orders_by_state", "state", state_names, listener)
+
+    run_together(sales_branch, orders_branch)
     tables = list(REFRESH_TABLES) + [state_names[s] for s in state_names]
     return table_row_counts(spark, database, tables)
 
 
+def run_together(*steps: Callable[[], object]) -> list:
+    """Runs independent steps as concurrent Spark jobs of one session.
+
+    Every step runs to its end; the first failure is raised afterwards, so
+    a failing step never leaves another half-way through a publish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    results, failure = [], None
+    for future in futures:
+        error = future.exception()
+        if error is not None and failure is None:
+            failure = error
+        results.append(None if error is not None else future.result())
+    if failure is not None:
+        raise failure
+    return results
+
+
 def table_row_counts(spark: SparkSession, database: str, tables: Sequence[str]) -> DataFrame:
     """Exact row count of each stored table, one row per table."""
     counts = [

@@ -74,17 +74,32 @@ def _notify(listener: Listener | None, event: str, name: str) -> None:
         listener(event, name)
 
 
+def _names(spark: SparkSession, database: str, kind: str, like: str | None = None) -> list[str]:
+    """Names of the database's tables or views (`SHOW TABLES` / `SHOW VIEWS`), temporary ones left out.
+
+    Listing names only, without reading each table's metadata, stays safe
+    while another job of the same session replaces or drops tables.
+    """
+    statement = f"SHOW {kind} IN {_quote(database)}" + (f" LIKE {_sql_string(like)}" if like else "")
+    column = "viewName" if kind == "VIEWS" else "tableName"
+    return [r[column] for r in spark.sql(statement).collect() if not r["isTemporary"]]
+
+
 def _views_and_tables(spark: SparkSession, database: str) -> tuple[list[str], list[str]]:
-    views, tables = [], []
-    for t in spark.catalog.listTables(database):
-        if t.isTemporary:
-            continue
-        (views if t.tableType == "VIEW" else tables).append(t.name)
-    return views, tables
+    views = set(_names(spark, database, "VIEWS"))
+    tables = [t for t in _names(spark, database, "TABLES") if t not in views]
+    return sorted(views), tables
 
 
-def _view_source(spark: SparkSession, database: str, view: str) -> str | None:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, view)}").collect()
+_UNKNOWN = object()
+
+
+def _view_source(spark: SparkSession, database: str, view: str):
+    """The physical version a view points at; `_UNKNOWN` when the view is being replaced."""
+    try:
+        rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, view)}").collect()
+    except AnalysisException:
+        return _UNKNOWN
     for row in rows:
         if row["key"] == DATA_PROPERTY:
             return row["value"]
@@ -107,6 +122,9 @@ def drop_unreferenced_versions(spark: SparkSession, database: str, family: str |
     if not candidates:
         return []
     referenced = {_view_source(spark, database, v) for v in views}
+    if _UNKNOWN in referenced:
+        # A view is being replaced right now; decide on the next publish.
+        return []
     dropped = []
     for t in candidates:
         if t in referenced:
@@ -170,11 +188,11 @@ def drop_other_versions(spark: SparkSession, database: str, family: str, keep: s
     no view needs to be inspected.
     """
     dropped = []
-    for t in spark.catalog.listTables(database, pattern=f"{family}{VERSION_MARK}*"):
-        if t.isTemporary or t.name == keep or version_family(t.name) != family:
+    for name in _names(spark, database, "TABLES", like=f"{family}{VERSION_MARK}*"):
+        if name == keep or version_family(name) != family:
             continue
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, t.name)}")
-        dropped.append(t.name)
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
+        dropped.append(name)
     return dropped
 
 
@@ -291,4 +309,5 @@ def create_sink_table(
 
 
 def table_names(spark: SparkSession, database: str) -> Iterable[str]:
-    return [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]
+    """Names of the database's tables and views."""
+    return _names(spark, database, "TABLES")
