@@ -92,3 +92,22 @@ def test_refresh_with_hot_customers_split(spark, small_dir, csv_drop, expected):
     assert got == expected
     plain = table_rows(spark, "refresh_once", "customers_sales_gold")
     assert table_rows(spark, "refresh_hot", "customers_sales_gold") == plain
+
+
+def test_concurrent_steps_finish_before_a_failure_is_raised(spark):
+    import time
+
+    finished = []
+
+    def slow_step():
+        time.sleep(1)
+        finished.append("slow")
+        return spark.range(3).count()
+
+    def failing_step():
+        raise Stop("boom")
+
+    with pytest.raises(Stop):
+        retail.run_together(failing_step, slow_step)
+    assert finished == ["slow"]
+    assert retail.run_together(lambda: 1, lambda: spark.range(2).count()) == [1, 2]
