@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.jsonvalues import (
     json_equal,
-    parse_json_strict,
     json_is_malformed,
     json_number_at,
     json_string_at,
     json_value_at,
+    parse_json_strict,
     patch_document,
     policy_equal,
 )
+from tillroll.operators.skew import balanced_join
 
 ACTUAL_COLUMNS = (
     "identifier",
@@ -313,15 +314,17 @@ def patches(desired: DataFrame) -> DataFrame:
 def permission_assignments(desired: DataFrame, actual: DataFrame) -> DataFrame:
     """Reported permission assignments whose principal id names a declared group."""
     groups = desired.where(F.col("resource_type") == "group").select(
-        F.col("resource_id").alias("group_id"), F.col("resource_id").cast("decimal(38,6)").alias("__gid")
+        F.col("resource_id").alias("group_id"), F.col("resource_id").cast("decimal(38,6)").alias("__group_key")
     )
     assigned = actual.where(F.col("resource_type") == "permission_assignment").select(
         "identifier",
         "captured_at",
-        json_number_at("properties", "$.principal.principal_id").alias("__gid"),
+        json_number_at("properties", "$.principal.principal_id").alias("__principal"),
         json_value_at("properties", "$.permissions").alias("permissions"),
     )
-    return groups.join(assigned, "__gid").select("group_id", "identifier", "captured_at", "permissions")
+    # One group may hold most assignments, so its rows are spread by salt.
+    joined = balanced_join(assigned, groups, "__principal", "__group_key", "inner")
+    return joined.select("group_id", "identifier", "captured_at", "permissions")
 
 
 def malformed_cells(desired: DataFrame, actual: DataFrame, changes: DataFrame) -> DataFrame:
