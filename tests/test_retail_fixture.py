@@ -158,3 +158,17 @@ def test_state_names_are_checked_before_writing():
     with pytest.raises(ValueError):
         ops.state_table_names(["N.Y."])
     assert ops.state_table_names(["New York"]) == {"New York": "customers_orders_new_york_silver"}
+
+
+def test_csv_with_line_breaks_in_quoted_fields(spark, tmp_dir):
+    # Made-up rows: a street spanning two lines and a name with quotes.
+    text = (
+        "customer_id,customer_name,state,city,postcode,street,loyalty_segment,units_purchased,valid_from,valid_to\n"
+        '1,"Ann ""Nan"" Lee",CA,Fresno,,"12 Oak\nApt 3",1,2,,\n'
+        "2,bo,NY,Albany,,,0,1,,\n"
+    )
+    with open(f"{tmp_dir}/multi.csv", "w") as f:
+        f.write(text)
+    rows = {r["customer_id"]: r for r in read_customer_csv(spark, tmp_dir, multi_line=True).collect()}
+    assert rows["1"]["street"] == "12 Oak\nApt 3" and rows["1"]["customer_name"] == 'Ann "Nan" Lee'
+    assert rows["2"]["street"] is None

@@ -69,20 +69,24 @@ def read_customers(spark: SparkSession, source_dir: str, states=None) -> DataFra
     return blanks_to_nulls(customers)
 
 
-def read_csv_drop(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_drop(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Reads a directory of CSV files that each start with a header line.
 
     Every file's header must name the schema's columns in order; a file
     whose header differs fails the read instead of being misread by
     position. Empty fields become NULL; outer spaces and tabs are kept.
+    `multi_line` allows quoted fields with line breaks, at the cost of
+    reading each file in one task.
     """
-    df = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
-    return blanks_to_nulls(df)
+    reader = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema)
+    if multi_line:
+        reader = reader.option("multiLine", "true")
+    return blanks_to_nulls(reader.csv(path))
 
 
-def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_customer_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Reads the customer CSV drop with its fixed ten-column text schema."""
-    return read_csv_drop(spark, path, CUSTOMER_SCHEMA)
+    return read_csv_drop(spark, path, CUSTOMER_SCHEMA, multi_line)
 
 
 # Schemas of the source tables, needed up front when they are read as streams.
