@@ -112,7 +112,7 @@ def start_customer_files_stream(
 
 def _gold_schema(spark: SparkSession, customers: DataFrame):
     empty = spark.createDataFrame([], SALE_RECORDS_SCHEMA)
-    return ops.sales_gold(ops.customer_sales(customers.limit(0), empty, hot_keys=())).schema
+    return ops.sales_gold(ops.customer_sales(customers, empty, hot_keys=())).schema
 
 
 def start_sales_gold_stream(
@@ -161,7 +161,7 @@ def start_orders_by_state_stream(
     """
     names = ops.state_table_names(states)
     empty = spark.createDataFrame([], SALES_ORDERS_SCHEMA)
-    columns = ops.orders_in_states(ops.customer_orders(customers.limit(0), empty, hot_keys=()), list(names)).schema
+    columns = ops.orders_in_states(ops.customer_orders(customers, empty, hot_keys=()), list(names)).schema
     family = "customers_orders_by_state_stream"
     catalog.create_sink_table(spark, database, family, columns, table_path, partition_by=["state"])
     for state, table in names.items():
