@@ -14,7 +14,6 @@ suits scheduled runs; otherwise it keeps running with `trigger_interval`.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -272,7 +271,3 @@ def start_config_changes_stream(
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start()
-
-
-def sink_path(root: str, name: str) -> str:
-    return os.path.join(root, name)
