@@ -121,3 +121,19 @@ def test_stop_during_a_batch_then_restart(spark, tmp_dir, odd_dir):
     jobs.start_sales_bronze_stream(spark, landing, "stream_f", table, ck).awaitTermination()
     spark.catalog.refreshTable("stream_f.sales_bronze")
     assert rows(spark.table("stream_f.sales_bronze")) == rows(source)
+
+
+def test_gold_stream_with_bounded_memory(spark, tmp_dir, odd_dir):
+    sales = spark.read.parquet(f"{odd_dir}/sale_records.parquet")
+    customers = read_customers(spark, odd_dir)
+    first = split_into_files(sales, f"{tmp_dir}/a", 2)
+    again = split_into_files(sales.limit(100).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 HOURS")), f"{tmp_dir}/b", 1)
+    landing, table, ck = f"{tmp_dir}/landing", f"{tmp_dir}/gold", f"{tmp_dir}/ck"
+    for chunk in (first, again):
+        land(chunk, landing)
+        jobs.start_sales_gold_stream(
+            spark, landing, customers, "stream_g", table, ck, remember_for="3650 days"
+        ).awaitTermination()
+    spark.catalog.refreshTable("stream_g.customers_sales_gold")
+    batch = ops.sales_gold(ops.customer_sales(customers, sales).distinct())
+    assert rows(spark.table("stream_g.customers_sales_gold")) == rows(batch)

@@ -114,6 +114,22 @@ def _gold_schema(spark: SparkSession, customers: DataFrame):
     return ops.sales_gold(ops.customer_sales(customers, empty, hot_keys=())).schema
 
 
+def _customer_sales_keeping(customers: DataFrame, sales: DataFrame, extra: str) -> DataFrame:
+    """Sales silver rows that also carry one column of the sale (for watermarking)."""
+    keyed = ops.customer_keys(customers, ("customer_id", "customer_name", "loyalty_segment", "units_purchased"))
+    joined = sales.join(keyed, sales["customer_id"] == keyed["__customer_key"])
+    return joined.select(
+        F.col("c__customer_id").alias("customer_id"),
+        F.col("c__customer_name").alias("customer_name"),
+        F.col("c__loyalty_segment").alias("loyalty_segment"),
+        F.col("c__units_purchased").alias("units_purchased"),
+        "product_name",
+        "order_date",
+        "total_price",
+        extra,
+    )
+
+
 def start_sales_gold_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -123,6 +139,7 @@ def start_sales_gold_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    remember_for: str | None = None,
 ) -> StreamingQuery:
     """Keeps `customers_sales_gold` current as sale rows land.
 
@@ -130,12 +147,24 @@ def start_sales_gold_stream(
     deduplicated across all batches with streaming state, so a repeat or a
     re-delivery arriving later adds no second gold row; the surviving rows
     are cleaned exactly as the batch gold job cleans them.
+
+    By default every silver row seen is remembered, which is exact and
+    lets the state grow with the data. `remember_for` (for example
+    "90 days") bounds it instead: rows are remembered for that long after
+    their `loaded_at`, so only a re-delivery landing later than that adds
+    a second gold row. `sales_load_delay` shows how late rows land.
     """
     schema = _gold_schema(spark, customers)
     catalog.create_sink_table(spark, database, "customers_sales_gold", schema, table_path)
     sales = _parquet_stream(spark, landing_dir, SALE_RECORDS_SCHEMA, max_files_per_trigger)
-    silver = ops.customer_sales(customers, sales, hot_keys=())
-    gold = ops.sales_gold(silver.dropDuplicates(list(ops.SALES_SILVER_COLUMNS)))
+    if remember_for is None:
+        silver = ops.customer_sales(customers, sales, hot_keys=())
+        distinct = silver.dropDuplicates(list(ops.SALES_SILVER_COLUMNS))
+    else:
+        sales = sales.withWatermark("loaded_at", remember_for)
+        silver = _customer_sales_keeping(customers, sales, "loaded_at")
+        distinct = silver.dropDuplicatesWithinWatermark(list(ops.SALES_SILVER_COLUMNS)).drop("loaded_at")
+    gold = ops.sales_gold(distinct)
     return _start(gold, table_path, checkpoint, available_now=available_now)
 
 
