@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +85,17 @@ def test_foreign_tables_are_left_alone(spark):
     catalog.publish_table(spark.range(5), "cat_h", "u")
     catalog.drop_unreferenced_versions(spark, "cat_h")
     assert spark.table("cat_h.notes__vdraft").count() == 2
+
+
+def test_a_newer_version_in_progress_is_kept(spark):
+    from tillroll.sources.catalog import write_version
+
+    catalog.publish_table(spark.range(2), "cat_i", "t")
+    time.sleep(0.01)
+    newer = write_version(spark.range(5), "cat_i", "t")
+    older_keep = sorted(n for n in catalog.table_names(spark, "cat_i") if n.startswith("t__v"))[0]
+    assert catalog.drop_other_versions(spark, "cat_i", "t", keep=older_keep) == []
+    assert newer in catalog.table_names(spark, "cat_i")
+    catalog.point_view(spark, "cat_i", "t", newer, ["id"])
+    assert catalog.drop_other_versions(spark, "cat_i", "t", keep=newer) == [older_keep]
+    assert spark.table("cat_i.t").count() == 5

@@ -18,6 +18,7 @@ catalog table.
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -31,8 +32,10 @@ VERSION_MARK = "__v"
 Listener = Callable[[str, str], None]
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-_TOKEN_LENGTH = 12
-_VERSION_NAME = re.compile(rf"^(?P<family>.+){VERSION_MARK}[0-9a-f]{{{_TOKEN_LENGTH}}}$")
+# A version token is the write time in milliseconds (11 hex digits, so
+# tokens sort by age) followed by 5 random hex digits.
+_TOKEN_LENGTH = 16
+_VERSION_NAME = re.compile(rf"^(?P<family>.+){VERSION_MARK}(?P<token>[0-9a-f]{{{_TOKEN_LENGTH}}})$")
 
 
 class PublishError(ValueError):
@@ -106,6 +109,15 @@ def _view_source(spark: SparkSession, database: str, view: str):
     return None
 
 
+def _new_token() -> str:
+    return f"{int(time.time() * 1000):011x}{uuid.uuid4().hex[:5]}"
+
+
+def _token(table: str) -> str:
+    found = _VERSION_NAME.match(table)
+    return found.group("token") if found else ""
+
+
 def version_family(table: str) -> str | None:
     """The public family of a physical version name written by this module, else None."""
     found = _VERSION_NAME.match(table)
@@ -143,7 +155,7 @@ def write_version(
 ) -> str:
     """Writes the rows as a new physical version of `family`; returns its name."""
     check_identifier(family)
-    physical = f"{family}{VERSION_MARK}{uuid.uuid4().hex[:_TOKEN_LENGTH]}"
+    physical = f"{family}{VERSION_MARK}{_new_token()}"
     writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -182,14 +194,15 @@ def point_view(
 
 
 def drop_other_versions(spark: SparkSession, database: str, family: str, keep: str) -> list[str]:
-    """Drops every version of a single-view family except `keep`.
+    """Drops the versions of a single-view family older than `keep`.
 
     Only the public table named like the family points at its versions, so
-    no view needs to be inspected.
+    no view needs to be inspected. Newer versions are left alone: they
+    belong to a publish still in progress, which cleans up after itself.
     """
     dropped = []
     for name in _names(spark, database, "TABLES", like=f"{family}{VERSION_MARK}*"):
-        if name == keep or version_family(name) != family:
+        if name == keep or version_family(name) != family or _token(name) > _token(keep):
             continue
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
         dropped.append(name)
