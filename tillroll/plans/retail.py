@@ -171,11 +171,16 @@ def dedupe_sales_silver(
 # --- gold --------------------------------------------------------------------
 
 
+def sales_gold_rows(spark: SparkSession, source_dir: str, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    """Sales gold computed from the sources, not stored."""
+    return ops.sales_gold(deduplicated_sales_rows(spark, source_dir, skew))
+
+
 def customer_sales_gold(
     spark: SparkSession, source_dir: str, database: str = RETAIL_DATABASE, listener: Listener | None = None
 ) -> DataFrame:
     """Builds and stores `customers_sales_gold` from deduplicated sales silver."""
-    gold = ops.sales_gold(deduplicated_sales_rows(spark, source_dir))
+    gold = sales_gold_rows(spark, source_dir)
     catalog.publish_table(gold, database, "customers_sales_gold", listener)
     return _stored(spark, database, "customers_sales_gold")
 
