@@ -12,3 +12,9 @@ def test_run_prints_rows(spark, small_dir, capsys):
     main(["run", "state_summary", "--source-dir", small_dir, "--show", "2"])
     out = capsys.readouterr().out
     assert "state_summary: 4 rows" in out
+
+
+def test_explain_prints_the_plan(spark, small_dir, capsys):
+    main(["explain", "sales_gold_rows", "--source-dir", small_dir])
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "PushedFilters" in out

@@ -2,10 +2,13 @@
 
     python -m tillroll list
     python -m tillroll run customer_sales_gold --source-dir /data/retail
+    python -m tillroll explain sales_gold_rows --source-dir /data/retail
     python -m tillroll refresh --source-dir /data/retail --customer-csv /drops/customers --database retail
 
 `run` prints the job's row count and its first rows; jobs that store
-tables write them into their default database.
+tables write them into their default database. `explain` prints the
+physical plan of a job's result without running it (for jobs that store
+a table, of reading it back; the `*_rows` jobs show the full computation).
 """
 
 from __future__ import annotations
@@ -35,6 +38,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--source-dir", required=True)
     run.add_argument("--show", type=int, default=20)
+    explain = sub.add_parser("explain", help="print a job's physical plan")
+    explain.add_argument("job", choices=sorted(JOBS))
+    explain.add_argument("--source-dir", required=True)
     refresh = sub.add_parser("refresh", help="rebuild the ten retail tables")
     refresh.add_argument("--source-dir", required=True)
     refresh.add_argument("--customer-csv", required=True)
@@ -54,6 +60,8 @@ def main(argv: list[str] | None = None) -> None:
         df = JOBS[args.job](spark, args.source_dir)
         print(f"{args.job}: {df.count()} rows")
         df.show(args.show, truncate=False)
+    elif args.command == "explain":
+        JOBS[args.job](spark, args.source_dir).explain("formatted")
     else:
         counts = retail.refresh_retail(spark, args.source_dir, args.customer_csv, args.database, args.states)
         counts.show(truncate=False)
