@@ -111,3 +111,16 @@ def test_concurrent_steps_finish_before_a_failure_is_raised(spark):
         retail.run_together(failing_step, slow_step)
     assert finished == ["slow"]
     assert retail.run_together(lambda: 1, lambda: spark.range(2).count()) == [1, 2]
+
+
+def test_dedupe_takes_a_handed_flag(spark, small_dir):
+    from tillroll.sources import catalog
+
+    silver = retail.sales_silver_rows(spark, small_dir)
+    catalog.publish_table(silver, "dedupe_flag", "t")
+    before = spark.table("dedupe_flag.t").count()
+    assert retail.dedupe_table_if_needed(spark, "dedupe_flag", "t", has_duplicates=False) is False
+    assert spark.table("dedupe_flag.t").count() == before
+    flag = retail.sales_duplicate_check(spark, small_dir).first()["has_duplicates"]
+    assert retail.dedupe_table_if_needed(spark, "dedupe_flag", "t", has_duplicates=flag) is flag is True
+    assert spark.table("dedupe_flag.t").count() == silver.distinct().count()

@@ -130,17 +130,25 @@ def sales_duplicate_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedupe_table_if_needed(
-    spark: SparkSession, database: str, name: str, listener: Listener | None = None
+    spark: SparkSession,
+    database: str,
+    name: str,
+    listener: Listener | None = None,
+    has_duplicates: bool | None = None,
 ) -> bool:
     """Rewrites a stored table without whole-row duplicates when it has any.
 
-    One aggregation over every column yields both the distinct rows and how
-    often each occurs; they are written as a new, unpublished version. The
-    duplicate flag is read from that small result (the copy counts only).
-    When it is true the table is switched to the new version in one catalog
-    operation; otherwise the version is dropped and the table stays as it
-    was. Returns the flag.
+    `has_duplicates` is the flag of a duplicate check already run on the
+    table (`sales_duplicate_check`); when it is False nothing is done.
+    Without a flag, one aggregation over every column yields both the
+    distinct rows and how often each occurs; they are written as a new,
+    unpublished version and the flag is read from that small result (the
+    copy counts only). When it is true the table is switched to the new
+    version in one catalog operation; otherwise the version is dropped and
+    the table stays as it was. Returns the flag.
     """
+    if has_duplicates is False:
+        return False
     table = _stored(spark, database, name)
     columns = table.columns
     grouped = table.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
