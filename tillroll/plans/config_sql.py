@@ -9,7 +9,8 @@ results are checked against hand-made cases instead.
 _MATCH_NAME = "CASE WHEN resource_type = 'external_location' THEN replace(resource_name, '-', '_') ELSE resource_name END"
 
 _LATEST = """latest AS (
-  SELECT identifier, resource_type, account_id, region, properties, policy, arn, captured_at
+  SELECT identifier, resource_type, account_id, region, properties, policy, arn,
+         timezone('UTC', captured_at) AS captured_at
   FROM (SELECT *, row_number() OVER (PARTITION BY resource_type, identifier
                                      ORDER BY captured_at DESC, account_id DESC, region DESC,
                                               properties DESC, policy DESC, arn DESC) AS rn

@@ -162,7 +162,9 @@ ORDERS_DUPLICATE_CHECK_SQL = _with(_CUSTOMERS, _ORDERS_SILVER) + """SELECT
 DUPLICATE_SALES_ROWS_SQL = _with(_CUSTOMERS, _SALES_SILVER) + """SELECT *, count(*) AS n_copies
 FROM sales_silver GROUP BY ALL HAVING count(*) > 1"""
 
-ORPHAN_SALES_SQL = _with(_CUSTOMERS) + """SELECT s.* FROM sale_records s
+ORPHAN_SALES_SQL = _with(_CUSTOMERS) + """SELECT s.customer_id, s.product_name, s.product_category, s.order_date,
+  s.total_price, timezone('UTC', s.loaded_at) AS loaded_at
+FROM sale_records s
 WHERE s.customer_id IS NULL
    OR NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_key = s.customer_id)"""
 
@@ -208,7 +210,10 @@ FROM (SELECT raw_number_of_line_items, """ + _int("raw_number_of_line_items") +
       FROM (SELECT number_of_line_items AS raw_number_of_line_items, count(*) AS n_rows
             FROM sales_orders GROUP BY 1))"""
 
-LOAD_SALES_BRONZE_SQL = "SELECT * FROM sale_records"
+# Timestamps come back as UTC wall-clock values, as Spark returns them.
+LOAD_SALES_BRONZE_SQL = """SELECT customer_id, product_name, product_category, order_date, total_price,
+  timezone('UTC', loaded_at) AS loaded_at
+FROM sale_records"""
 
 LOAD_ORDERS_BRONZE_SQL = "SELECT * FROM sales_orders"
 
