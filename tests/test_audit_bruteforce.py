@@ -69,7 +69,8 @@ def test_json_and_policy_checks(spark, folder):
 def test_drift_report_summary_and_exports(spark, folder):
     desired, actual = load(spark, folder, "config_desired"), load(spark, folder, "config_actual")
     drift = py_drift(desired, current_rows(actual))
-    got = {r["resource_id"]: (r["resource_type"], r["resource_name"], r["status"]) for r in config.drift_report(spark, folder).collect()}
+    report = config.drift_report(spark, folder).collect()
+    got = {r["resource_id"]: (r["resource_type"], r["resource_name"], r["status"]) for r in report}
     assert got == {k: v[:3] for k, v in drift.items()}
     summary = Counter((v[0], v[2]) for v in drift.values())
     got_summary = {(r[0], r[1]): r[2] for r in config.drift_summary(spark, folder).collect()}
@@ -121,7 +122,10 @@ def test_patch_documents(spark, folder):
         if not (ok_p and isinstance(props, dict) and ok_t and (d["policy"] is None or ok_pol)):
             assert got[d["resource_id"]] is None
             continue
-        expected = [{"op": "replace", "path": "/" + k.replace("~", "~0").replace("/", "~1"), "value": props[k]} for k in sorted(props)]
+        expected = [
+            {"op": "replace", "path": "/" + k.replace("~", "~0").replace("/", "~1"), "value": props[k]}
+            for k in sorted(props)
+        ]
         if d["policy"] is not None:
             expected.append({"op": "replace", "path": "/Policy", "value": pol})
         expected.append({"op": "replace", "path": "/Tags", "value": tags})

@@ -45,7 +45,10 @@ def test_json_and_policy_equality_cases(spark, a, b, r3, r4):
 
 
 # Made-up malformed documents for the validity check.
-MALFORMED = ['{"a":1} x', '{"a":1}}', '{"a":1} {"b":2}', "[1] 2", '{"a":1', "{'a':1}", "[01]", "NaN", '{"a":1,"a":2}', "", "1 2", '"a" "b"']
+MALFORMED = [
+    '{"a":1} x', '{"a":1}}', '{"a":1} {"b":2}', "[1] 2", '{"a":1', "{'a':1}",
+    "[01]", "NaN", '{"a":1,"a":2}', "", "1 2", '"a" "b"',
+]
 VALID = ['  {"b":[1,"}"]}  ', '"s"', "12", "[]", "{}", '{"x":"\\"}"}', "null", "true", '{"a":{"b":[{"c":null}]}}']
 
 

@@ -77,7 +77,9 @@ def test_restart_after_a_stop(spark, small_dir, csv_drop, expected, event, table
 def test_first_run_stopped_midway(spark, small_dir, csv_drop, expected):
     database = "refresh_first_stop"
     with pytest.raises(Stop):
-        retail.refresh_retail(spark, small_dir, csv_drop, database=database, listener=stop_at("written", "customers_sales_silver", 2))
+        retail.refresh_retail(
+            spark, small_dir, csv_drop, database=database, listener=stop_at("written", "customers_sales_silver", 2)
+        )
     assert spark.table(f"{database}.customers_sales_silver").where(F.lit(True)).count() > 0
     again = {r[0]: r[1] for r in retail.refresh_retail(spark, small_dir, csv_drop, database=database).collect()}
     assert again == expected

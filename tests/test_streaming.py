@@ -46,7 +46,8 @@ def test_gold_stream_ignores_redelivered_rows(spark, tmp_dir, odd_dir):
     sales = spark.read.parquet(f"{odd_dir}/sale_records.parquet")
     customers = read_customers(spark, odd_dir)
     first = split_into_files(sales, f"{tmp_dir}/a", 3)
-    again = split_into_files(sales.limit(200).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 2 DAYS")), f"{tmp_dir}/b", 1)
+    later = sales.limit(200).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 2 DAYS"))
+    again = split_into_files(later, f"{tmp_dir}/b", 1)
     landing, table, ck = f"{tmp_dir}/landing", f"{tmp_dir}/gold", f"{tmp_dir}/ck"
     for chunk in (first[:1], first[1:], again):
         land(chunk, landing)
@@ -101,7 +102,10 @@ def test_customer_file_stream_rejects_other_headers(spark, tmp_dir, small_dir):
     spark.catalog.refreshTable("stream_e.customers_bronze")
     assert spark.table("stream_e.customers_bronze").count() == 20
     with open(f"{drop}/renamed.csv", "w") as f:
-        f.write("id,customer_name,state,city,postcode,street,loyalty_segment,units_purchased,valid_from,valid_to\n1,a,CA,x,,,1,2,,\n")
+        f.write(
+            "id,customer_name,state,city,postcode,street,loyalty_segment,units_purchased,valid_from,valid_to\n"
+            "1,a,CA,x,,,1,2,,\n"
+        )
     with pytest.raises(Exception):
         jobs.start_customer_files_stream(spark, drop, "stream_e", table, ck).awaitTermination()
 
@@ -127,7 +131,8 @@ def test_gold_stream_with_bounded_memory(spark, tmp_dir, odd_dir):
     sales = spark.read.parquet(f"{odd_dir}/sale_records.parquet")
     customers = read_customers(spark, odd_dir)
     first = split_into_files(sales, f"{tmp_dir}/a", 2)
-    again = split_into_files(sales.limit(100).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 HOURS")), f"{tmp_dir}/b", 1)
+    later = sales.limit(100).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 HOURS"))
+    again = split_into_files(later, f"{tmp_dir}/b", 1)
     landing, table, ck = f"{tmp_dir}/landing", f"{tmp_dir}/gold", f"{tmp_dir}/ck"
     for chunk in (first, again):
         land(chunk, landing)

@@ -225,7 +225,9 @@ FROM (SELECT d, CAST(DATE '1970-01-01' + CAST(floor(epoch(loaded_at) / 86400) AS
 GROUP BY 1, 2"""
 
 # Row counts of the ten tables a full refresh stores.
-REFRESH_ROW_COUNTS_SQL = _with(_CUSTOMERS, _SALES_SILVER, _ORDERS_SILVER, _DEDUPED, _GOLD, _STATE_ROWS) + """SELECT 'sales_bronze' AS table_name, count(*) AS n_rows FROM sale_records
+REFRESH_ROW_COUNTS_SQL = _with(
+    _CUSTOMERS, _SALES_SILVER, _ORDERS_SILVER, _DEDUPED, _GOLD, _STATE_ROWS
+) + """SELECT 'sales_bronze' AS table_name, count(*) AS n_rows FROM sale_records
 UNION ALL SELECT 'orders_bronze', count(*) FROM sales_orders
 UNION ALL SELECT 'customers_bronze', count(*) FROM customer_drop
 UNION ALL SELECT 'customers_sales_silver', count(*) FROM deduped
