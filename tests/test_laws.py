@@ -112,3 +112,25 @@ def test_combined_gold_has_one_row_per_customer(spark, small_dir):
     assert combined.agg(F.sum("n_orders")).first()[0] == orders.count()
     large = ops.with_order_fields(orders).where("is_large_order").count()
     assert combined.agg(F.sum("n_large_orders")).first()[0] == large
+
+
+def test_state_with_a_space_gets_an_underscored_table(spark):
+    from conftest import data_dir
+
+    folder = data_dir("sf0.1")
+    union = retail.orders_by_state(spark, folder, database="laws_spaces", states=["New York", "CA"])
+    table = spark.table("laws_spaces.customers_orders_new_york_silver")
+    assert table.where(F.col("state") != "New York").count() == 0
+    expected = retail.orders_silver_rows(spark, folder).where(F.col("state") == "New York").count()
+    assert expected > 0 and table.count() == expected
+    assert union.count() == expected + spark.table("laws_spaces.customers_orders_ca_silver").count()
+
+
+def test_workspace_urls_take_prefix_and_suffix(spark, small_dir):
+    rows = config.workspace_urls(spark, small_dir, prefix="http://", suffix=".internal").collect()
+    assert rows
+    for r in rows:
+        if r["deployment_name"] is None:
+            assert r["workspace_url"] is None
+        else:
+            assert r["workspace_url"] == f"http://{r['deployment_name']}.internal"
