@@ -145,5 +145,6 @@ def test_malformed_counts(spark, folder):
                 if r[c] is not None and not strict_load(r[c])[1]:
                     expected[(source, r["resource_type"], r[name], c)] += 1
     got = {tuple(r[:4]): r[4] for r in config.malformed_config_json(spark, folder, database="bf_config").collect()}
+    assert expected, "the tables hold at least one malformed document"
     assert got == dict(expected)
     assert spark.table("bf_config.config_json_quarantine").count() == sum(expected.values())
