@@ -62,6 +62,7 @@ def test_json_and_policy_checks(spark, folder):
             pols[d["resource_id"]] = py_policy_equal(d["policy"], cur["policy"])
     got_props = {r[0]: r[1] for r in config.config_json_equal(spark, folder).collect()}
     got_pols = {r[0]: r[1] for r in config.policy_equal_check(spark, folder).collect()}
+    assert props and pols
     assert got_props == props
     assert got_pols == pols
 
@@ -109,6 +110,7 @@ def test_permission_assignments(spark, folder):
         text = json.dumps(value["permissions"], separators=(",", ":"), default=float) if "permissions" in value else None
         expected[(int(pid), a["identifier"], a["captured_at"], text)] += 1
     got = Counter(tuple(r) for r in config.permission_assignments_for_group(spark, folder).collect())
+    assert expected
     assert got == expected
 
 
