@@ -137,3 +137,31 @@ def test_filter_json_path(spark):
     assert ops.filter_json_path(df, "props", "$.k", 69).count() == 2
     assert ops.filter_json_path(df, "props", "$.s", "y").count() == 1
     assert ops.filter_json_path(df, "props", "$.b", True).count() == 1
+
+
+# Made-up documents.
+@pytest.mark.parametrize(
+    ("a", "b", "equal"),
+    [
+        ('{"a":0.00123456789012345,"b":1e2}', '{"a":0.00123456789012345,"b":100}', True),
+        ('{"a":0.00123456789012345,"b":1e2}', '{"a":0.00123456789012346,"b":100}', False),
+        ("1e22", "10000000000000000000000", True),
+        ("1.5e1", "15", True),
+        ("2.50", "2.5", True),
+    ],
+)
+def test_numbers_compare_by_value(spark, a, b, equal):
+    df = spark.createDataFrame([(a, b)], "a string, b string")
+    assert df.select(json_equal("a", "b")).first()[0] is equal
+
+
+def test_policy_lists_with_null_keep_their_order(spark):
+    policy = '{"Statement":[{"Action":%s}]}'
+    rows = [(policy % '["a",null]', policy % '[null,"a"]'), (policy % '["a","b"]', policy % '["b","a"]')]
+    df = spark.createDataFrame(rows, "a string, b string")
+    assert [r[0] for r in df.select(policy_equal("a", "b")).collect()] == [False, True]
+
+
+def test_number_finer_than_its_scale_is_not_rounded(spark):
+    df = spark.createDataFrame([('{"id":5.0000001}',), ('{"id":5}',)], "j string")
+    assert [r[0] for r in df.select(json_number_at("j", "$.id")).collect()] == [None, 5]

@@ -1,11 +1,15 @@
 """Properties the jobs must keep on the real tables (no reference SQL needed)."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from tillroll.functions import parse_json_strict
+from tillroll.functions.parsing import read_date, read_double
 from tillroll.operators import config as config_ops
 from tillroll.operators import retail as ops
 from tillroll.plans import config, retail
+from tillroll.sources.tables import read_source
 
 
 def test_duplicate_laws(spark, odd_dir):
@@ -106,18 +110,32 @@ def test_state_tables_are_stored_once_per_state(spark, small_dir):
 def test_combined_gold_has_one_row_per_customer(spark, small_dir):
     combined = retail.retail_gold_combined(spark, small_dir, database="laws_retail")
     assert combined.count() == combined.select("customer_id").distinct().count()
-    gold = ops.sales_gold(retail.deduplicated_sales_rows(spark, small_dir))
-    assert combined.agg(F.sum("n_sales")).first()[0] == gold.count()
-    orders = retail.orders_silver_rows(spark, small_dir)
-    assert combined.agg(F.sum("n_orders")).first()[0] == orders.count()
-    large = ops.with_order_fields(orders).where("is_large_order").count()
-    assert combined.agg(F.sum("n_large_orders")).first()[0] == large
+    source = read_source(spark, small_dir, "sales_orders").select("customer_id", "order_number").distinct()
+    orders = {r[0]: r[1] for r in source.groupBy("customer_id").count().collect()}
+    found = combined.where("n_orders > 0").collect()
+    assert found and all(r.n_orders == orders[r.customer_id] for r in found)
+
 
+def test_combined_gold_counts_a_sale_once_per_customer_with_two_versions(spark, small_dir):
+    combined = retail.retail_gold_combined(spark, small_dir, database="laws_retail")
+    price = read_double("total_price")
+    sales = (
+        read_source(spark, small_dir, "sale_records")
+        .select("customer_id", "product_name", read_date("order_date").alias("day"), price.alias("price"))
+        .where("day IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)")
+        .distinct()
+        .groupBy("customer_id")
+        .agg(F.sum("price").alias("revenue"), F.count("*").alias("n"))
+    )
+    versions = retail.repeated_customer_ids(spark, small_dir).select("customer_id")
+    rows = combined.join(versions, "customer_id").where("n_sales > 0").join(sales, "customer_id").collect()
+    assert rows
+    for r in rows:
+        assert r.n_sales == r.n and abs(r.sales_revenue - r.revenue) < 0.01
 
-def test_state_with_a_space_gets_an_underscored_table(spark):
-    from conftest import data_dir
 
-    folder = data_dir("sf0.1")
+def test_state_with_a_space_gets_an_underscored_table(spark, small_dir):
+    folder = os.path.join(os.path.dirname(small_dir), "sf0.1")
     union = retail.orders_by_state(spark, folder, database="laws_spaces", states=["New York", "CA"])
     table = spark.table("laws_spaces.customers_orders_new_york_silver")
     assert table.where(F.col("state") != "New York").count() == 0

@@ -6,7 +6,6 @@ import pytest
 
 from tillroll.operators import config as config_ops
 from tillroll.operators import retail as ops
-from tillroll.operators.skew import SkewSettings
 from tillroll.plans import config, retail
 from tillroll.sources.tables import read_customers, read_source
 
@@ -50,10 +49,9 @@ def test_scans_read_only_used_columns(spark, small_dir):
     assert sales_schema and all("loaded_at" not in s and "product_category" not in s for s in sales_schema)
 
 
-@pytest.mark.parametrize("hot", [[], None])
+@pytest.mark.parametrize("hot", [(), (1, 2)])
 def test_salted_join_reads_the_large_side_once(spark, small_dir, hot):
-    eager = SkewSettings(sample_fraction=1.0, hot_rows=100, min_sampled=100, salts=4)
-    df = ops.customer_sales(read_customers(spark, small_dir), read_source(spark, small_dir, "sale_records"), hot, eager)
+    df = ops.customer_sales(read_customers(spark, small_dir), read_source(spark, small_dir, "sale_records"), hot)
     plan = plan_of(df)
     assert len(re.findall(r"FileScan parquet [^\n]*sale_records", plan)) == 1
 
@@ -67,3 +65,16 @@ def test_duplicate_check_shuffles_once(spark, small_dir):
     plan = plan_of(retail.sales_duplicate_check(spark, small_dir))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
     assert "HashAggregate" in plan
+
+
+def test_gold_conditions_are_checked_before_the_join(spark, small_dir):
+    gold = ops.sales_gold(retail.sales_silver_rows(spark, small_dir))
+    above, below = gold._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")
+    sales, customers = below.split("sale_records" if "sale_records" in below else "loaded_at", 1)
+    assert "Filter" not in above
+    assert "isnan" in sales and "isnan" in customers
+
+
+def test_drift_report_parses_each_json_column_once(spark, small_dir):
+    plan = config.drift_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse_json(") + plan.count("parseJson") <= 4

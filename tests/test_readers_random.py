@@ -15,7 +15,7 @@ def py_integer(text):
     if text is None:
         return None
     t = text.strip(WS)
-    if not re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", t):
+    if not re.fullmatch(r"[+-]?\d+(\.\d+)?", t):
         return None
     sign = -1 if t.startswith("-") else 1
     whole = t.lstrip("+-").split(".")[0] or "0"
@@ -35,7 +35,9 @@ def py_double(text):
 def py_date(text):
     if text is None:
         return None
-    found = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2})([ T].*)?", text.strip(WS), re.S)
+    found = re.fullmatch(
+        r"(\d{4})-(\d{1,2})-(\d{1,2})([ T]+\d{1,2}:\d{2}(:\d{2}([.,]\d+)?)?\s*(Z|UTC|[+-]\d{2}:?\d{2})?)?", text.strip(WS)
+    )
     if not found:
         return None
     try:

@@ -86,11 +86,10 @@ def test_first_run_stopped_midway(spark, small_dir, csv_drop, expected):
 
 
 def test_refresh_with_hot_customers_split(spark, small_dir, csv_drop, expected):
-    from tillroll.operators.skew import SkewSettings, find_hot_keys
-
-    eager = SkewSettings(sample_fraction=1.0, hot_rows=100, min_sampled=100, salts=4)
-    assert find_hot_keys(retail.read_source(spark, small_dir, "sale_records"), "customer_id", eager)
-    got = {r[0]: r[1] for r in retail.refresh_retail(spark, small_dir, csv_drop, database="refresh_hot", skew=eager).collect()}
+    sales = retail.read_source(spark, small_dir, "sale_records").where("customer_id IS NOT NULL")
+    hot = [sales.groupBy("customer_id").count().orderBy("count", ascending=False).first()[0]]
+    again = retail.refresh_retail(spark, small_dir, csv_drop, database="refresh_hot", hot_customers=hot)
+    got = {r[0]: r[1] for r in again.collect()}
     assert got == expected
     plain = table_rows(spark, "refresh_once", "customers_sales_gold")
     assert table_rows(spark, "refresh_hot", "customers_sales_gold") == plain

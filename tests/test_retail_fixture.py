@@ -83,7 +83,7 @@ def test_csv_rejects_a_reordered_header(spark, tmp_dir):
         read_customer_csv(spark, tmp_dir).collect()
 
 
-@pytest.mark.parametrize("hot", [None, [1, 4]])
+@pytest.mark.parametrize("hot", [(), (1, 4)])
 def test_sales_branch(customers, sales, hot):
     silver = ops.customer_sales(customers, sales, hot_keys=hot)
     assert silver.count() == 10

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import SkewSettings, balanced_join, find_hot_keys
+from tillroll.operators.skew import balanced_join
 
 
 @pytest.fixture()
@@ -20,26 +20,14 @@ def sides(spark):
 def test_split_join_equals_plain_join(sides, how, salts):
     large, other = sides
     plain = large.join(other, F.col("lk") == F.col("sk"), how)
-    split = balanced_join(large, other, "lk", "sk", how, hot_keys=[1, 3], settings=SkewSettings(salts=salts))
+    split = balanced_join(large, other, "lk", "sk", how, hot_keys=[1, 3], salts=salts)
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
 
 
-def test_hot_keys_are_found_by_sampling(sides):
-    large, _ = sides
-    settings = SkewSettings(sample_fraction=0.5, hot_rows=100, min_sampled=10)
-    assert find_hot_keys(large, "lk", settings) == [1]
-
-
-def test_detected_split_join_keeps_every_row(sides):
-    large, other = sides
-    settings = SkewSettings(sample_fraction=0.5, hot_rows=100, min_sampled=10, salts=8)
-    split = balanced_join(large, other, "lk", "sk", "inner", settings=settings)
-    assert split.count() == large.join(other, F.col("lk") == F.col("sk")).count() == 2 * 305 + 1
-
-
-def test_copy_budget_limits_buckets(sides):
+def test_building_the_join_starts_no_job(spark, sides):
     large, other = sides
-    tight = SkewSettings(salts=64, copy_budget=4)
-    split = balanced_join(large, other, "lk", "sk", "inner", hot_keys=[1], settings=tight)
-    plain = large.join(other, F.col("lk") == F.col("sk"))
-    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    spark.sparkContext.setJobGroup("join building", "")
+    balanced_join(large, other, "lk", "sk", "inner", hot_keys=[1])
+    balanced_join(large, other, "lk", "sk", "inner")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("join building")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

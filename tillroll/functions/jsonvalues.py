@@ -62,42 +62,49 @@ def parse_json_strict(text: Column | str) -> Column:
     anything after the first value is rejected. Outer white space is allowed.
     """
     text = _col(text)
-    parsed = F.try_parse_json(text)
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
     container = trimmed.startswith("{") | trimmed.startswith("[")
     whole = F.when(container, _single_container(trimmed)).otherwise(trimmed.rlike(_SCALAR_TEXT))
-    return F.when(parsed.isNotNull() & whole, parsed)
+    return F.when(whole, F.try_parse_json(text))
 
 
 # Tokens of compact JSON text: string literals, numbers, runs of other
 # characters, and a lone minus sign.
 _JSON_TOKENS = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.]*(?:E-?[0-9]+)?|[^"0-9-]+|-'
-_DOUBLE_TOKEN = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
+# Numbers that need respelling: those with an exponent or a trailing `.0`.
+_DOUBLE_TOKEN = r"^-?[0-9]+(\.[0-9]+)?E-?[0-9]+$|^-?[0-9]+\.0$"
+
+
+def _let(value: Column, use) -> Column:
+    """use(value) with the value computed once per row."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _plain_number(token: Column) -> Column:
-    """A number token printed from a double, respelled as a plain decimal.
+    """A number token with an exponent or a trailing `.0`, respelled as a plain decimal.
 
-    Integral doubles lose their `.0`, and exponent forms are written out,
-    so a number reads the same whether its document spelled it `1e2` or `100`.
-    Values beyond the plain range keep their spelling.
+    A number then reads the same whether its document spelled it `1e2` or
+    `100`. Values that no decimal of 38 digits holds keep their spelling.
     """
-    value = token.try_cast("double")
-    small = F.when(token.contains("E-"), value.try_cast("decimal(38,37)")).otherwise(
-        value.try_cast("decimal(38,16)")
-    )
-    text = F.regexp_replace(F.regexp_replace(small.cast("string"), r"0+$", ""), r"\.$", "")
-    return F.coalesce(text, token)
+    whole, small = token.try_cast("decimal(38,0)"), token.try_cast("decimal(38,37)")
+    mixed = token.try_cast("decimal(38,16)")
+    fraction = F.when(token.contains("E-"), F.coalesce(small, mixed)).otherwise(mixed)
+    text = F.regexp_replace(F.regexp_replace(fraction.cast("string"), r"0+$", ""), r"\.$", "")
+    return F.coalesce(text, whole.cast("string"), token)
 
 
 def _numbers_by_value(compact: Column) -> Column:
     """Compact JSON with every number spelled by its value (see `_plain_number`)."""
-    needs_work = compact.rlike(r"[0-9]\.0[,\]}]|[0-9]\.0$|[0-9]E")
-    tokens = F.regexp_extract_all(compact, F.lit(_JSON_TOKENS), 0)
-    rewritten = F.array_join(
-        F.transform(tokens, lambda t: F.when(t.rlike(_DOUBLE_TOKEN), _plain_number(t)).otherwise(t)), ""
-    )
-    return F.when(needs_work, rewritten).otherwise(compact)
+
+    def rewritten(text: Column) -> Column:
+        tokens = F.regexp_extract_all(text, F.lit(_JSON_TOKENS), 0)
+        spelled = F.transform(
+            tokens, lambda t: F.when(t.rlike(_DOUBLE_TOKEN), _plain_number(t)).otherwise(t)
+        )
+        needs_work = text.rlike(r"[0-9]\.0[,\]}]|[0-9]\.0$|[0-9]E")
+        return F.when(needs_work, F.array_join(spelled, "")).otherwise(text)
+
+    return _let(compact, rewritten)
 
 
 def _canonical_variant(value: Column) -> Column:
@@ -132,8 +139,9 @@ def _key_text(key: Column) -> Column:
 def _canonical_policy_value(value: Column) -> Column:
     """A statement value: strings and lists of strings as a sorted multiset."""
     kind = F.schema_of_variant(value)
+    strings = F.try_variant_get(value, "$", "array<string>")
     as_list = F.when(kind == F.lit("STRING"), F.array(F.try_variant_get(value, "$", "string"))).when(
-        kind == F.lit("ARRAY<STRING>"), F.try_variant_get(value, "$", "array<string>")
+        (kind == F.lit("ARRAY<STRING>")) & F.forall(strings, lambda v: v.isNotNull()), strings
     )
     return F.when(as_list.isNotNull(), F.concat(F.lit("S"), F.to_json(F.array_sort(as_list)))).otherwise(
         F.concat(F.lit("J"), _canonical_variant(value))
@@ -159,7 +167,10 @@ def canonical_policy(text: Column | str) -> Column:
     a statement a lone string equals a one-element list and lists of strings
     compare as multisets. NULL for invalid JSON.
     """
-    parsed = parse_json_strict(text)
+    return _let(parse_json_strict(text), _canonical_policy)
+
+
+def _canonical_policy(parsed: Column) -> Column:
     top = F.try_variant_get(parsed, "$", "map<string,variant>")
     others = F.array_sort(
         F.transform(
@@ -199,13 +210,14 @@ def json_string_at(text: Column | str, path: str) -> Column:
 
 
 def json_number_at(text: Column | str, path: str, scale: int = 6) -> Column:
-    """The number at a JSON path as a decimal; NULL when absent or not a number."""
+    """The number at a JSON path as a decimal; NULL when absent, not a number or finer than `scale` digits."""
     value = F.try_variant_get(parse_json_strict(text), path, "variant")
     kind = F.schema_of_variant(value)
     numeric = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith(
         "DECIMAL"
     )
-    return F.when(numeric, F.try_variant_get(value, "$", f"decimal(38,{scale})"))
+    number = F.try_variant_get(value, "$", f"decimal(38,{scale})")
+    return F.when(numeric & (number.cast("double") == F.try_variant_get(value, "$", "double")), number)
 
 
 def json_value_at(text: Column | str, path: str) -> Column:

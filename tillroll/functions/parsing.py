@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\n\r\u000b\u000c"
 
 _WHOLE_TEXT = r"^[+-]?\d+$"
-_FRACTION_TEXT = r"^[+-]?(\d+\.\d*|\.\d+)$"
+_FRACTION_TEXT = r"^[+-]?\d+\.\d+$"
 _DOUBLE_TEXT = r"(?i)^[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?$"
-# Keeps the sign and the whole digits of a number with a fraction, with a
-# zero in front so that ".5" and "-.5" still read as 0.
-_DROP_FRACTION = (r"^(?<sign>[+-]?)(?<digits>\d*)\.\d*$", "${sign}0${digits}")
-_DATE_TEXT = r"(?s)^(\d{4}-\d{1,2}-\d{1,2})([ T].*)?$"
+_DATE_TEXT = r"^(\d{4}-\d{1,2}-\d{1,2})([ T]+\d{1,2}:\d{2}(:\d{2}([.,]\d+)?)?\s*(Z|UTC|[+-]\d{2}:?\d{2})?)?$"
 
 SECONDS_PER_DAY = 86400
 
@@ -44,13 +41,13 @@ def read_integer(c: Column | str) -> Column:
     """Reads text as a 64-bit integer the lenient way the retail job expects.
 
     Outer white space is ignored; an optional sign, digits and an optional
-    fraction (dropped toward zero) are accepted. Anything else, and values
+    point with digits after it (dropped toward zero) are accepted. Anything else, and values
     outside 64 bits, give NULL. The digits are cast directly to a long, so
     ids above 2^53 keep every digit.
     """
     text = trim_whitespace(_col(c).cast("string"))
     digits = F.when(text.rlike(_WHOLE_TEXT), text).when(
-        text.rlike(_FRACTION_TEXT), F.regexp_replace(text, *_DROP_FRACTION)
+        text.rlike(_FRACTION_TEXT), F.substring_index(text, ".", 1)
     )
     return digits.try_cast("bigint")
 

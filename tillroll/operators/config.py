@@ -23,7 +23,6 @@ from tillroll.functions.jsonvalues import (
     patch_document,
     policy_equal,
 )
-from tillroll.operators.skew import balanced_join
 
 ACTUAL_COLUMNS = (
     "identifier",
@@ -322,8 +321,7 @@ def permission_assignments(desired: DataFrame, actual: DataFrame) -> DataFrame:
         json_number_at("properties", "$.principal.principal_id").alias("__principal"),
         json_value_at("properties", "$.permissions").alias("permissions"),
     )
-    # One group may hold most assignments, so its rows are spread by salt.
-    joined = balanced_join(assigned, groups, "__principal", "__group_key", "inner")
+    joined = assigned.join(groups, F.col("__principal") == F.col("__group_key"))
     return joined.select("group_id", "identifier", "captured_at", "permissions")
 
 

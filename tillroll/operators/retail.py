@@ -21,7 +21,7 @@ from tillroll.functions.parsing import (
     read_integer,
     tidy_name,
 )
-from tillroll.operators.skew import DEFAULT_SKEW, SkewSettings, balanced_join
+from tillroll.operators.skew import balanced_join
 from tillroll.sources.catalog import PublishError, check_identifier
 
 SALES_SILVER_COLUMNS = (
@@ -77,20 +77,18 @@ def _with_customer(
     customers: DataFrame,
     customer_columns: Sequence[str],
     fact_columns: Sequence[str],
-    hot_keys: Sequence | None,
-    skew: SkewSettings,
+    hot_keys: Sequence,
 ) -> DataFrame:
     left = facts.select(*[F.col(c).alias(f"f__{c}") for c in fact_columns])
     right = customer_keys(customers, customer_columns)
-    joined = balanced_join(left, right, "f__customer_id", _KEY, "inner", hot_keys, skew)
+    joined = balanced_join(left, right, "f__customer_id", _KEY, "inner", hot_keys)
     return joined
 
 
 def customer_sales(
     customers: DataFrame,
     sales: DataFrame,
-    hot_keys: Sequence | None = None,
-    skew: SkewSettings = DEFAULT_SKEW,
+    hot_keys: Sequence = (),
 ) -> DataFrame:
     """Sales silver: every sale with its customer's name, loyalty segment and units.
 
@@ -99,7 +97,7 @@ def customer_sales(
     """
     customer_cols = ("customer_id", "customer_name", "loyalty_segment", "units_purchased")
     fact_cols = ("customer_id", "product_name", "order_date", "total_price")
-    joined = _with_customer(sales, customers, customer_cols, fact_cols, hot_keys, skew)
+    joined = _with_customer(sales, customers, customer_cols, fact_cols, hot_keys)
     return joined.select(
         *[F.col(f"c__{c}").alias(c) for c in customer_cols],
         *[F.col(f"f__{c}").alias(c) for c in fact_cols[1:]],
@@ -109,13 +107,12 @@ def customer_sales(
 def customer_orders(
     customers: DataFrame,
     orders: DataFrame,
-    hot_keys: Sequence | None = None,
-    skew: SkewSettings = DEFAULT_SKEW,
+    hot_keys: Sequence = (),
 ) -> DataFrame:
     """Orders silver: every order with its customer's name, state and city (inner join)."""
     customer_cols = ("customer_id", "customer_name", "state", "city")
     fact_cols = ("customer_id", "order_number", "order_datetime", "number_of_line_items", "promo_info")
-    joined = _with_customer(orders, customers, customer_cols, fact_cols, hot_keys, skew)
+    joined = _with_customer(orders, customers, customer_cols, fact_cols, hot_keys)
     return joined.select(
         *[F.col(f"c__{c}").alias(c) for c in customer_cols],
         *[F.col(f"f__{c}").alias(c) for c in fact_cols[1:]],
@@ -125,14 +122,13 @@ def customer_orders(
 def orphans(
     facts: DataFrame,
     customers: DataFrame,
-    hot_keys: Sequence | None = None,
-    skew: SkewSettings = DEFAULT_SKEW,
+    hot_keys: Sequence = (),
 ) -> DataFrame:
     """Fact rows whose customer_id is NULL or matches no customer (left anti join)."""
     cols = facts.columns
     left = facts.select(*[F.col(c).alias(f"f__{c}") for c in cols])
     right = customer_keys(customers, ())
-    kept = balanced_join(left, right, "f__customer_id", _KEY, "left_anti", hot_keys, skew)
+    kept = balanced_join(left, right, "f__customer_id", _KEY, "left_anti", hot_keys)
     return kept.select(*[F.col(f"f__{c}").alias(c) for c in cols])
 
 
@@ -184,7 +180,11 @@ def sales_gold(silver: DataFrame) -> DataFrame:
     """
     df = silver.toDF(*[c.strip() for c in silver.columns])
     df = df.withColumns({"customer_name": tidy_name(F.col("customer_name")), **_gold_readings(df)})
-    df = df.na.drop(how="any", subset=["customer_id", "units_purchased", "total_price", "order_date"])
+    # One condition per column, so each moves below the join to the side it reads.
+    for name in ("customer_id", "units_purchased", "total_price", "order_date"):
+        df = df.where(F.col(name).isNotNull())
+    for name in ("units_purchased", "total_price"):
+        df = df.where(~F.isnan(name))
     df = df.withColumns(
         {
             "order_year": F.year("order_date"),
@@ -246,10 +246,8 @@ def state_summary(state_rows: DataFrame, states: Sequence[str] = DEFAULT_STATES)
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
-    # The requested states are a short list from the caller, so they are the
-    # broadcast side; the per-state statistics never move.
     wanted = spark.createDataFrame([(s,) for s in dict.fromkeys(states)], "state string")
-    joined = stats.join(F.broadcast(wanted), "state", "right")
+    joined = wanted.join(stats, "state", "left")
     return joined.select(
         "state",
         F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),

@@ -1,113 +1,52 @@
-"""Equi-joins that stay balanced when a few keys carry a large share of the rows.
-
-A sort-merge join sends every row of one key to one task. When a single
-customer holds a tenth or a third of all sales, that task does a tenth or a
-third of the work. `balanced_join` finds such hot keys from a sample of the
-large side and joins on (key, salt): rows of a hot key get a salt from a
-hash of the whole row (deterministic, so a retried task routes every row
-the same way), every other row gets salt 0, and only the small side's rows
-of hot keys are copied once per salt. Each side is read once and shuffled
-once. No row is dropped or sampled away; the sample only decides the plan.
+"""Equi-joins that spread named hot keys over many tasks.
+
+A sort-merge join sends every row of one key to one task. Adaptive execution
+splits such a partition in batch joins; where it cannot (streams, or sessions
+that switch it off), the caller names the hot keys. `balanced_join` then joins
+on (key, salt): rows of a hot key get a salt from a hash of the whole row
+(deterministic, so a retried task routes every row the same way), every other
+row gets salt 0, and only the small side's rows of hot keys are copied once
+per salt. Each side is read once and shuffled once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "__salt"
 
 
-@dataclass(frozen=True)
-class SkewSettings:
-    """How hot keys are found and split.
-
-    sample_fraction: share of the large side sampled to count key frequency.
-    hot_rows: a key is hot when its estimated row count reaches this.
-    min_sampled: sampled rows a key needs before it can be called hot.
-    max_hot_keys: at most this many hot keys are split (the busiest first);
-        the rest take the ordinary join, which is still exact.
-    salts: buckets each hot key is spread over.
-    copy_budget: most rows the small side's hot-key rows may grow to when
-        copied once per bucket; fewer buckets are used when they would exceed it.
-    """
-
-    sample_fraction: float = 0.01
-    hot_rows: int = 2_000_000
-    min_sampled: int = 50
-    max_hot_keys: int = 1000
-    salts: int = 64
-    copy_budget: int = 20_000_000
-    seed: int = 17
-
-
-DEFAULT_SKEW = SkewSettings()
-
-
-def find_hot_keys(df: DataFrame, key: str, settings: SkewSettings = DEFAULT_SKEW) -> list:
-    """Keys whose estimated row count reaches `settings.hot_rows`, busiest first.
-
-    Counts a Bernoulli sample of the key column only, aggregated map-side,
-    and collects at most `max_hot_keys` values, so the driver receives a
-    bounded list whatever the table size.
-    """
-    threshold = max(settings.min_sampled, int(settings.hot_rows * settings.sample_fraction))
-    counts = (
-        df.select(F.col(key).alias("k"))
-        .where(F.col("k").isNotNull())
-        .sample(withReplacement=False, fraction=settings.sample_fraction, seed=settings.seed)
-        .groupBy("k")
-        .count()
-        .where(F.col("count") >= threshold)
-        .orderBy(F.col("count").desc())
-        .limit(settings.max_hot_keys)
-    )
-    return [row["k"] for row in counts.collect()]
-
-
-def _row_hash(df: DataFrame) -> Column:
-    return F.xxhash64(*[F.col(c) for c in df.columns])
-
-
 def balanced_join(
     large: DataFrame,
     small: DataFrame,
     large_key: str,
     small_key: str,
     how: str = "inner",
-    hot_keys: Sequence | None = None,
-    settings: SkewSettings = DEFAULT_SKEW,
+    hot_keys: Sequence = (),
+    salts: int = 64,
 ) -> DataFrame:
-    """Joins `large` to `small` on `large_key = small_key`, splitting hot keys.
+    """Joins `large` to `small` on `large_key = small_key`, spreading `hot_keys` over `salts` tasks.
 
     `how` is `inner`, `left_semi` or `left_anti` (rows of `large` kept or
-    dropped by whether a match exists). The two sides must not share
-    column names. With `hot_keys=None` the hot keys are found by sampling;
-    pass an empty list to skip that pass. When there are hot keys, the
-    small side's rows for them are counted first (a scan of the small side)
-    so that copying them per bucket stays within `settings.copy_budget`.
+    dropped by whether a match exists). The two sides must not share column
+    names. Without hot keys this is the plain join. Building the join starts
+    no Spark job, and the plan does not depend on the tables' sizes.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
-    if hot_keys is None:
-        hot_keys = find_hot_keys(large, large_key, settings)
     condition = F.col(large_key) == F.col(small_key)
     if not hot_keys:
         return large.join(small, condition, how)
 
-    hot_large = F.col(large_key).isin(list(hot_keys))
-    hot_small = F.col(small_key).isin(list(hot_keys))
-    small_hot_rows = small.where(hot_small).count()
-    salts = max(1, min(settings.salts, settings.copy_budget // max(1, small_hot_rows)))
-    zero, last = F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")
+    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    zero, count = F.lit(0).cast("bigint"), F.lit(salts).cast("bigint")
     salted_large = large.withColumn(
-        SALT, F.when(hot_large, F.pmod(_row_hash(large), F.lit(salts).cast("bigint"))).otherwise(zero)
-    )
-    copied_small = small.withColumn(
-        SALT + "_s", F.explode(F.when(hot_small, F.sequence(zero, last)).otherwise(F.array(zero)))
+        SALT, F.when(F.col(large_key).isin(list(hot_keys)), F.pmod(row_hash, count)).otherwise(zero)
     )
+    copies = F.when(F.col(small_key).isin(list(hot_keys)), F.sequence(zero, count - 1)).otherwise(F.array(zero))
+    copied_small = small.withColumn(SALT + "_s", F.explode(copies))
     joined = salted_large.join(copied_small, condition & (F.col(SALT) == F.col(SALT + "_s")), how)
     return joined.drop(SALT, SALT + "_s")

@@ -24,7 +24,6 @@ from tillroll.functions.parsing import (
     tidy_name,
 )
 from tillroll.operators import retail as ops
-from tillroll.operators.skew import DEFAULT_SKEW, SkewSettings
 from tillroll.sources import catalog
 from tillroll.sources.catalog import Listener
 from tillroll.sources.tables import read_customer_csv, read_customers, read_source
@@ -50,32 +49,32 @@ def _stored(spark: SparkSession, database: str, name: str) -> DataFrame:
 # --- sources as silver sees them -------------------------------------------
 
 
-def sales_silver_rows(spark: SparkSession, source_dir: str, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+def sales_silver_rows(spark: SparkSession, source_dir: str, hot_customers: Sequence[int] = ()) -> DataFrame:
     """Sales silver computed from the sources, not stored.
 
-    `skew` sets how hot customers are found and split in the join.
+    Rows of `hot_customers` are spread over tasks in the join.
     """
     sales = read_source(spark, source_dir, "sale_records")
-    return ops.customer_sales(read_customers(spark, source_dir), sales, skew=skew)
+    return ops.customer_sales(read_customers(spark, source_dir), sales, hot_keys=hot_customers)
 
 
 def orders_silver_rows(
     spark: SparkSession,
     source_dir: str,
     states: Sequence[str] | None = None,
-    skew: SkewSettings = DEFAULT_SKEW,
+    hot_customers: Sequence[int] = (),
 ) -> DataFrame:
     """Orders silver computed from the sources, not stored.
 
     With `states`, only orders of customers in those states are joined.
     """
     customers = read_customers(spark, source_dir, states)
-    return ops.customer_orders(customers, read_source(spark, source_dir, "sales_orders"), skew=skew)
+    return ops.customer_orders(customers, read_source(spark, source_dir, "sales_orders"), hot_keys=hot_customers)
 
 
-def deduplicated_sales_rows(spark: SparkSession, source_dir: str, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+def deduplicated_sales_rows(spark: SparkSession, source_dir: str, hot_customers: Sequence[int] = ()) -> DataFrame:
     """Sales silver without whole-row duplicates (the same rows whether or not any existed)."""
-    return sales_silver_rows(spark, source_dir, skew).distinct()
+    return sales_silver_rows(spark, source_dir, hot_customers).distinct()
 
 
 # --- bronze ------------------------------------------------------------------
@@ -179,9 +178,9 @@ def dedupe_sales_silver(
 # --- gold --------------------------------------------------------------------
 
 
-def sales_gold_rows(spark: SparkSession, source_dir: str, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+def sales_gold_rows(spark: SparkSession, source_dir: str, hot_customers: Sequence[int] = ()) -> DataFrame:
     """Sales gold computed from the sources, not stored."""
-    return ops.sales_gold(deduplicated_sales_rows(spark, source_dir, skew))
+    return ops.sales_gold(deduplicated_sales_rows(spark, source_dir, hot_customers))
 
 
 def customer_sales_gold(
@@ -438,11 +437,14 @@ def retail_gold_combined(
 ) -> DataFrame:
     """One gold row per customer id fed by both silver tables.
 
-    Sales measures come from cleaned gold sales (count, units-weighted
-    revenue, first and last sale date); order measures from orders silver
-    (orders, large orders, first and last order date). Each side is
-    aggregated per customer before the full outer join, so the join moves
-    one row per customer and side.
+    Sales measures come from cleaned gold sales (count, revenue, first and
+    last sale date); order measures from orders silver (orders, large
+    orders, first and last order date). Silver repeats a sale or an order for
+    every version of its customer, so each is counted once: a sale by its
+    product, date and price, as nothing else tells deliveries of one sale
+    apart, an order by its number. Each side is aggregated per customer
+    before the full outer join, so the join moves one row per customer and
+    side.
     """
     gold = ops.sales_gold(deduplicated_sales_rows(spark, source_dir))
     # Latest values per customer; ties on the date are broken by the value
@@ -450,7 +452,10 @@ def retail_gold_combined(
     def latest(value, when: str):
         return F.max_by(value, F.struct(F.col(when), value))
 
-    sales = gold.groupBy("customer_id").agg(
+    each_sale = gold.groupBy("customer_id", "product_name", "order_date", "total_price").agg(
+        F.max("customer_name").alias("customer_name"), F.max("loyalty_segment").alias("loyalty_segment")
+    )
+    sales = each_sale.groupBy("customer_id").agg(
         latest(F.col("customer_name"), "order_date").alias("sales_customer_name"),
         latest(F.col("loyalty_segment"), "order_date").alias("loyalty_segment"),
         F.count(F.lit(1)).alias("n_sales"),
@@ -459,11 +464,17 @@ def retail_gold_combined(
         F.max("order_date").alias("last_sale_date"),
     )
     orders = ops.with_order_fields(orders_silver_rows(spark, source_dir))
-    orders = orders.withColumn("customer_id", read_integer("customer_id"))
-    per_customer = orders.groupBy("customer_id").agg(
+    each_order = orders.groupBy(read_integer("customer_id").alias("customer_id"), "order_number").agg(
+        F.max("state").alias("state"),
+        F.max("city").alias("city"),
+        F.max(tidy_name("customer_name")).alias("customer_name"),
+        F.max("order_date").alias("order_date"),
+        F.max("is_large_order").alias("is_large_order"),
+    )
+    per_customer = each_order.groupBy("customer_id").agg(
         latest(F.col("state"), "order_date").alias("state"),
         latest(F.col("city"), "order_date").alias("city"),
-        latest(tidy_name("customer_name"), "order_date").alias("orders_customer_name"),
+        latest(F.col("customer_name"), "order_date").alias("orders_customer_name"),
         F.count(F.lit(1)).alias("n_orders"),
         F.count(F.when(F.col("is_large_order"), 1)).alias("n_large_orders"),
         F.min("order_date").alias("first_order_date"),
@@ -507,7 +518,7 @@ def refresh_retail(
     database: str = RETAIL_DATABASE,
     states: Sequence[str] = ops.DEFAULT_STATES,
     listener: Listener | None = None,
-    skew: SkewSettings = DEFAULT_SKEW,
+    hot_customers: Sequence[int] = (),
 ) -> DataFrame:
     """Rebuilds the ten retail tables in dependency order and returns their row counts.
 
@@ -519,8 +530,8 @@ def refresh_retail(
     and orders branches) run as concurrent Spark jobs. Every table is
     published atomically, so a rerun after a stop at any point starts over
     without cleanup and gives the same tables; versions a stopped run left
-    unreferenced are dropped first. `skew` sets how hot customers are found
-    and split in both joins.
+    unreferenced are dropped first. Rows of `hot_customers` are spread over
+    tasks in both joins.
     """
     catalog.ensure_database(spark, database)
     state_names = ops.state_table_names(states)
@@ -538,13 +549,13 @@ def refresh_retail(
     customers = _stored(spark, database, "customers_bronze")
     run_together(
         lambda: catalog.publish_table(
-            ops.customer_sales(customers, _stored(spark, database, "sales_bronze"), skew=skew),
+            ops.customer_sales(customers, _stored(spark, database, "sales_bronze"), hot_keys=hot_customers),
             database,
             "customers_sales_silver",
             listener,
         ),
         lambda: catalog.publish_table(
-            ops.customer_orders(customers, _stored(spark, database, "orders_bronze"), skew=skew),
+            ops.customer_orders(customers, _stored(spark, database, "orders_bronze"), hot_keys=hot_customers),
             database,
             "customers_orders_silver",
             listener,

@@ -16,11 +16,7 @@ def _trim(x: str) -> str:
 
 def _int(x: str) -> str:
     t = _trim(x)
-    whole = f"regexp_replace({t}, '\\.\\d*$', '')"
-    return (
-        f"(CASE WHEN regexp_full_match({t}, '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)') THEN "
-        f"TRY_CAST(CASE WHEN regexp_matches({whole}, '\\d') THEN {whole} ELSE '0' END AS BIGINT) END)"
-    )
+    return f"(CASE WHEN regexp_full_match({t}, '[+-]?\\d+(\\.\\d+)?') THEN TRY_CAST(split_part({t}, '.', 1) AS BIGINT) END)"
 
 
 def _double(x: str) -> str:
@@ -35,7 +31,7 @@ def _double(x: str) -> str:
 
 def _date(x: str) -> str:
     t = _trim(x)
-    return f"TRY_CAST(NULLIF(regexp_extract({t}, '(?s)^(\\d{{4}}-\\d{{1,2}}-\\d{{1,2}})([ T].*)?$', 1), '') AS DATE)"
+    return f"TRY_CAST(NULLIF(regexp_extract({t}, '^(\\d{{4}}-\\d{{1,2}}-\\d{{1,2}})([ T]+\\d{{1,2}}:\\d{{2}}(:\\d{{2}}([.,]\\d+)?)?\\s*(Z|UTC|[+-]\\d{{2}}:?\\d{{2}})?)?$', 1), '') AS DATE)"
 
 
 def _epoch_date(seconds: str) -> str:

@@ -111,7 +111,7 @@ def start_customer_files_stream(
 
 def _gold_schema(spark: SparkSession, customers: DataFrame):
     empty = spark.createDataFrame([], SALE_RECORDS_SCHEMA)
-    return ops.sales_gold(ops.customer_sales(customers, empty, hot_keys=())).schema
+    return ops.sales_gold(ops.customer_sales(customers, empty)).schema
 
 
 def _customer_sales_keeping(customers: DataFrame, sales: DataFrame, extra: str) -> DataFrame:
@@ -140,6 +140,7 @@ def start_sales_gold_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     remember_for: str | None = None,
+    hot_customers: Sequence[int] = (),
 ) -> StreamingQuery:
     """Keeps `customers_sales_gold` current as sale rows land.
 
@@ -153,12 +154,15 @@ def start_sales_gold_stream(
     "90 days") bounds it instead: rows are remembered for that long after
     their `loaded_at`, so only a re-delivery landing later than that adds
     a second gold row. `sales_load_delay` shows how late rows land.
+
+    Adaptive execution does not split skewed partitions of a stream, so name
+    the customers with most sales in `hot_customers` to spread their rows.
     """
     schema = _gold_schema(spark, customers)
     catalog.create_sink_table(spark, database, "customers_sales_gold", schema, table_path)
     sales = _parquet_stream(spark, landing_dir, SALE_RECORDS_SCHEMA, max_files_per_trigger)
     if remember_for is None:
-        silver = ops.customer_sales(customers, sales, hot_keys=())
+        silver = ops.customer_sales(customers, sales, hot_keys=hot_customers)
         distinct = silver.dropDuplicates(list(ops.SALES_SILVER_COLUMNS))
     else:
         sales = sales.withWatermark("loaded_at", remember_for)
@@ -178,6 +182,7 @@ def start_orders_by_state_stream(
     states: Sequence[str] = ops.DEFAULT_STATES,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    hot_customers: Sequence[int] = (),
 ) -> StreamingQuery:
     """Routes landing orders into the per-state tables `customers_orders_<state>_silver`.
 
@@ -185,11 +190,12 @@ def start_orders_by_state_stream(
     reads its own partition. Every listed state's table exists from the
     start. Repeated order rows are kept, as in the batch job. A session that
     keeps reading while the stream runs refreshes the table
-    (`REFRESH TABLE`) to see partitions added since its last read.
+    (`REFRESH TABLE`) to see partitions added since its last read. Rows of
+    `hot_customers` are spread over tasks in the join.
     """
     names = ops.state_table_names(states)
     empty = spark.createDataFrame([], SALES_ORDERS_SCHEMA)
-    columns = ops.orders_in_states(ops.customer_orders(customers, empty, hot_keys=()), list(names)).schema
+    columns = ops.orders_in_states(ops.customer_orders(customers, empty), list(names)).schema
     family = "customers_orders_by_state_stream"
     catalog.create_sink_table(spark, database, family, columns, table_path, partition_by=["state"])
     for state, table in names.items():
@@ -197,7 +203,7 @@ def start_orders_by_state_stream(
             spark, database, table, family, columns.fieldNames(), where=catalog.equals_condition("state", state)
         )
     orders = _parquet_stream(spark, landing_dir, SALES_ORDERS_SCHEMA, max_files_per_trigger)
-    routed = ops.orders_in_states(ops.customer_orders(customers, orders, hot_keys=()), list(names))
+    routed = ops.orders_in_states(ops.customer_orders(customers, orders, hot_keys=hot_customers), list(names))
     return _start(routed, table_path, checkpoint, partition_by=["state"], available_now=available_now)
 
 
