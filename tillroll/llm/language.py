@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import textbytes
-from tillroll.llm.quality import held_out
+from tillroll.llm.quality import held_out, training_sample
 from tillroll.sources.tables import read_source
 
 WINDOW = 128
@@ -112,15 +112,15 @@ class LanguageNetwork:
         values /= values.sum(axis=-1, keepdims=True)
         return values
 
-    def fit(self, windows: np.ndarray, labels: np.ndarray, rounds: int = 8, batch: int = 128, rate: float = 0.01) -> None:
+    def fit(self, windows: np.ndarray, labels: np.ndarray, steps: int = 600, batch: int = 128, rate: float = 0.01) -> None:
         """Learns labels (index of the language) of windows (window, time) with Adam; byte 0 is padding."""
         rng = np.random.default_rng(4)
         groups = [self.directions[0].weights, self.directions[1].weights, self.output]
         moments = [{k: (np.zeros_like(w), np.zeros_like(w)) for k, w in g.items()} for g in groups]
-        step, steps = 0, rounds * -(-len(windows) // batch)
-        for _ in range(rounds):
+        step = 0
+        while step < steps:
             order = rng.permutation(len(windows))
-            for lo in range(0, len(order), batch):
+            for lo in range(0, min(len(order), batch * (steps - step)), batch):
                 chosen = order[lo : lo + batch]
                 data = np.ascontiguousarray(windows[chosen].T)
                 forward, kept_forward = self.directions[0].read(data, keep=True)
@@ -173,10 +173,11 @@ def fit_languages(documents: DataFrame, rows: int = TRAINING_DOCUMENTS) -> Langu
     anywhere in its text. Without a labelled document there is no network.
     """
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.char_length("text") - WINDOW)) + 1
+    known = documents.where("lang IS NOT NULL").where(~held_out(F.col("doc_id")))
     sample = (
-        documents.where("lang IS NOT NULL AND text IS NOT NULL")
-        .where(~held_out(F.col("doc_id")))
-        .select("lang", F.substring("text", place.cast("int"), F.lit(WINDOW)).alias("part"), F.xxhash64("doc_id").alias("place"))
+        training_sample(known, known.count(), rows)
+        .where("text IS NOT NULL")
+        .select("lang", F.substring("text", place.cast("int"), F.lit(WINDOW)).alias("part"), "place")
         .orderBy("place", "lang", "part")
         .limit(rows)
         .toPandas()

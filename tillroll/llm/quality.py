@@ -129,6 +129,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def training_sample(known: DataFrame, total: int, rows: int) -> DataFrame:
+    """Rows of about the `rows` smallest hashes of doc_id, with that hash as `place`, for a limit to follow.
+
+    `total` is the number of rows to choose from. Choosing by a threshold
+    first keeps what tasks send to the limit small.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    threshold = int(2**63 * min(1.0, 1.2 * rows / max(1, total)))
+    return known.withColumn("place", place).where(F.col("place") <= min(threshold, 2**63 - 1))
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> BoostedTrees:
     """Learns labels.quality from the statistics of at most `rows` labelled documents outside the held-out fifth.
 
@@ -141,11 +152,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_RO
         return pd.Series(list(text_statistics([t or "" for t in text])))
 
     known = labels.where("quality IS NOT NULL").select(F.col("doc_id").alias("label_id"), F.col("quality").cast("double").alias("label"))
+    total = known.where(~held_out(F.col("label_id"))).count()
     sample = (
-        documents.where(~held_out(F.col("doc_id")))
-        .select("doc_id", statistics(F.col("text")).alias("statistics"))
+        training_sample(documents.where(~held_out(F.col("doc_id"))), total, rows)
+        .select("doc_id", "place", statistics(F.col("text")).alias("statistics"))
         .join(known, F.col("doc_id") == F.col("label_id"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
+        .orderBy("place", "doc_id", "label")
         .limit(rows)
         .select("statistics", "label")
         .toPandas()
