@@ -1,17 +1,17 @@
 """Words of many texts at once, read as numpy arrays over their UTF-8 bytes.
 
-Works on slices of a few megabytes, so memory stays bounded by the slice or,
+Works on slices of up to a megabyte, so memory stays bounded by the slice or,
 beyond it, by the longest single text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 
 SPACES = bytes([32, 9, 10, 11, 12, 13])
 LOWER = np.arange(256, dtype=np.uint8)
@@ -34,7 +34,7 @@ def slices(texts: Sequence[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int
         yield start, len(texts)
 
 
-@cache
+@lru_cache(maxsize=1)
 def _powers(exponent: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, up to 2**exponent of them."""
     out = []
@@ -83,7 +83,7 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     first_words = np.searchsorted(starts, text_starts)
     if not len(starts):
         return np.empty(0, np.uint64), first_words
-    powers, inverses = _powers(max(16, int(len(data)).bit_length()))
+    powers, inverses = _powers(max(20, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[LOWER][data] * powers[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts]), first_words

@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
 from tillroll.llm.textbytes import slices
 
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
+ROWS_AT_ONCE = 512
 
 
 def tokenizer_path(name: str) -> str:
@@ -25,8 +27,9 @@ class TextEncoder:
     The pre-tokenisation rules of the word-based and byte-based vocabularies
     end a token wherever a space follows a visible character, so a text's ids
     are those of its words, each with the space before it. Ids of known words
-    come from memory, which holds about KNOWN_WORDS of them. Texts with other
-    white space next to a space are encoded as they are.
+    come from memory, which holds about KNOWN_WORDS of them; when it is full,
+    the quarter learned first stays, as common words are met early. Texts with
+    other white space next to a space are encoded as they are.
     """
 
     MARK = "\x01"
@@ -64,7 +67,7 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 4))
         out: list[bytes | None] = []
         waiting: list[tuple[int, list[str], list[bytes | None]]] = []
         new: set[str] = set()
@@ -102,6 +105,7 @@ def encode_column(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tupl
     """Ids of the second column's texts in slices: the batch, the slice's first row, its ids. NULL is empty."""
     encoder = text_encoder(path)
     for batch in batches:
-        texts = [t or "" for t in batch.column(1).to_pylist()]
-        for lo, hi in slices(texts):
-            yield batch, lo, encoder.encode(texts[lo:hi])
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            texts = [t or "" for t in batch.column(1).slice(first, ROWS_AT_ONCE).to_pylist()]
+            for lo, hi in slices(texts):
+                yield batch, first + lo, encoder.encode(texts[lo:hi])
