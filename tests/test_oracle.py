@@ -56,6 +56,12 @@ PAIRS = [
     (config.apply_config_changes, config_sql.APPLY_CONFIG_CHANGES_SQL),
     (config.group_member_lists, config_sql.GROUP_MEMBER_LISTS_SQL),
     (config.workspace_urls, config_sql.WORKSPACE_URLS_SQL),
+    (config.config_history, config_sql.CONFIG_HISTORY_SQL),
+    (config.group_membership_patches, config_sql.GROUP_MEMBERSHIP_PATCHES_SQL),
+    (config.storage_configuration_exports, config_sql.STORAGE_CONFIGURATION_EXPORTS_SQL),
+    (retail.current_customers, retail_sql.CURRENT_CUSTOMERS_SQL),
+    (retail.gold_sales_by_state, retail_sql.GOLD_SALES_BY_STATE_SQL),
+    (retail.promotion_usage, retail_sql.PROMOTION_USAGE_SQL),
 ]
 
 

@@ -10,7 +10,7 @@ times never lands in one task as a group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.jsonvalues import (
@@ -43,6 +43,9 @@ UNDERSCORED_TYPES = ("external_location",)
 
 IN_SYNC, DRIFTED, MISSING = "in_sync", "drifted", "missing"
 
+# The message type of a change to a group in the SCIM protocol (RFC 7644).
+PATCH_SCHEMAS = '["urn:ietf:params:scim:api:messages:2.0:PatchOp"]'
+
 # Name of the table holding the current configuration.
 CONFIG_TABLE = "configuration"
 
@@ -353,3 +356,45 @@ def malformed_counts(cells: DataFrame) -> DataFrame:
 
 def malformed_json(desired: DataFrame, actual: DataFrame, changes: DataFrame) -> DataFrame:
     return malformed_counts(malformed_cells(desired, actual, changes))
+
+
+def config_history(changes: DataFrame) -> DataFrame:
+    """Every version a resource's configuration had, with the time it held.
+
+    Of several changes at one time the one with the greatest change_id counts.
+    A delete ends the version before it and starts none.
+    """
+    keyed = change_keys(changes).where(F.col("action").isin("create", "update", "delete"))
+    columns = ["resource_type", "identifier", "change_id", "action", "properties", "policy", "changed_at"]
+    counted = latest_per_key(keyed, ["resource_type", "identifier", "changed_at"], ["change_id"], columns)
+    following = F.lead("changed_at").over(Window.partitionBy("resource_type", "identifier").orderBy("changed_at"))
+    return (
+        counted.withColumn("valid_to", following)
+        .where(F.col("action") != "delete")
+        .select(*columns[:3], "properties", "policy", F.col("changed_at").alias("valid_from"), "valid_to")
+    )
+
+
+def group_patches(desired: DataFrame, members: DataFrame) -> DataFrame:
+    """Per declared group with requested members, the patch that replaces its member list.
+
+    `members` holds the JSON member list of each (group_name, account_id).
+    """
+    groups = desired.where(F.col("resource_type") == "group").select(
+        F.col("resource_id").alias("group_id"), F.col("resource_name").alias("group_name"), "account_id"
+    )
+    operations = F.concat(F.lit('[{"op":"replace","path":"members","value":'), "members", F.lit("}]"))
+    return groups.join(members, ["group_name", "account_id"]).select(
+        "group_id", "account_id", F.lit(PATCH_SCHEMAS).alias("schemas"), operations.alias("operations")
+    )
+
+
+def storage_exports(desired: DataFrame, current: DataFrame) -> DataFrame:
+    """Identifier and arn of declared storage configurations whose reported row names the same bucket."""
+    bucket = json_string_at("properties", "$.root_bucket_info.bucket_name").alias("bucket_name")
+    of_type = F.col("resource_type") == "storage_configuration"
+    declared = desired.where(of_type).select("resource_id", F.col("resource_name").alias("identifier"), "account_id", bucket)
+    reported = current.where(of_type).select("identifier", "account_id", "arn", bucket)
+    return declared.join(reported, ["identifier", "account_id", "bucket_name"]).select(
+        "resource_id", "bucket_name", "identifier", "arn"
+    )

@@ -291,3 +291,44 @@ def state_table_names(states: Sequence[str], template: str = "customers_orders_{
         seen[name] = state
         names[state] = name
     return names
+
+
+def current_customers(customers: DataFrame) -> DataFrame:
+    """One row per customer id: the latest of its versions that have not ended, with its raw values.
+
+    Ties are decided by the greatest values of the other columns.
+    """
+    rest = ["customer_name", "state", "city", "postcode", "street", "loyalty_segment", "units_purchased"]
+    keyed = customers.where(F.col("valid_to").isNull()).withColumn("customer_id", read_integer("customer_id"))
+    chosen = F.max(F.struct("valid_from", *rest)).alias("chosen")
+    return (
+        keyed.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(chosen)
+        .select("customer_id", *[f"chosen.{c}" for c in rest], "chosen.valid_from")
+    )
+
+
+def gold_sales_by_state(gold: DataFrame, current: DataFrame) -> DataFrame:
+    """Monthly sales and revenue per raw state of the current customer; each sale counts once."""
+    sales = gold.select("customer_id", "product_name", "order_date", "total_price", "order_year", "order_month").distinct()
+    return (
+        sales.join(current.select("customer_id", "state"), "customer_id", "left")
+        .groupBy("order_year", "order_month", "state")
+        .agg(F.count(F.lit(1)).alias("n_sales"), F.sum("total_price").alias("revenue"))
+    )
+
+
+def promotion_usage(orders: DataFrame) -> DataFrame:
+    """Per promotion code, its orders, large orders, total quantity and mean discount; copies of an order count once."""
+    used = orders.where(F.size("promo_info") > 0).dropDuplicates(["order_number"])
+    entries = used.select("order_number", large_order_flag("number_of_line_items").alias("large"), F.inline("promo_info"))
+    per_order = entries.groupBy("promo_code", "order_number", "large").agg(
+        F.sum("promo_qty").alias("qty"), F.sum("promo_disc").alias("disc"), F.count("promo_disc").alias("n_disc")
+    )
+    return per_order.groupBy("promo_code").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count_if("large").alias("n_large_orders"),
+        F.sum("qty").alias("total_qty"),
+        F.try_divide(F.sum("disc"), F.sum("n_disc")).alias("avg_disc"),
+    )

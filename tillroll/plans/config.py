@@ -166,3 +166,18 @@ def malformed_config_json(
     cells = ops.malformed_cells(_desired(spark, source_dir), _actual(spark, source_dir), _changes(spark, source_dir))
     quarantined = _store(cells, database, "config_json_quarantine", listener)
     return ops.malformed_counts(quarantined)
+
+
+def config_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which configuration each resource had at any time, from the change log."""
+    return ops.config_history(_changes(spark, source_dir))
+
+
+def group_membership_patches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per declared group with requested members, the patch replacing its member list."""
+    return ops.group_patches(_desired(spark, source_dir), group_member_lists(spark, source_dir))
+
+
+def storage_configuration_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provider identifiers of declared storage configurations, found by their bucket name."""
+    return ops.storage_exports(_desired(spark, source_dir), _current(spark, source_dir))

@@ -98,3 +98,36 @@ FROM (SELECT resource_id,
         CASE WHEN json_valid(properties) AND json_type(properties, '$.deployment_name') = 'VARCHAR'
              THEN json_extract_string(properties, '$.deployment_name') END AS name
       FROM config_desired WHERE resource_type = 'workspace')"""
+
+CONFIG_HISTORY_SQL = f"""WITH {_CHANGES},
+counted AS (
+  SELECT *, lead(changed_at) OVER (PARTITION BY resource_type, identifier ORDER BY changed_at) AS next_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY resource_type, identifier, changed_at ORDER BY change_id DESC) AS rn
+        FROM keyed_changes WHERE action IN ('create', 'update', 'delete'))
+  WHERE rn = 1)
+SELECT resource_type, identifier, change_id, properties, policy,
+  timezone('UTC', changed_at) AS valid_from, timezone('UTC', next_at) AS valid_to
+FROM counted WHERE action <> 'delete'"""
+
+GROUP_MEMBERSHIP_PATCHES_SQL = f"""SELECT d.resource_id AS group_id, d.account_id,
+  '["urn:ietf:params:scim:api:messages:2.0:PatchOp"]' AS schemas,
+  '[{{"op":"replace","path":"members","value":' || m.members || '}}]' AS operations
+FROM config_desired d JOIN ({GROUP_MEMBER_LISTS_SQL}) m
+  ON m.group_name = d.resource_name AND m.account_id = d.account_id
+WHERE d.resource_type = 'group'"""
+
+
+def _bucket(table: str) -> str:
+    path = "'$.root_bucket_info.bucket_name'"
+    return (
+        f"(CASE WHEN json_valid({table}.properties) AND json_type({table}.properties, {path}) = 'VARCHAR' "
+        f"THEN json_extract_string({table}.properties, {path}) END)"
+    )
+
+
+STORAGE_CONFIGURATION_EXPORTS_SQL = f"""WITH {_LATEST}
+SELECT d.resource_id, {_bucket("d")} AS bucket_name, l.identifier, l.arn
+FROM config_desired d JOIN latest l
+  ON l.resource_type = d.resource_type AND l.identifier = d.resource_name AND l.account_id = d.account_id
+ AND {_bucket("l")} = {_bucket("d")}
+WHERE d.resource_type = 'storage_configuration'"""

@@ -607,3 +607,20 @@ def table_row_counts(spark: SparkSession, database: str, tables: Sequence[str])
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per customer, from its current version in the drop."""
+    return ops.current_customers(read_customers(spark, source_dir))
+
+
+def gold_sales_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly gold sales and revenue per customer state."""
+    return ops.gold_sales_by_state(
+        ops.sales_gold(deduplicated_sales_rows(spark, source_dir)), current_customers(spark, source_dir)
+    )
+
+
+def promotion_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many orders used each promotion code, and the quantity and discount given."""
+    return ops.promotion_usage(read_source(spark, source_dir, "sales_orders"))

@@ -233,3 +233,26 @@ UNION ALL SELECT 'customers_orders_ca_silver', count(*) FROM state_rows WHERE st
 UNION ALL SELECT 'customers_orders_ny_silver', count(*) FROM state_rows WHERE state = 'NY'
 UNION ALL SELECT 'customers_orders_tx_silver', count(*) FROM state_rows WHERE state = 'TX'
 UNION ALL SELECT 'customers_orders_fl_silver', count(*) FROM state_rows WHERE state = 'FL'"""
+
+CURRENT_CUSTOMERS_SQL = f"""SELECT id AS customer_id, customer_name, state, city, postcode, street, loyalty_segment,
+  units_purchased, valid_from
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY
+          valid_from DESC NULLS LAST, customer_name DESC NULLS LAST, state DESC NULLS LAST, city DESC NULLS LAST,
+          postcode DESC NULLS LAST, street DESC NULLS LAST, loyalty_segment DESC NULLS LAST,
+          units_purchased DESC NULLS LAST) AS rn
+      FROM (SELECT {_int("customer_id")} AS id, nullif(COLUMNS(* EXCLUDE customer_id), '') FROM customer_drop)
+      WHERE id IS NOT NULL AND valid_to IS NULL)
+WHERE rn = 1"""
+
+GOLD_SALES_BY_STATE_SQL = f"""SELECT order_year, order_month, c.state, count(*) AS n_sales, sum(total_price) AS revenue
+FROM (SELECT DISTINCT customer_id, product_name, order_date, total_price, order_year, order_month
+      FROM ({CUSTOMER_SALES_GOLD_SQL})) s
+LEFT JOIN ({CURRENT_CUSTOMERS_SQL}) c ON c.customer_id = s.customer_id
+GROUP BY order_year, order_month, c.state"""
+
+PROMOTION_USAGE_SQL = f"""SELECT p.promo_code, count(DISTINCT order_number) AS n_orders,
+  count(DISTINCT CASE WHEN {_int("number_of_line_items")} > 2 THEN order_number END) AS n_large_orders,
+  CAST(sum(p.promo_qty) AS BIGINT) AS total_qty, avg(p.promo_disc) AS avg_disc
+FROM (SELECT order_number, number_of_line_items, unnest(promo_info) AS p
+      FROM (SELECT DISTINCT ON (order_number) * FROM sales_orders))
+GROUP BY p.promo_code"""
