@@ -1,3 +1,4 @@
+import os
 import time
 
 import pytest
@@ -99,3 +100,15 @@ def test_a_newer_version_in_progress_is_kept(spark):
     catalog.point_view(spark, "cat_i", "t", newer, ["id"])
     assert catalog.drop_other_versions(spark, "cat_i", "t", keep=newer) == [older_keep]
     assert spark.table("cat_i.t").count() == 5
+
+
+def test_leftovers_of_a_write_that_failed_midway_are_dropped(spark):
+    catalog.publish_table(spark.range(4), "cat_j", "t")
+    late = spark.range(0, 1000, 1, 2).select(F.when(F.col("id") > 900, F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        catalog.publish_table(late, "cat_j", "t")
+    assert spark.table("cat_j.t").count() == 4
+    assert sum(n.startswith("t__v") for n in names(spark, "cat_j")) == 2
+    catalog.publish_table(spark.range(7), "cat_j", "t")
+    folder = spark.catalog.getDatabase("cat_j").locationUri.removeprefix("file:")
+    assert len(os.listdir(folder)) == 1

@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.functions import (
     canonical_json,
@@ -165,3 +166,38 @@ def test_policy_lists_with_null_keep_their_order(spark):
 def test_number_finer_than_its_scale_is_not_rounded(spark):
     df = spark.createDataFrame([('{"id":5.0000001}',), ('{"id":5}',)], "j string")
     assert [r[0] for r in df.select(json_number_at("j", "$.id")).collect()] == [None, 5]
+
+
+def test_lists_of_named_policies_are_multisets(spark):
+    # Made-up policies.
+    a = '{"PolicyName":"a","PolicyDocument":{"Statement":{"Action":["x","y"]}}}'
+    a2 = '{"PolicyDocument":{"Statement":[{"Action":["y","x"]}]},"PolicyName":"a"}'
+    b = '{"PolicyName":"b","PolicyDocument":{"Statement":[]}}'
+    pairs = [(f"[{a},{b}]", f"[{b},{a2}]", True), (f"[{a}]", f"[{a},{a}]", False), (f"[{a}]", f"[{b}]", False), ("[1,2]", "[2,1]", False), ("[]", "[]", True)]
+    df = spark.createDataFrame(pairs, "l string, r string, same boolean")
+    assert df.where(policy_equal("l", "r") != F.col("same")).count() == 0
+
+
+def test_named_policies_of_roles(spark):
+    from tillroll.operators.config import role_policy_drift
+
+    # Made-up policies.
+    declared = [
+        (1, '{"Version":"1","Statement":[{"Sid":"p","Action":["x","y"]},{"Sid":"q","Action":"x"},{"Sid":"r"},{"Action":"z"}]}'),
+        (2, None),
+        (3, "{"),
+        (4, '{"Statement":{"Sid":"p","Action":"x"}}'),
+    ]
+    reported = [
+        ("1", '{"Statement":[{"Sid":"s"},{"Action":"y","Sid":"q"},{"Action":["y","x"],"Sid":"p"}],"Version":"1"}'),
+        ("2", '{"Statement":{"Sid":"p"}}'),
+        ("3", None),
+        ("4", '{"Version":"1","Statement":[{"Sid":"p","Action":["x"]}]}'),
+    ]
+    desired = spark.createDataFrame(declared, "resource_id long, policy string").selectExpr(
+        "*", "'role' AS resource_type", "CAST(resource_id AS string) AS resource_name"
+    )
+    current = spark.createDataFrame(reported, "identifier string, policy string").withColumn("resource_type", F.lit("role"))
+    assert {tuple(r) for r in role_policy_drift(desired, current).collect()} == {
+        (1, "p", "same"), (1, "q", "changed"), (1, "r", "missing"), (1, "s", "added"), (2, "p", "added"), (4, "p", "changed"),
+    }

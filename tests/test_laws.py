@@ -65,7 +65,8 @@ def test_drift_summary_sums_to_declared(spark, odd_dir):
 def test_reconcile_brings_everything_in_sync(spark, odd_dir):
     desired = spark.read.parquet(f"{odd_dir}/config_desired.parquet")
     current = config_ops.latest_actual(spark.read.parquet(f"{odd_dir}/config_actual.parquet"))
-    result, report = config_ops.reconcile(desired, current)
+    report = config_ops.drift(desired, current)
+    result = config_ops.reconcile(report, current)
     assert report.count() == desired.count()
     valid = desired.where(
         parse_json_strict("properties").isNotNull()
@@ -73,7 +74,8 @@ def test_reconcile_brings_everything_in_sync(spark, odd_dir):
     )
     after = config_ops.drift_report(valid, result.withColumn("arn", F.lit(None).cast("string")))
     assert after.where(F.col("status") != "in_sync").count() == 0
-    second, _ = config_ops.reconcile(desired, result.withColumn("arn", F.lit(None).cast("string")))
+    again = result.withColumn("arn", F.lit(None).cast("string"))
+    second = config_ops.reconcile(config_ops.drift(desired, again), again)
     changed_again = second.where("changed")
     invalid_keys = desired.subtract(valid).count()
     assert changed_again.count() <= invalid_keys

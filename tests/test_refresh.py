@@ -52,8 +52,8 @@ def test_rerun_gives_the_same_tables(spark, small_dir, csv_drop, expected):
 STOPS = [
     ("written", "sales_bronze", 1),
     ("writing", "customers_sales_silver", 1),
-    ("written", "customers_sales_silver", 2),
-    ("published", "customers_sales_silver", 2),
+    ("written", "customers_sales_silver", 1),
+    ("published", "customers_sales_silver", 1),
     ("written", "customers_sales_gold", 1),
     ("published", "customers_orders_ny_silver", 1),
 ]
@@ -78,7 +78,7 @@ def test_first_run_stopped_midway(spark, small_dir, csv_drop, expected):
     database = "refresh_first_stop"
     with pytest.raises(Stop):
         retail.refresh_retail(
-            spark, small_dir, csv_drop, database=database, listener=stop_at("written", "customers_sales_silver", 2)
+            spark, small_dir, csv_drop, database=database, listener=stop_at("written", "customers_sales_gold")
         )
     assert spark.table(f"{database}.customers_sales_silver").where(F.lit(True)).count() > 0
     again = {r[0]: r[1] for r in retail.refresh_retail(spark, small_dir, csv_drop, database=database).collect()}
@@ -125,3 +125,31 @@ def test_dedupe_takes_a_handed_flag(spark, small_dir):
     flag = retail.sales_duplicate_check(spark, small_dir).first()["has_duplicates"]
     assert retail.dedupe_table_if_needed(spark, "dedupe_flag", "t", has_duplicates=flag) is flag is True
     assert spark.table("dedupe_flag.t").count() == silver.distinct().count()
+
+
+def test_gated_refresh_needs_every_check_to_pass(spark, small_dir, csv_drop, expected):
+    strict = retail.gated_refresh(spark, small_dir, csv_drop, database="gate_shut", max_bad_percent=0)
+    assert strict.count() == 8 and strict.where("NOT passed").count() > 0
+    assert not spark.catalog.databaseExists("gate_shut")
+    assert retail.gated_refresh(spark, small_dir, csv_drop, database="gate_open", max_bad_percent=100).where("passed").count() == 8
+    assert {t: spark.table(f"gate_open.{t}").count() for t in expected} == expected
+
+
+def test_source_checks_count_each_bad_value(spark, small_dir):
+    from tillroll.functions.parsing import read_date
+
+    found = {(r.table_name, r.column_name): (r.n_rows, r.n_bad) for r in retail.source_checks(spark, small_dir).collect()}
+    sales = retail.read_source(spark, small_dir, "sale_records")
+    assert found["sale_records", "order_date"] == (sales.count(), sales.where(read_date("order_date").isNull()).count())
+    assert found["sale_records", "customer_id"] == (sales.count(), sales.where("customer_id IS NULL").count())
+
+
+def test_customer_header_in_other_case_is_rejected(spark, tmp_dir):
+    from tillroll.sources.tables import CUSTOMER_COLUMNS, read_customer_csv
+
+    row = spark.createDataFrame([tuple("1234567890")], list(CUSTOMER_COLUMNS))
+    row.write.option("header", "true").csv(f"{tmp_dir}/good")
+    row.toDF(*[c.upper() for c in CUSTOMER_COLUMNS]).write.option("header", "true").csv(f"{tmp_dir}/upper")
+    assert read_customer_csv(spark, f"{tmp_dir}/good").count() == 1
+    with pytest.raises(Exception, match="(?i)header"):
+        read_customer_csv(spark, f"{tmp_dir}/upper").collect()

@@ -165,9 +165,66 @@ def canonical_policy(text: Column | str) -> Column:
     Members other than `Statement` compare as JSON values. `Statement` is a
     multiset of statements (a single object counts as a list of one); inside
     a statement a lone string equals a one-element list and lists of strings
-    compare as multisets. NULL for invalid JSON.
+    compare as multisets. A list of named policies (objects with a
+    `PolicyName` and a `PolicyDocument`) is a multiset of them. NULL for
+    invalid JSON.
     """
-    return _let(parse_json_strict(text), _canonical_policy)
+    return _let(parse_json_strict(text), lambda p: F.coalesce(_canonical_named_policies(p), _canonical_policy(p)))
+
+
+def _canonical_named_policies(parsed: Column) -> Column:
+    """Canonical spelling of a list of named policies; NULL for anything else."""
+    policies = F.try_variant_get(parsed, "$", "array<map<string,variant>>")
+
+    def is_named(policy: Column) -> Column:
+        return F.coalesce(F.map_contains_key(policy, "PolicyName") & F.map_contains_key(policy, "PolicyDocument"), F.lit(False))
+
+    def member(entry: Column) -> Column:
+        document = entry["key"] == "PolicyDocument"
+        value = F.when(document, _canonical_policy(entry["value"])).otherwise(_canonical_variant(entry["value"]))
+        return F.concat(_key_text(entry["key"]), F.lit(":"), value)
+
+    spelled = F.transform(policies, lambda p: F.array_join(F.array_sort(F.transform(F.map_entries(p), member)), ","))
+    return F.when((F.size(policies) > 0) & F.forall(policies, is_named), F.concat(F.lit("N"), F.to_json(F.array_sort(spelled))))
+
+
+def policies_by_name(text: Column | str) -> Column:
+    """A policy's statements grouped by `Sid`: a map from each to the canonical spelling of its policy.
+
+    Equal spellings mean policies that grant the same. Statements without a
+    string `Sid` are left out. The map is empty for a NULL policy and one
+    without statements, and NULL for invalid JSON.
+    """
+    text = _col(text)
+
+    def sid(statement: Column) -> Column:
+        value = F.try_variant_get(statement, "$.Sid", "variant")
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+    def grouped(parsed: Column) -> Column:
+        top = F.try_variant_get(parsed, "$", "map<string,variant>")
+        version = _canonical_variant(F.element_at(top, F.lit("Version")))
+        spelled = F.transform(_statements(top), lambda s: F.struct(sid(s).alias("sid"), _canonical_statement(s).alias("s")))
+        named = F.filter(spelled, lambda n: n["sid"].isNotNull())
+
+        def of_name(all_named: Column) -> Column:
+            def policy(name: Column) -> Column:
+                own = F.transform(F.filter(all_named, lambda n: n["sid"] == name), lambda n: n["s"])
+                return F.struct(name, F.to_json(F.struct(version.alias("version"), F.array_sort(own).alias("statements"))))
+
+            return F.map_from_entries(F.transform(F.array_distinct(F.transform(all_named, lambda n: n["sid"])), policy))
+
+        return F.when(parsed.isNotNull(), F.coalesce(_let(named, of_name), nothing))
+
+    nothing = F.create_map().cast("map<string,string>")
+    return F.when(text.isNull(), nothing).otherwise(_let(parse_json_strict(text), grouped))
+
+
+def _statements(top: Column) -> Column:
+    """The statements of a policy's members; a single one counts as a list of one, NULL if there are none."""
+    statement = F.element_at(top, F.lit("Statement"))
+    listed = F.try_variant_get(statement, "$", "array<variant>")
+    return F.when(statement.isNotNull(), F.coalesce(listed, F.array(statement)))
 
 
 def _canonical_policy(parsed: Column) -> Column:
@@ -179,11 +236,7 @@ def _canonical_policy(parsed: Column) -> Column:
         )
     )
     statement = F.element_at(top, F.lit("Statement"))
-    as_list = F.try_variant_get(statement, "$", "array<variant>")
-    statements = F.when(as_list.isNotNull(), as_list).otherwise(F.array(statement))
-    canon_statements = F.when(
-        statement.isNull(), F.lit(None).cast("array<string>")
-    ).otherwise(F.array_sort(F.transform(statements, _canonical_statement)))
+    canon_statements = F.array_sort(F.transform(_statements(top), _canonical_statement))
     object_form = F.to_json(
         F.struct(
             others.alias("members"),

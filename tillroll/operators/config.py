@@ -21,6 +21,7 @@ from tillroll.functions.jsonvalues import (
     json_value_at,
     parse_json_strict,
     patch_document,
+    policies_by_name,
     policy_equal,
 )
 
@@ -35,6 +36,8 @@ ACTUAL_COLUMNS = (
     "captured_at",
 )
 
+REPORT_COLUMNS = ("resource_id", "resource_type", "resource_name", "status")
+
 CONFIG_COLUMNS = ("resource_type", "identifier", "properties", "policy")
 
 # The provider names external locations with underscores where the
@@ -136,6 +139,23 @@ def policies_equal(desired: DataFrame, current: DataFrame) -> DataFrame:
     return m.select("resource_id", policy_equal("policy", "cur_policy").alias("policy_equal"))
 
 
+def role_policy_drift(desired: DataFrame, current: DataFrame) -> DataFrame:
+    """Per declared role, its named policies labelled missing, added, same or changed at the provider.
+
+    A policy's statements are grouped by their name (`Sid`). Roles with a
+    malformed policy on either side are left out.
+    """
+    roles = with_current(desired.where(F.col("resource_type") == "role"), current).select(
+        "resource_id", policies_by_name("policy").alias("declared"), policies_by_name("cur_policy").alias("reported")
+    )
+    names = F.array_union(F.map_keys("declared"), F.map_keys("reported"))
+    here, there = F.element_at("declared", F.col("policy_name")), F.element_at("reported", F.col("policy_name"))
+    status = (
+        F.when(there.isNull(), "missing").when(here.isNull(), "added").when(here == there, "same").otherwise("changed")
+    )
+    return roles.withColumn("policy_name", F.explode(names)).select("resource_id", "policy_name", status.alias("status"))
+
+
 def drift(desired: DataFrame, current: DataFrame) -> DataFrame:
     """Every declared resource labelled missing, drifted or in_sync, with its current row.
 
@@ -155,7 +175,7 @@ def drift(desired: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def drift_report(desired: DataFrame, current: DataFrame) -> DataFrame:
-    return drift(desired, current).select("resource_id", "resource_type", "resource_name", "status")
+    return drift(desired, current).select(*REPORT_COLUMNS)
 
 
 def drift_summary(report: DataFrame) -> DataFrame:
@@ -240,13 +260,12 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     return merge_changes(current, deciding_changes(changes, ("create", "update", "delete")))
 
 
-def reconcile(desired: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The configuration brought to the manifest, and the drift report it acted on.
+def reconcile(labelled: DataFrame, current: DataFrame) -> DataFrame:
+    """The configuration brought to the manifest, by the declared resources that `drift` labelled.
 
     Missing and drifted declared resources are written with the declared
     texts (`changed` true); everything else keeps its current values.
     """
-    labelled = drift(desired, current)
     writes = labelled.where(F.col("status") != IN_SYNC).select(
         "resource_type",
         F.col("match_name").alias("identifier"),
@@ -256,15 +275,13 @@ def reconcile(desired: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFr
     )
     merged = current.select(*CONFIG_COLUMNS).join(writes, ["resource_type", "identifier"], "full_outer")
     changed = F.coalesce("changed", F.lit(False))
-    result = merged.select(
+    return merged.select(
         "resource_type",
         "identifier",
         F.when(changed, F.col("new_properties")).otherwise(F.col("properties")).alias("properties"),
         F.when(changed, F.col("new_policy")).otherwise(F.col("policy")).alias("policy"),
         changed.alias("changed"),
     )
-    report = labelled.select("resource_id", "resource_type", "resource_name", "status")
-    return result, report
 
 
 def group_members(requests: DataFrame, users: DataFrame) -> DataFrame:

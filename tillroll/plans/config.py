@@ -69,6 +69,11 @@ def drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.drift_report(_desired(spark, source_dir), _current(spark, source_dir))
 
 
+def role_policy_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which named policies of each declared role are missing, changed or added at the provider."""
+    return ops.role_policy_drift(_desired(spark, source_dir), _current(spark, source_dir))
+
+
 def drift_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared resources counted per type and drift status."""
     return ops.drift_summary(drift_report(spark, source_dir))
@@ -125,10 +130,17 @@ def reconcile_to_desired(
 ) -> DataFrame:
     """Writes every missing or drifted declared resource into the configuration.
 
-    The drift status it acts on is stored first as `drift_before_reconcile`.
+    The labelled resources are stored first; `drift_before_reconcile` shows
+    their status, and the configuration is built from them.
     """
-    result, report = ops.reconcile(_desired(spark, source_dir), _current(spark, source_dir))
-    _store(report, database, "drift_before_reconcile", listener)
+    current = _current(spark, source_dir)
+    labelled = ops.drift(_desired(spark, source_dir), current).select(*ops.REPORT_COLUMNS, "match_name", "properties", "policy")
+    catalog.ensure_database(spark, database)
+    name = "drift_before_reconcile"
+    stored = catalog.write_version(labelled, database, name, listener=listener)
+    catalog.point_view(spark, database, name, stored, ops.REPORT_COLUMNS)
+    catalog.drop_other_versions(spark, database, name, keep=stored)
+    result = ops.reconcile(spark.table(catalog.qualified(database, stored)), current)
     return _store(result, database, CONFIG_TABLE, listener)
 
 

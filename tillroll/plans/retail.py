@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import (
@@ -523,8 +524,8 @@ def refresh_retail(
     """Rebuilds the ten retail tables in dependency order and returns their row counts.
 
     Bronze copies of sales and orders, customers loaded from the CSV drop,
-    both silver joins (read from bronze), in-place deduplication of sales
-    silver when flagged, gold (always built) and one table per state. Each
+    both silver joins (read from bronze; sales silver is written once,
+    without whole-row duplicates), gold and one table per state. Each
     step reads the tables the previous steps stored; steps that do not
     depend on each other (the three bronze loads, the two joins, the sales
     and orders branches) run as concurrent Spark jobs. Every table is
@@ -549,7 +550,7 @@ def refresh_retail(
     customers = _stored(spark, database, "customers_bronze")
     run_together(
         lambda: catalog.publish_table(
-            ops.customer_sales(customers, _stored(spark, database, "sales_bronze"), hot_keys=hot_customers),
+            ops.customer_sales(customers, _stored(spark, database, "sales_bronze"), hot_keys=hot_customers).distinct(),
             database,
             "customers_sales_silver",
             listener,
@@ -563,7 +564,6 @@ def refresh_retail(
     )
 
     def sales_branch() -> None:
-        dedupe_table_if_needed(spark, database, "customers_sales_silver", listener)
         gold = ops.sales_gold(_stored(spark, database, "customers_sales_silver"))
         catalog.publish_table(gold, database, "customers_sales_gold", listener)
 
@@ -576,6 +576,47 @@ def refresh_retail(
     return table_row_counts(spark, database, tables)
 
 
+def source_checks(spark: SparkSession, source_dir: str, max_bad_percent: float = 5) -> DataFrame:
+    """Per checked source column, how many values are missing or unreadable, and whether that is few enough."""
+    readers = {
+        "customer_drop": {"customer_id": read_integer, "units_purchased": read_double},
+        "sale_records": {"customer_id": F.col, "order_date": read_date, "total_price": read_double},
+        "sales_orders": {"customer_id": F.col, "order_datetime": read_integer, "number_of_line_items": read_integer},
+    }
+
+    def bad(reader: Callable[[str], Column], column: str) -> Column:
+        value = reader(column)
+        return value.isNull() | F.isnan(value) if reader is read_double else value.isNull()
+
+    checks = []
+    for table, columns in readers.items():
+        counts = [F.struct(F.lit(c).alias("column_name"), F.count_if(bad(r, c)).alias("n_bad")) for c, r in columns.items()]
+        one_row = read_source(spark, source_dir, table).agg(F.count(F.lit(1)).alias("n_rows"), F.array(*counts).alias("checks"))
+        checks.append(one_row.select(F.lit(table).alias("table_name"), "n_rows", F.inline("checks")))
+    return reduce(DataFrame.unionByName, checks).select(
+        "table_name", "column_name", "n_rows", "n_bad", (F.col("n_bad") * 100 <= F.col("n_rows") * max_bad_percent).alias("passed")
+    )
+
+
+def gated_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    customer_csv_dir: str,
+    database: str = RETAIL_DATABASE,
+    max_bad_percent: float = 5,
+    listener: Listener | None = None,
+) -> DataFrame:
+    """Rebuilds the retail tables only if every source check passes; returns the checks either way.
+
+    When one fails no table is written or created.
+    """
+    checks = source_checks(spark, source_dir, max_bad_percent)
+    found = checks.collect()
+    if all(check["passed"] for check in found):
+        refresh_retail(spark, source_dir, customer_csv_dir, database, listener=listener)
+    return spark.createDataFrame(found, checks.schema)
+
+
 def run_together(*steps: Callable[[], object]) -> list:
     """Runs independent steps as concurrent Spark jobs of one session.
 

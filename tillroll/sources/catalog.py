@@ -146,6 +146,16 @@ def drop_unreferenced_versions(spark: SparkSession, database: str, family: str |
     return dropped
 
 
+def _create_table(
+    spark: SparkSession, database: str, name: str, schema: StructType, partition_by: Sequence[str], path: str | None = None
+) -> None:
+    """Declares an empty Parquet table, at `path` if one is given."""
+    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    partitioned = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})" if partition_by else ""
+    location = f" LOCATION {_sql_string(path)}" if path else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, name)} ({columns}) USING parquet{partitioned}{location}")
+
+
 def write_version(
     df: DataFrame,
     database: str,
@@ -153,10 +163,15 @@ def write_version(
     partition_by: Sequence[str] = (),
     listener: Listener | None = None,
 ) -> str:
-    """Writes the rows as a new physical version of `family`; returns its name."""
+    """Writes the rows as a new physical version of `family`; returns its name.
+
+    The version is in the catalog before its first row is written, so a later
+    run finds and drops what a killed write left.
+    """
     check_identifier(family)
     physical = f"{family}{VERSION_MARK}{_new_token()}"
-    writer = df.write.format("parquet").mode("errorifexists")
+    _create_table(df.sparkSession, database, physical, df.schema, partition_by)
+    writer = df.write.format("parquet").mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     _notify(listener, "writing", family)
@@ -312,12 +327,7 @@ def create_sink_table(
     """
     ensure_database(spark, database)
     check_identifier(name)
-    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    partitioned = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified(database, name)} ({columns}) USING parquet"
-        f"{partitioned} LOCATION {_sql_string(path)}"
-    )
+    _create_table(spark, database, name, schema, partition_by, path)
     return f"{database}.{name}"
 
 

@@ -69,16 +69,24 @@ def read_customers(spark: SparkSession, source_dir: str, states=None) -> DataFra
     return blanks_to_nulls(customers)
 
 
+def exact_names(spark: SparkSession) -> SparkSession:
+    """A session on the same catalog that tells column names apart by case, as the header check must."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def read_csv_drop(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Reads a directory of CSV files that each start with a header line.
 
-    Every file's header must name the schema's columns in order; a file
-    whose header differs fails the read instead of being misread by
-    position. Empty fields become NULL; outer spaces and tabs are kept.
+    Every file's header must name the schema's columns in order and case; a
+    file whose header differs fails the read instead of being misread by
+    position. Store the rows before joining them: the check holds in the
+    session that the result belongs to. Empty fields become NULL; outer spaces and tabs are kept.
     `multi_line` allows quoted fields with line breaks, at the cost of
     reading each file in one task.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema)
+    reader = exact_names(spark).read.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema)
     if multi_line:
         reader = reader.option("multiLine", "true")
     return blanks_to_nulls(reader.csv(path))

@@ -30,6 +30,7 @@ from tillroll.sources.tables import (
     SALE_RECORDS_SCHEMA,
     SALES_ORDERS_SCHEMA,
     blanks_to_nulls,
+    exact_names,
 )
 
 
@@ -102,7 +103,7 @@ def start_customer_files_stream(
     fields become NULL.
     """
     catalog.create_sink_table(spark, database, "customers_bronze", CUSTOMER_SCHEMA, table_path)
-    reader = spark.readStream.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(CUSTOMER_SCHEMA)
+    reader = exact_names(spark).readStream.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(CUSTOMER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = blanks_to_nulls(reader.csv(drop_dir))
