@@ -123,6 +123,12 @@ def test_anchors_follow_their_words(spark, prose):
     assert {(x.position + 4, x.hash) for x in a} <= {(x.position, x.hash) for x in b}
 
 
+def test_every_text_with_words_has_an_anchor(spark, prose):
+    texts = [(prose(n, seed),) for n in range(1, 9) for seed in range(25)]
+    found = spark.createDataFrame([*texts, ("",), (" \n",)], "text string").select("text", fingerprints.fingerprint(F.col("text")).alias("fingerprint"))
+    assert all((r.fingerprint != "") == bool(r.text.strip()) for r in found.collect())
+
+
 def test_fingerprints_tell_edits_from_other_texts(documents, nothing):
     rows = {r.doc_id: r for r in fingerprints.edited_fingerprints(documents).collect()}
     texts = sorted(((r.doc_id, r.text or "") for r in documents.collect() if r.doc_id not in (None, 5)), reverse=True)

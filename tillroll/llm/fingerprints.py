@@ -32,8 +32,8 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def anchors(text: Column) -> Column:
     """Closed syncmers of a text: array of (position in words, hash).
 
-    A text of fewer than WINDOW words has one anchor for all of them; an
-    empty or NULL text has none.
+    A text of few words may hold no syncmer; it then has one anchor for all
+    its words. An empty or NULL text has none.
     """
 
     def of_words(words: Column) -> Column:
@@ -55,7 +55,8 @@ def anchors(text: Column) -> Column:
             lambda i: F.struct(i.alias("position"), F.hash(*[F.get(words, i + j) for j in range(WINDOW)]).alias("hash")),
         )
         whole = F.transform(F.slice(words, 1, 1), lambda _: F.struct(F.lit(0).alias("position"), F.hash(words).alias("hash")))
-        return F.when(F.size(words) >= WINDOW, found).otherwise(whole)
+        enough = F.when(F.size(words) >= WINDOW, found)
+        return _let(enough, lambda syncmers: F.when(F.size(syncmers) > 0, syncmers).otherwise(whole))
 
     return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), of_words)
 
