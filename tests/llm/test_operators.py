@@ -125,10 +125,35 @@ def test_anchors_follow_their_words(spark, prose):
 
 def test_every_text_with_words_has_an_anchor(spark, prose):
     texts = [(prose(n, seed),) for n in range(1, 9) for seed in range(25)]
-    found = spark.createDataFrame([*texts, ("",), (" \n",)], "text string").select("text", fingerprints.fingerprint(F.col("text")).alias("fingerprint"))
+    found = spark.createDataFrame([*texts, ("",), (" \n",)], "text string").select("text", fingerprints.digest(fingerprints.anchors(F.col("text"))).alias("fingerprint"))
     assert all((r.fingerprint != "") == bool(r.text.strip()) for r in found.collect())
 
 
+def in_order(a, b):
+    """Share of anchors in common by the textbook table of longest common subsequences."""
+    a, b = (list(dict.fromkeys(x.hash for x in anchors)) for anchors in (a, b))
+    best = [0] * (len(b) + 1)
+    for x in a:
+        row = [0]
+        for j, y in enumerate(b):
+            row.append(best[j] + 1 if x == y else max(row[j], best[j + 1]))
+        best = row
+    return best[-1] / (len(a) + len(b) - best[-1]) if a or b else 1.0
+
+
+def test_likeness_matches_anchors_in_order(spark, prose):
+    parts = [prose(60, seed) for seed in range(6)]
+    text = " ".join(parts)
+    pairs = [(text, text), (text, " ".join(reversed(parts))), (text, " ".join(parts[k] for k in (2, 0, 1, 5, 3, 3, 4))), ("", ""), ("", text)]
+    # A passage of 60 words that two long texts share.
+    pairs += [(prose(1500, 11) + " " + parts[0], parts[0] + " " + prose(1500, 12))]
+    left, right = (fingerprints.anchors(F.col(c)) for c in "ab")
+    found = spark.createDataFrame(pairs, "a string, b string").select(left.alias("a"), right.alias("b")).withColumn("near", fingerprints.likeness(F.col("a"), F.col("b")))
+    rows = found.collect()
+    assert [r.near for r in rows] == pytest.approx([in_order(r.a, r.b) for r in rows])
+    assert rows[0].near == 1 and rows[1].near < 0.2 and rows[-1].near > 0
+
+
 def test_fingerprints_tell_edits_from_other_texts(documents, nothing):
     rows = {r.doc_id: r for r in fingerprints.edited_fingerprints(documents).collect()}
     texts = sorted(((r.doc_id, r.text or "") for r in documents.collect() if r.doc_id not in (None, 5)), reverse=True)

@@ -61,27 +61,85 @@ def anchors(text: Column) -> Column:
     return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), of_words)
 
 
-def fingerprint(text: Column) -> Column:
-    """The KEPT smallest anchor hashes of a text, in order, as eight hex digits each; equal texts have equal ones."""
-    hashes = F.transform(anchors(text), lambda a: a["hash"].bitwiseAND(0x7FFFFFFF))
+def digest(found: Column) -> Column:
+    """The KEPT smallest hashes of an array of anchors, in order, as eight hex digits each; a short key for lookups."""
+    hashes = F.transform(found, lambda a: a["hash"].bitwiseAND(0x7FFFFFFF))
     smallest = F.slice(F.sort_array(F.array_distinct(hashes)), 1, KEPT)
     return F.array_join(F.transform(smallest, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
 
 
+def _places(n: Column) -> Column:
+    """0 to n - 1; empty for 0."""
+    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def _longest_in_order(ranks: Column) -> Column:
+    """Length of the longest rising subsequence of a permutation of 0 to n - 1.
+
+    A run of neighbours that rise by one is taken whole or not at all, so the
+    search goes over runs. It keeps, for each length worth having, the
+    smallest rank that a subsequence can end with.
+    """
+
+    def of_runs(starts: Column) -> Column:
+        runs = F.transform(
+            starts,
+            lambda at, k: F.struct(
+                F.get(ranks, at).alias("rank"), (F.coalesce(F.get(starts, k + 1), F.size(ranks)) - at).alias("length")
+            ),
+        )
+
+        def extend(ends: Column, run: Column) -> Column:
+            before = F.array_max(F.transform(F.filter(ends, lambda e: e["rank"] < run["rank"]), lambda e: e["length"]))
+            return _let(
+                F.struct(run["rank"].alias("rank"), (F.coalesce(before, F.lit(0)) + run["length"]).alias("length")),
+                lambda new: F.array_append(
+                    F.filter(ends, lambda e: (e["rank"] < new["rank"]) | (e["length"] > new["length"])), new
+                ),
+            )
+
+        none = F.array().cast("array<struct<rank:int,length:int>>")
+        longest = F.aggregate(runs, none, extend, lambda ends: F.array_max(F.transform(ends, lambda e: e["length"])))
+        return F.when(F.size(starts) < 2, F.size(ranks)).otherwise(longest)
+
+    breaks = F.filter(_places(F.size(ranks)), lambda i: (i == 0) | (F.get(ranks, i) != F.get(ranks, i - 1) + 1))
+    return _let(breaks, of_runs)
+
+
 def likeness(left: Column, right: Column) -> Column:
-    """Estimated share of anchors that two texts have in common, from 0 to 1, by their fingerprints.
+    """Share of anchors that two texts have in common in the same order, from 0 to 1, by their arrays of anchors.
 
-    Counts the shared ones among the KEPT smallest hashes of both. Two empty
-    fingerprints are alike.
+    An anchor that a text repeats counts once, at its first place. Two texts
+    without anchors are alike.
     """
+    low = (1 << 31) - 1
+
+    # One number per anchor: hash, side and place. The left's places count down, so that in sorted
+    # order the first place of a hash on the left is next to its first place on the right.
+    def keys(found: Column, place: Callable[[Column], Column]) -> Column:
+        return F.transform(found, lambda a: F.shiftleft(a["hash"].cast("long"), 32).bitwiseOR(place(a["position"]).cast("long")))
+
+    both = F.sort_array(F.concat(keys(left, lambda p: low - p), keys(right, lambda p: F.lit(1 << 31) + p)))
+
+    def compare(both: Column) -> Column:
+        def same_hash(i: Column, j: Column) -> Column:
+            return F.shiftright(F.get(both, i), 32) == F.shiftright(F.get(both, j), 32)
 
-    def shared(a: Column, b: Column) -> Column:
-        smallest = F.slice(F.array_sort(F.array_union(a, b)), 1, KEPT)
-        both = F.array_intersect(a, b)
-        return _let(smallest, lambda s: F.size(F.array_intersect(s, both)) / F.size(s))
+        def on_right(i: Column) -> Column:
+            return F.get(both, i).bitwiseAND(1 << 31) != 0
 
-    parts = [F.regexp_extract_all(x, F.lit(".{8}"), F.lit(0)) for x in (left, right)]
-    return F.when(left == right, 1.0).when((left == "") | (right == ""), 0.0).otherwise(shared(*parts)).cast("double")
+        meet = F.filter(_places(F.size(both) - 1), lambda i: same_hash(i, i + 1) & ~on_right(i) & on_right(i + 1))
+        pairs = F.transform(
+            meet,
+            lambda i: F.shiftleft(low - F.get(both, i).bitwiseAND(low), 32).bitwiseOR(F.get(both, i + 1).bitwiseAND(low)),
+        )
+        by_right = F.transform(F.sort_array(pairs), lambda p, i: F.shiftleft(p.bitwiseAND(low), 32).bitwiseOR(i.cast("long")))
+        ranks = F.transform(F.sort_array(by_right), lambda p: p.bitwiseAND(low).cast("int"))
+        all_hashes = F.size(F.array_distinct(F.transform(both, lambda x: F.shiftright(x, 32))))
+        # Common hashes that are out of order count once for each side.
+        return _let(ranks, lambda r: _let(_longest_in_order(r), lambda n: n / (all_hashes + F.size(r) - n)))
+
+    return F.when(F.size(left) + F.size(right) == 0, 1.0).otherwise(_let(both, compare)).cast("double")
 
 
 def _place(cuts: list[int], key: Column) -> Column:
@@ -125,31 +183,35 @@ def with_next(documents: DataFrame) -> DataFrame:
 
 
 def edited_fingerprints(documents: DataFrame) -> DataFrame:
-    """Fingerprints of all documents, and how they stand an edit of the last third and tell the next document apart.
+    """Anchors of all documents, and how they stand an edit of the last third and tell the next document apart.
 
     Takes doc_id and text; other columns are ignored and NULL text is empty.
     The edited text has its last floor(n_chars / 3) characters replaced by the
-    first as many of the next document in descending doc_id order.
+    first as many of the next document in descending doc_id order. All anchors
+    are returned with their positions, and a short digest of them as
+    fingerprint.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(texts.withColumn("fingerprint", fingerprint(F.col("text"))))
     moved = F.floor(F.col("n_chars") / 3).cast("int")
-    edited = (
-        pairs.withColumn("n_chars", F.char_length("text").cast("long"))
-        .withColumn(
-            "edited",
-            F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - moved), F.substring("next_text", F.lit(1), moved)),
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - moved), F.substring("next_text", F.lit(1), moved))
+
+    def compared(own: Column, changed: Column, following: Column) -> Column:
+        return F.struct(
+            digest(own).alias("fingerprint"),
+            digest(changed).alias("edited_fingerprint"),
+            likeness(own, changed).alias("near_edited"),
+            likeness(own, following).alias("near_next"),
+            own.alias("anchors"),
+            changed.alias("edited_anchors"),
         )
-        .withColumn("edited_fingerprint", fingerprint(F.col("edited")))
-    )
-    return edited.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+
+    found = F.array(anchors(F.col("text")), anchors(F.col("edited")), anchors(F.col("next_text")))
+    return (
+        with_next(texts)
+        .withColumn("n_chars", F.char_length("text").cast("long"))
+        .withColumn("edited", edited)
+        .withColumn("found", _let(found, lambda x: compared(*[F.get(x, F.lit(k)) for k in range(3)])))
+        .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "found.*")
     )
 
 
