@@ -220,6 +220,105 @@ def test_license_labels(spark, nothing):
     assert licenses.scan_licenses(nothing).collect() == []
 
 
+# Label and standard wording of every license and statement.
+WORDINGS = """
+apache-1.1 | The Apache Software License, Version 1.1
+apache-2.0 | Licensed under the Apache License, Version 2.0
+mit | The MIT License
+mit-0 | MIT No Attribution
+x11 | X11 License
+isc | ISC License
+bsd-2-clause | BSD 2-Clause "Simplified" License
+bsd-3-clause | BSD 3-Clause "New" or "Revised" License
+bsd-4-clause | BSD 4-Clause "Original" or "Old" License
+0bsd | BSD Zero Clause License
+gpl-1.0 | GNU General Public License, version 1
+gpl-2.0 | GNU GENERAL PUBLIC LICENSE Version 2, June 1991
+gpl-3.0 | GNU General Public License v3
+lgpl-2.0 | GNU Library General Public License v2
+lgpl-2.1 | GNU Lesser General Public License v2.1
+lgpl-3.0 | GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007
+agpl-3.0 | GNU Affero General Public License v3.0
+gfdl-1.3 | GNU Free Documentation License v1.3
+mpl-1.1 | Mozilla Public License Version 1.1
+mpl-2.0 | Mozilla Public License, v. 2.0
+epl-1.0 | Eclipse Public License - v 1.0
+epl-2.0 | Eclipse Public License v2.0
+cddl-1.0 | Common Development and Distribution License 1.0
+cpl-1.0 | Common Public License Version 1.0
+eupl-1.2 | European Union Public Licence v. 1.2
+bsl-1.0 | Boost Software License - Version 1.0
+busl-1.1 | Business Source License 1.1
+sspl-1.0 | Server Side Public License
+elastic-2.0 | Elastic License 2.0
+unlicense | The Unlicense
+wtfpl | Do What The F*ck You Want To Public License
+zlib | zlib License
+libpng | libpng License
+openssl | OpenSSL License
+python-2.0 | Python Software Foundation License Version 2
+php-3.01 | The PHP License, version 3.01
+ruby | Ruby License
+artistic-1.0 | Artistic License 1.0
+artistic-2.0 | The Artistic License 2.0
+afl-3.0 | Academic Free License ("AFL") v. 3.0
+osl-3.0 | Open Software License v. 3.0
+ms-pl | Microsoft Public License (Ms-PL)
+ms-rl | Microsoft Reciprocal License (Ms-RL)
+apsl-2.0 | Apple Public Source License 2.0
+ncsa | University of Illinois/NCSA Open Source License
+postgresql | PostgreSQL License
+upl-1.0 | The Universal Permissive License (UPL), Version 1.0
+blueoak-1.0.0 | Blue Oak Model License 1.0.0
+mulanpsl-2.0 | Mulan Permissive Software License, Version 2
+cecill-2.1 | CeCILL Free Software License Agreement v2.1
+ofl-1.1 | SIL Open Font License 1.1
+vim | Vim License
+json | JSON License
+beerware | Beerware License
+odbl-1.0 | Open Data Commons Open Database License v1.0
+odc-by-1.0 | Open Data Commons Attribution License v1.0
+pddl-1.0 | Open Data Commons Public Domain Dedication and License 1.0
+cdla-permissive-2.0 | Community Data License Agreement – Permissive – Version 2.0
+cc0-1.0 | CC0 1.0 Universal
+cc0-1.0 | Creative Commons Zero v1.0 Universal
+cc-by-4.0 | Creative Commons Attribution 4.0 International
+cc-by-3.0 | Creative Commons Attribution 3.0 Unported
+cc-by-sa-4.0 | Creative Commons Attribution-ShareAlike 4.0 International
+cc-by-sa-3.0 | Creative Commons Attribution-ShareAlike 3.0 Unported
+cc-by-nc-4.0 | Creative Commons Attribution-NonCommercial 4.0 International
+cc-by-nc-sa-4.0 | Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International
+cc-by-nd-4.0 | Creative Commons Attribution-NoDerivatives 4.0 International
+cc-by-nc-nd-4.0 | Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International
+openrail | CreativeML OpenRAIL-M license
+mit | Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+isc | Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted
+bsd | Redistribution and use in source and binary forms, with or without modification, are permitted
+no-warranty | THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND
+public-domain | This is free and unencumbered software released into the public domain.
+copyright | Copyright (c) 2020 A. Author
+proprietary | Proprietary and confidential
+proprietary | This text may not be copied or passed on without permission
+non-commercial | for non-commercial use only
+gpl-or-later | either version 3 of the License, or (at your option) any later version.
+gpl-or-later | either version 2.1 of the License, or (at your option) any later version.
+""".strip()
+
+
+@pytest.mark.parametrize("space", [" ", "\n", "\r\n  "])
+def test_every_license_is_found_by_its_standard_wording(space):
+    rules, automaton = licenses.rules()
+    assert all(rule.keyword and " " not in rule.keyword for rule in rules)
+    missed, labels = [], set()
+    for line in WORDINGS.splitlines():
+        label, wording = line.split(" | ")
+        text = wording.replace(" ", space).lower().encode().decode("latin-1")
+        labels.add(label)
+        if label not in {d.label for d in licenses.detect(text, {k for _, k in automaton.iter(text)})}:
+            missed.append(line)
+    assert missed == [] and labels == {rule.label for rule in rules}
+
+
 def test_held_out_quality_and_language(spark, nothing, documents):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")

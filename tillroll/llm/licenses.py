@@ -37,18 +37,19 @@ PHRASES = (
 )
 
 # label | name as written in prose | identifier | address
+# A space stands for any white space, ` ?` for any or none. Names without a common word are apart by ` ; `.
 LICENSES = r"""
-apache-1.1 | apache software license,? version 1\.1 | apache-1\.1 | apache\.org/licenses/license-1\.1
+apache-1.1 | apache (?:software )?license,?(?: version)? 1\.1 | apache-1\.1 | apache\.org/licenses/license-1\.1
 apache-2.0 | apache license,?(?: version)? 2(?:\.0)? | apache-2\.0 | apache\.org/licenses/license-2\.0
 mit | mit license | mit | opensource\.org/licenses?/mit
 mit-0 | mit no attribution(?: license)? | mit-0 | opensource\.org/licenses?/mit-0
 x11 | x11 license | x11 | xfree86\.org/3\.3\.6/copyright2
 isc | isc license | isc | opensource\.org/licenses?/isc
-bsd-2-clause | (?:simplified bsd|bsd 2-clause|2-clause bsd) license | bsd-2-clause | opensource\.org/licenses?/bsd-2-clause
-bsd-3-clause | (?:new bsd|modified bsd|bsd 3-clause|3-clause bsd) license | bsd-3-clause | opensource\.org/licenses?/bsd-3-clause
-bsd-4-clause | (?:original bsd|bsd 4-clause|4-clause bsd) license | bsd-4-clause | spdx\.org/licenses/bsd-4-clause
-0bsd | (?:zero-clause bsd|bsd zero clause) license | 0bsd | opensource\.org/licenses?/0bsd
-gpl-1.0 | gnu general public license,? version 1 | gpl-1\.0(?:-only|-or-later)? | gnu\.org/licenses/(?:old-licenses/)?gpl-1\.0
+bsd-2-clause | (?:simplified bsd|bsd 2-clause(?: \W{0,3}simplified\W{0,3})?|2-clause bsd) license | bsd-2-clause | opensource\.org/licenses?/bsd-2-clause
+bsd-3-clause | (?:new bsd|modified bsd|bsd 3-clause(?: \W{0,3}new\W{0,3} or \W{0,3}revised\W{0,3})?|3-clause bsd) license | bsd-3-clause | opensource\.org/licenses?/bsd-3-clause
+bsd-4-clause | (?:original bsd|bsd 4-clause(?: \W{0,3}original\W{0,3} or \W{0,3}old\W{0,3})?|4-clause bsd) license | bsd-4-clause | spdx\.org/licenses/bsd-4-clause
+0bsd | (?:zero-clause bsd|bsd zero(?:-| )clause) license | 0bsd | opensource\.org/licenses?/0bsd
+gpl-1.0 | gnu general public license,?(?: version|,? v)\.? ?1 | gpl-1\.0(?:-only|-or-later)? | gnu\.org/licenses/(?:old-licenses/)?gpl-1\.0
 gpl-2.0 | gnu general public license,?(?: version|,? v)\.? ?2 | gpl-2\.0(?:-only|-or-later)? | gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0
 gpl-3.0 | gnu general public license,?(?: version|,? v)\.? ?3 | gpl-3\.0(?:-only|-or-later)? | gnu\.org/licenses/gpl-3\.0
 lgpl-2.0 | gnu library general public license | lgpl-2\.0(?:-only|-or-later)? | gnu\.org/licenses/old-licenses/lgpl-2\.0
@@ -95,31 +96,31 @@ beerware | beer-?ware license | beerware | people\.freebsd\.org/~phk
 odbl-1.0 | open (?:data commons open )?database license | odbl-1\.0 | opendatacommons\.org/licenses/odbl
 odc-by-1.0 | open data commons attribution license | odc-by-1\.0 | opendatacommons\.org/licenses/by
 pddl-1.0 | public domain dedication and license | pddl-1\.0 | opendatacommons\.org/licenses/pddl
-cdla-permissive-2.0 | community data license agreement.{0,3}permissive | cdla-permissive-[12]\.0 | cdla\.dev/permissive-2-0
-cc0-1.0 | (?:cc0|creative commons zero)(?: 1\.0)?(?: universal)? | cc0-1\.0 | creativecommons\.org/publicdomain/zero
+cdla-permissive-2.0 | community data license agreement ?\W{0,3} ?permissive | cdla-permissive-[12]\.0 | cdla\.dev/permissive-2-0
+cc0-1.0 | \bcc0\b(?: 1\.0)?(?: universal)? ; creative commons zero(?: v?1\.0)?(?: universal)? | cc0-1\.0 | creativecommons\.org/publicdomain/zero
 cc-by-4.0 | creative commons attribution 4\.0 | cc-by-4\.0 | creativecommons\.org/licenses/by/4\.0
 cc-by-3.0 | creative commons attribution 3\.0 | cc-by-3\.0 | creativecommons\.org/licenses/by/3\.0
-cc-by-sa-4.0 | creative commons attribution-share ?alike 4\.0 | cc-by-sa-4\.0 | creativecommons\.org/licenses/by-sa/4\.0
-cc-by-sa-3.0 | creative commons attribution-share ?alike 3\.0 | cc-by-sa-3\.0 | creativecommons\.org/licenses/by-sa/3\.0
-cc-by-nc-4.0 | creative commons attribution-noncommercial 4\.0 | cc-by-nc-4\.0 | creativecommons\.org/licenses/by-nc/4\.0
-cc-by-nc-sa-4.0 | creative commons attribution-noncommercial-share ?alike 4\.0 | cc-by-nc-sa-4\.0 | creativecommons\.org/licenses/by-nc-sa/4\.0
-cc-by-nd-4.0 | creative commons attribution-noderiv\w* 4\.0 | cc-by-nd-4\.0 | creativecommons\.org/licenses/by-nd/4\.0
-cc-by-nc-nd-4.0 | creative commons attribution-noncommercial-noderiv\w* 4\.0 | cc-by-nc-nd-4\.0 | creativecommons\.org/licenses/by-nc-nd/4\.0
+cc-by-sa-4.0 | creative commons attribution(?:-| )share ?alike 4\.0 | cc-by-sa-4\.0 | creativecommons\.org/licenses/by-sa/4\.0
+cc-by-sa-3.0 | creative commons attribution(?:-| )share ?alike 3\.0 | cc-by-sa-3\.0 | creativecommons\.org/licenses/by-sa/3\.0
+cc-by-nc-4.0 | creative commons attribution(?:-| )non-? ?commercial 4\.0 | cc-by-nc-4\.0 | creativecommons\.org/licenses/by-nc/4\.0
+cc-by-nc-sa-4.0 | creative commons attribution(?:-| )non-? ?commercial(?:-| )share ?alike 4\.0 | cc-by-nc-sa-4\.0 | creativecommons\.org/licenses/by-nc-sa/4\.0
+cc-by-nd-4.0 | creative commons attribution(?:-| )no ?deriv\w* 4\.0 | cc-by-nd-4\.0 | creativecommons\.org/licenses/by-nd/4\.0
+cc-by-nc-nd-4.0 | creative commons attribution(?:-| )non-? ?commercial(?:-| )no ?deriv\w* 4\.0 | cc-by-nc-nd-4\.0 | creativecommons\.org/licenses/by-nc-nd/4\.0
 openrail | (?:bigscience |creativeml )?open ?rail(?:\+\+)?-?m license | openrail(?:\+\+)?-?m? | huggingface\.co/spaces/compvis/stable-diffusion-license
 """.strip()
 
-# Statements that name no license: label | priority | keyword | pattern.
+# Statements that name no license: label | priority | keyword, a single word | pattern, with spaces as above.
 STATEMENTS = r"""
-mit | 70 | free of charge | permission is hereby granted,? free of charge,? to any person obtaining a copy
-isc | 70 | for any purpose with or without fee | permission to use,? copy,? modify,? and/or distribute this software for any purpose with or without fee
-bsd | 70 | source and binary forms | redistribution and use in source and binary forms,? with or without modification
-no-warranty | 30 | as is | provided \W{0,3}as is\W{0,4}(?: and)? ?without (?:any )?(?:express|warrant)
-public-domain | 40 | public domain | (?:released|placed|dedicated|is) (?:in|into|to) the public domain
+mit | 70 | hereby | permission is hereby granted,? free of charge,? to any person obtaining a copy
+isc | 70 | fee | permission to use,? copy,? modify,? and/or distribute this software for any purpose with or without fee
+bsd | 70 | redistribution | redistribution and use in source and binary forms,? with or without modification
+no-warranty | 30 | provided | provided \W{0,3}as is\W{0,4}(?: and)? ?without (?:any )?(?:express|warrant)
+public-domain | 40 | domain | (?:released|placed|dedicated|is) (?:in|into|to) the public domain
 copyright | 20 | copyright | copyright \W{0,2}(?:\(c\))? ?(?:19|20)\d\d
 proprietary | 50 | confidential | (?:proprietary and confidential|confidential and proprietary)
-proprietary | 50 | without permission | (?:may not|must not) be (?:copied|reproduced|distributed)[^.]{0,60} without permission
+proprietary | 50 | permission | (?:may not|must not) be (?:copied|reproduced|distributed)[^.]{0,60} without permission
 non-commercial | 40 | commercial | for non-?commercial (?:use|purposes) only
-gpl-or-later | 60 | later version | version \d[^.]{0,30}or \(?at your option\)? any later version
+gpl-or-later | 60 | later | version \d(?:\.\d)?[^.]{0,30}or \(?at your option\)? any later version
 """.strip()
 
 
@@ -135,26 +136,31 @@ def _keyword(pattern: str) -> str:
     plain = re.sub(r"\\([.+])", lambda m: {".": "\x01", "+": "\x02"}[m[1]], pattern)
     while (less := re.sub(r"\([^()]*\)\??", "\n", plain)) != plain:
         plain = less
-    plain = re.sub(r"\[[^]]*\](?:\{[^}]*\}|[*+?])?|\\\w[*+]?|.(?:[?*]|\{[^}]*\})|[.+|]", "\n", plain)
+    plain = re.sub(r"\[[^]]*\](?:\{[^}]*\}|[*+?])?|\\\w(?:[*+?]|\{[^}]*\})?|.(?:[?*]|\{[^}]*\})|[.+|]", "\n", plain)
     return max(plain.replace("\x01", ".").replace("\x02", "+").split("\n"), key=len).strip()
 
 
+def _spaced(pattern: str) -> str:
+    """The pattern with any white space, line breaks too, where it has a space."""
+    return pattern.replace(" ?", r"\s*").replace(" ", r"\s+")
+
+
 @cache
 def rules() -> tuple[list[Rule], ahocorasick.Automaton]:
     """All rules, highest priority first, and an automaton that finds their keywords and those of the phrases."""
     found = []
     for line in LICENSES.splitlines():
-        label, name, identifier, address = line.split(" | ")
-        forms = (
+        label, names, identifier, address = line.split(" | ")
+        forms = [
             (90, rf"spdx-license-identifier: *{identifier}(?![\w.-])", "spdx-license-identifier"),
             (85, address, _keyword(address)),
-            (80, name.replace(" ", r"\s+"), _keyword(name.replace(" ", "[ ]"))),
+            *((80, _spaced(name), _keyword(name.replace(" ", "[ ]"))) for name in names.split(" ; ")),
             (75, rf"licensed\s+under\s+(?:the\s+)?(?:terms\s+of\s+the\s+)?{identifier}(?![\w-])", "licensed"),
-        )
+        ]
         found += [Rule(label, priority, keyword, re.compile(pattern, re.A)) for priority, pattern, keyword in forms]
     for line in STATEMENTS.splitlines():
         label, priority, keyword, pattern = line.split(" | ")
-        found.append(Rule(label, int(priority), keyword, re.compile(pattern, re.A)))
+        found.append(Rule(label, int(priority), keyword, re.compile(_spaced(pattern), re.A)))
     found.sort(key=lambda r: -r.priority)
     automaton = ahocorasick.Automaton()
     for keyword in {r.keyword for r in found} | {k for _, _, k in PHRASES}:
