@@ -22,14 +22,16 @@ def shingles(text, width):
 
 def expected(rows, width, percent):
     sets = {doc: shingles(text, width) for doc, text in rows}
-    group = {doc: doc for doc in sets}
+    group, links = {doc: doc for doc in sets}, dict.fromkeys(sets, 0)
     for a in sets:
         for b in sets:
             both = len(sets[a] & sets[b])
             if a < b and both and 100 * both >= percent * len(sets[a] | sets[b]):
+                links[a] += 1
+                links[b] += 1
                 low, high = sorted((group[a], group[b]))
                 group = {d: low if g == high else g for d, g in group.items()}
-    return {doc: (len(sets[doc]), group[doc]) for doc in sets}
+    return {doc: (len(sets[doc]), group[doc], links[doc]) for doc in sets}
 
 
 @pytest.fixture()
@@ -54,20 +56,20 @@ def rows(prose):
 def test_equals_comparison_of_all_pairs(spark, rows, width, percent):
     df = spark.createDataFrame([(d, t, "clash") for d, t in rows], SCHEMA).repartition(3)
     found = near_duplicates(df, width, percent).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows, width, percent)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == expected(rows, width, percent)
     assert len(found) == len(rows)
 
 
 def test_large_clusters_are_compared_in_blocks(spark, rows, monkeypatch):
     monkeypatch.setattr("tillroll.llm.jaccard.BLOCK_SHINGLES", 300)
     found = near_duplicates(spark.createDataFrame([(d, t, "") for d, t in rows], SCHEMA), 3, 90).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows, 3, 90)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == expected(rows, 3, 90)
 
 
 def test_rows_without_an_id_follow_their_copies(spark):
     df = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (None, "alone here"), (None, None), (4, "a b c d")], "doc_id long, text string")
     found = sorted(map(tuple, near_duplicates(df).collect()), key=str)
-    assert found == [(4, 1, 4), (4, 1, 4), (None, 0, None), (None, 1, 4), (None, 1, None)]
+    assert found == [(4, 1, 4, 2), (4, 1, 4, 2), (None, 0, None, 0), (None, 1, 4, 2), (None, 1, None, 0)]
 
 
 def test_empty_table(spark):

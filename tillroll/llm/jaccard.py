@@ -28,6 +28,7 @@ ROWS_PER_BAND = 6
 MISS_CHANCE = 1e-6
 FANOUT = 8
 BLOCK_SHINGLES = 1_000_000
+BLOCK_SETS = 2000
 PAIRS_AT_ONCE = 1 << 15
 
 
@@ -196,53 +197,92 @@ def possible_links(a: SignatureTree, b: SignatureTree, percent: int) -> Iterator
             waiting.append((level - 1, i[there], j[there]))
 
 
-def spanning_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets which similar pairs connect, and no others.
-
-    Positions count through `left`, then `right`. Pairs lie within `left`, or
-    between both where `right` is given. Sets already connected are not
-    compared again.
+def _overlaps(codes: list[np.ndarray], marks: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """How many tokens each pair of sets shares; marks is all False and stays so. Pairs with equal i are together."""
+    shared = np.empty(len(i), np.int64)
+    firsts = np.flatnonzero(np.diff(i, prepend=-1))
+    for lo, hi in zip(firsts.tolist(), [*firsts[1:].tolist(), len(i)], strict=True):
+        own = codes[i[lo]]
+        marks[own] = True
+        others = [codes[k] for k in j[lo:hi].tolist()]
+        starts = np.cumsum([0, *map(len, others[:-1])])
+        shared[lo:hi] = np.add.reduceat(marks[np.concatenate(others)], starts, dtype=np.int64)
+        marks[own] = False
+    return shared
+
+
+def find_links(
+    left: list[np.ndarray], right: list[np.ndarray] | None, copies: np.ndarray, percent: int
+) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """For each set the number of documents in sets similar to it, and links that connect what similar pairs connect.
+
+    Positions count through `left`, then `right`; `copies` has the number of
+    documents of each set. Pairs lie within `left`, or between both where
+    `right` is given. Every similar pair is counted; of the links only those
+    that connect sets not yet connected are returned.
     """
     sets = left + (right or [])
-    mean = sum(map(len, sets)) / len(sets)
-    bits = max(256, 1 << math.ceil(math.log2(8 * mean)))
+    sizes = np.array([len(s) for s in sets])
+    bits = max(256, 1 << math.ceil(math.log2(8 * sizes.mean())))
     a = SignatureTree(left, bits)
     b = a if right is None else SignatureTree(right, bits)
     while len(a.levels) != len(b.levels):
         short = min(a, b, key=lambda t: len(t.levels))
         maps, low, high, hidden = short.levels[-1]
         short.levels.append(tuple(f.reduceat(x, [0]) for f, x in ((np.bitwise_or, maps), (np.minimum, low), (np.maximum, high), (np.maximum, hidden))))
-    groups, links = Groups(len(sets)), []
+    tokens, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    marks = np.zeros(len(tokens), bool)
+    codes = np.split(codes.astype(np.int32), np.cumsum(sizes[:-1]))
+    groups, links, counts = Groups(len(sets)), [], np.zeros(len(sets), np.int64)
     shift = 0 if right is None else len(left)
     for i, j in possible_links(a, b, percent):
-        for x, y in zip(i.tolist(), (j + shift).tolist(), strict=True):
-            if groups.root(x) == groups.root(y):
-                continue
-            common = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-            if 100 * common >= percent * (len(sets[x]) + len(sets[y]) - common):
-                groups.join(x, y)
-                links.append((x, y))
-    return links
+        if not len(i):
+            continue
+        order = np.argsort(i, kind="stable")
+        i, j = i[order], j[order] + shift
+        common = _overlaps(codes, marks, i, j)
+        similar = 100 * common >= percent * (sizes[i] + sizes[j] - common)
+        i, j = i[similar], j[similar]
+        np.add.at(counts, i, copies[j])
+        np.add.at(counts, j, copies[i])
+        roots = np.array(groups.parent)
+        while (higher := roots[roots]).tobytes() != roots.tobytes():
+            roots = higher
+        apart = roots[i] != roots[j]
+        links += [(x, y) for x, y in zip(i[apart].tolist(), j[apart].tolist(), strict=True) if groups.join(x, y)]
+    return counts, links
 
 
 def _link_blocks(width: int, percent: int):
-    """Finds the links of each (cluster, row block, column block); rows come sorted by these."""
+    """Finds the links of each (cluster, row block, column block); rows come sorted by these.
+
+    Gives two kinds of rows: links (a, b) that connect sets, and for each set
+    a the number of documents it is linked with in the block.
+    """
 
     def links_of(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.reset_index(drop=True)
         sets = list(shingle_sets(rows["text"].tolist(), width))
         order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), len(sets[i])))
-        ids = rows["set_id"].to_numpy()
-        if rows["row_block"][0] == rows["column_block"][0]:
+        within = rows["row_block"][0] == rows["column_block"][0]
+        if within:
             left, right = order, []
         else:
             left = [i for i in order if rows["block"][i] == rows["row_block"][0]]
             right = [i for i in order if rows["block"][i] != rows["row_block"][0]]
-        found = []
-        if len(left) + len(right) > 1 and left and (right or len(left) > 1):
-            found = spanning_links([sets[i] for i in left], [sets[i] for i in right] or None, percent)
-        place = ids[left + right]
-        return pd.DataFrame({"a": [place[i] for i, _ in found], "b": [place[j] for _, j in found]}, dtype="int64")
+        place = rows["set_id"].to_numpy()[left + right]
+        counts, found = np.zeros(len(place), np.int64), []
+        if len(left) > 1 if within else left and right:
+            copies = rows["copies"].to_numpy()[left + right]
+            counts, found = find_links([sets[i] for i in left], None if within else [sets[i] for i in right], copies, percent)
+        linked = counts.nonzero()[0].tolist()
+        return pd.DataFrame(
+            {
+                "a": pd.array([place[i] for i, _ in found] + [place[i] for i in linked], "Int64"),
+                "b": pd.array([place[j] for _, j in found] + [None] * len(linked), "Int64"),
+                "n_links": pd.array([None] * len(found) + [counts[i] for i in linked], "Int64"),
+            }
+        )
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, waiting = ["cluster", "row_block", "column_block"], []
@@ -265,14 +305,15 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     Takes doc_id and text; other columns are ignored. Words are split at
     ASCII white space, with A-Z in lower case. Returns one row per document:
-    doc_id, n_shingles and component_id, the smallest doc_id it reaches over
-    links. Documents without words (empty or NULL text) are linked with
+    doc_id, n_shingles, component_id, the smallest doc_id it reaches over
+    links, and n_links, the number of other documents (rows) that are similar
+    to it. Documents without words (empty or NULL text) are linked with
     nothing. A document with a NULL doc_id takes part only as a copy of
     others and has the component of its copies, or NULL.
 
     Hot groups stay spread: copies are combined before the shuffle, a key's
     sets are linked through its smallest one, and a large cluster is compared
-    in blocks of BLOCK_SHINGLES.
+    in blocks of up to about BLOCK_SHINGLES shingles and BLOCK_SETS sets.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = documents.mapInArrow(
@@ -283,18 +324,18 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     sets = (
         described.where("n_shingles > 0")
         .groupBy(*digest)
-        .agg(F.min("doc_id").alias("set_id"), F.first("bands").alias("bands"))
-        .where("set_id IS NOT NULL")
+        .agg(F.min("doc_id").alias("set_id"), F.first("bands").alias("bands"), F.count("*").alias("copies"))
         .checkpoint()
     )
-    keys = sets.select("set_id", F.explode("bands").alias("key"))
+    keys = sets.where("set_id IS NOT NULL").select("set_id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     clusters = connected_components(keys.join(shared, "key").where("set_id != low"), "set_id", "low")
 
-    members = clusters.join(sets.select("set_id", "n_shingles"), clusters.node == F.col("set_id")).select(
-        "set_id", F.col("root").alias("cluster"), "n_shingles"
+    members = clusters.join(sets.select("set_id", "n_shingles", "copies"), clusters.node == F.col("set_id")).select(
+        "set_id", F.col("root").alias("cluster"), "n_shingles", "copies"
     )
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    size = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)
+    blocks = members.groupBy("cluster").agg(F.ceil(size).cast("int").alias("blocks"))
     placed = (
         members.join(blocks, "cluster")
         .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
@@ -308,20 +349,30 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             F.greatest("block", "other").alias("column_block"),
             "block",
             "set_id",
+            "copies",
             "text",
         )
         .repartition("cluster", "row_block", "column_block")
         .sortWithinPartitions("cluster", "row_block", "column_block")
-        .mapInPandas(_link_blocks(width, percent), "a long, b long")
+        .mapInPandas(_link_blocks(width, percent), "a long, b long, n_links long")
+        .checkpoint()
     )
     linked = connected_components(links, "a", "b")
-    named = sets.join(linked, sets.set_id == linked.node, "left").select(
-        *digest, F.coalesce("root", "set_id").alias("component_id")
+    counts = links.where("b IS NULL").groupBy("a").agg(F.sum("n_links").alias("others"))
+    named = (
+        sets.join(linked, sets.set_id == linked.node, "left")
+        .join(counts, sets.set_id == counts.a, "left")
+        .select(
+            *digest,
+            F.coalesce("root", "set_id").alias("component_id"),
+            (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+        )
     )
     return described.join(named, digest, "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
