@@ -112,3 +112,9 @@ def test_leftovers_of_a_write_that_failed_midway_are_dropped(spark):
     catalog.publish_table(spark.range(7), "cat_j", "t")
     folder = spark.catalog.getDatabase("cat_j").locationUri.removeprefix("file:")
     assert len(os.listdir(folder)) == 1
+
+
+def test_nested_names_with_spaces(spark):
+    df = spark.sql("SELECT named_struct('unit price', 1.5, 'a-b', array(named_struct('x y', 1))) AS `my item`")
+    catalog.publish_table(df, "cat_nested", "t")
+    assert spark.table("cat_nested.t").collect() == df.collect()

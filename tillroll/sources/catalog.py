@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 DATA_PROPERTY = "tillroll.data"
 VERSION_MARK = "__v"
@@ -149,9 +149,10 @@ def drop_unreferenced_versions(spark: SparkSession, database: str, family: str |
 def _create_table(
     spark: SparkSession, database: str, name: str, schema: StructType, partition_by: Sequence[str], path: str | None = None
 ) -> None:
-    """Declares an empty Parquet table, at `path` if one is given."""
-    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    partitioned = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})" if partition_by else ""
+    """Declares an empty Parquet table, at `path` if one is given. An overwrite replaces only partitions it has rows for."""
+    columns = StructType([StructField(f.name, f.dataType) for f in schema.fields]).toDDL()
+    by = ", ".join(_quote(c) for c in partition_by)
+    partitioned = f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({by})" if partition_by else ""
     location = f" LOCATION {_sql_string(path)}" if path else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, name)} ({columns}) USING parquet{partitioned}{location}")
 
@@ -311,6 +312,42 @@ def publish_split(
     return {value: f"{database}.{table}" for value, table in names.items()}
 
 
+def publish_partitioned(
+    df: DataFrame, database: str, name: str, partition_by: Sequence[str], listener: Listener | None = None
+) -> str:
+    """Replaces `database.name` with `df`, stored in one folder per value of `partition_by`.
+
+    Rows of one value are brought together first, so a value has few files;
+    adaptive execution splits values with many rows.
+    """
+    balanced = df.hint("rebalance", *partition_by)
+    return publish_views(balanced, database, name, {name: (df.columns, None)}, partition_by, listener)[0]
+
+
+def partition_columns(spark: SparkSession, database: str, name: str) -> list[str]:
+    """The columns that the stored rows of a published table are partitioned by; none if it doesn't exist."""
+    if name not in _names(spark, database, "VIEWS", like=name):
+        return []
+    physical = _view_source(spark, database, name)
+    return [c.name for c in spark.catalog.listColumns(f"{database}.{physical}") if c.isPartition]
+
+
+def replace_partitions(df: DataFrame, database: str, name: str, listener: Listener | None = None) -> None:
+    """Replaces the partitions of a published table that `df` has rows for; all others keep their files.
+
+    `df` must not read the table. Each partition changes at once, but not all
+    together: a run stopped midway leaves some replaced, and repeating it
+    replaces the rest.
+    """
+    spark = df.sparkSession
+    physical = _view_source(spark, database, name)
+    stored = spark.table(qualified(database, physical))
+    by = partition_columns(spark, database, name)
+    _notify(listener, "writing", name)
+    df.select(*stored.columns).hint("rebalance", *by).write.mode("overwrite").insertInto(f"{database}.{physical}")
+    _notify(listener, "written", name)
+
+
 def create_sink_table(
     spark: SparkSession,
     database: str,
