@@ -138,6 +138,9 @@ def test_filter_json_path(spark):
     assert ops.filter_json_path(df, "props", "$.k", 69).count() == 2
     assert ops.filter_json_path(df, "props", "$.s", "y").count() == 1
     assert ops.filter_json_path(df, "props", "$.b", True).count() == 1
+    fine = spark.createDataFrame([('{"k": 0.123457}',), ('{"k": 0.1234567}',)], "props string")
+    assert [r.props for r in ops.filter_json_path(fine, "props", "$.k", 0.1234567).collect()] == ['{"k": 0.1234567}']
+    assert [r.props for r in ops.filter_json_path(fine, "props", "$.k", 0.123457).collect()] == ['{"k": 0.123457}']
 
 
 # Made-up documents.

@@ -27,7 +27,7 @@ def py_double(text):
     if text is None:
         return None
     t = text.strip(WS)
-    if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", t) or re.fullmatch(r"(?i)[+-]?(nan|infinity)", t):
+    if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", t) or re.fullmatch(r"(?i)nan|infinity", t):
         return float(t)
     return None
 
@@ -36,7 +36,7 @@ def py_date(text):
     if text is None:
         return None
     found = re.fullmatch(
-        r"(\d{4})-(\d{1,2})-(\d{1,2})([ T]+\d{1,2}:\d{2}(:\d{2}([.,]\d+)?)?\s*(Z|UTC|[+-]\d{2}:?\d{2})?)?", text.strip(WS)
+        r"(\d{4})-(\d{1,2})-(\d{1,2})([ T]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d([.,]\d+)?)?\s*(Z|UTC|[+-]\d{2}:?\d{2})?)?", text.strip(WS)
     )
     if not found:
         return None

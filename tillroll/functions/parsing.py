@@ -17,7 +17,8 @@ WHITESPACE = " \t\n\r\u000b\u000c"
 _WHOLE_TEXT = r"^[+-]?\d+$"
 _FRACTION_TEXT = r"^[+-]?\d+\.\d+$"
 _DOUBLE_TEXT = r"(?i)^[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?$"
-_DATE_TEXT = r"^(\d{4}-\d{1,2}-\d{1,2})([ T]+\d{1,2}:\d{2}(:\d{2}([.,]\d+)?)?\s*(Z|UTC|[+-]\d{2}:?\d{2})?)?$"
+_TIME_TEXT = r"([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d([.,]\d+)?)?\s*(Z|UTC|[+-]\d{2}:?\d{2})?"
+_DATE_TEXT = rf"^(\d{{4}}-\d{{1,2}}-\d{{1,2}})([ T]{_TIME_TEXT})?$"
 
 SECONDS_PER_DAY = 86400
 
@@ -55,15 +56,14 @@ def read_integer(c: Column | str) -> Column:
 def read_double(c: Column | str) -> Column:
     """Reads trimmed decimal text (sign, digits, point, exponent) as a double.
 
-    `NaN` and `Infinity` in any case read as those values; thousands
-    separators, words and empty text give NULL.
+    `NaN` and `Infinity` without a sign, in any case, read as those values;
+    thousands separators, other words and empty text give NULL.
     """
     text = trim_whitespace(_col(c).cast("string"))
     return (
         F.when(text.rlike(_DOUBLE_TEXT), text.try_cast("double"))
-        .when(text.rlike(r"(?i)^[+-]?nan$"), F.lit(float("nan")))
-        .when(text.rlike(r"(?i)^\+?infinity$"), F.lit(float("inf")))
-        .when(text.rlike(r"(?i)^-infinity$"), F.lit(float("-inf")))
+        .when(F.lower(text) == "nan", F.lit(float("nan")))
+        .when(F.lower(text) == "infinity", F.lit(float("inf")))
     )
 
 

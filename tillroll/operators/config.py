@@ -10,6 +10,8 @@ times never lands in one task as a group.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -310,7 +312,9 @@ def filter_json_path(df: DataFrame, column: str, path: str, value) -> DataFrame:
         found = F.try_variant_get(parse_json_strict(column), path, "variant")
         return df.where((F.schema_of_variant(found) == "BOOLEAN") & (F.try_variant_get(found, "$", "boolean") == value))
     if isinstance(value, (int, float)):
-        return df.where(json_number_at(column, path) == F.lit(value).cast("decimal(38,6)"))
+        exact = Decimal(str(value))
+        scale = min(37, max(6, -exact.as_tuple().exponent))
+        return df.where(json_number_at(column, path, scale) == F.lit(str(exact)).try_cast(f"decimal(38,{scale})"))
     return df.where(json_string_at(column, path) == F.lit(value))
 
 

@@ -23,15 +23,14 @@ def _double(x: str) -> str:
     t = _trim(x)
     return (
         f"(CASE WHEN regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST({t} AS DOUBLE) "
-        f"WHEN regexp_full_match(lower({t}), '[+-]?nan') THEN CAST('nan' AS DOUBLE) "
-        f"WHEN regexp_full_match(lower({t}), '[+]?infinity') THEN CAST('inf' AS DOUBLE) "
-        f"WHEN lower({t}) = '-infinity' THEN CAST('-inf' AS DOUBLE) END)"
+        f"WHEN lower({t}) = 'nan' THEN CAST('nan' AS DOUBLE) "
+        f"WHEN lower({t}) = 'infinity' THEN CAST('inf' AS DOUBLE) END)"
     )
 
 
 def _date(x: str) -> str:
     t = _trim(x)
-    return f"TRY_CAST(NULLIF(regexp_extract({t}, '^(\\d{{4}}-\\d{{1,2}}-\\d{{1,2}})([ T]+\\d{{1,2}}:\\d{{2}}(:\\d{{2}}([.,]\\d+)?)?\\s*(Z|UTC|[+-]\\d{{2}}:?\\d{{2}})?)?$', 1), '') AS DATE)"
+    return f"TRY_CAST(NULLIF(regexp_extract({t}, '^(\\d{{4}}-\\d{{1,2}}-\\d{{1,2}})([ T]([01]?\\d|2[0-3]):[0-5]\\d(:[0-5]\\d([.,]\\d+)?)?\\s*(Z|UTC|[+-]\\d{{2}}:?\\d{{2}})?)?$', 1), '') AS DATE)"
 
 
 def _epoch_date(seconds: str) -> str:
