@@ -97,6 +97,23 @@ def read_customer_csv(spark: SparkSession, path: str, multi_line: bool = False)
     return read_csv_drop(spark, path, CUSTOMER_SCHEMA, multi_line)
 
 
+def read_csv_rows(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Every row of a directory of CSV files, sound or not, header lines included.
+
+    Columns: those of the schema by position, is_whole (the row has as many
+    fields as the schema), raw (the text of a row that isn't whole), file_name
+    and place (ascending within a file, not by one). Store the rows before
+    counting them: a reader that leaves out columns doesn't notice short rows.
+    """
+    options = CSV_OPTIONS | {"header": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw"}
+    reader = spark.read.options(**options).schema(T.StructType([*schema.fields, T.StructField("raw", T.StringType())]))
+    rows = reader.option("multiLine", multi_line).csv(path)
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    return blanks_to_nulls(
+        rows.select("*", F.col("raw").isNull().alias("is_whole"), F.col("_metadata.file_name").alias("file_name"), place.alias("place"))
+    )
+
+
 # Schemas of the source tables, needed up front when they are read as streams.
 SALE_RECORDS_SCHEMA = T.StructType(
     [
