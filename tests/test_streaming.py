@@ -87,11 +87,30 @@ def test_config_stream_handles_late_and_repeated_changes(spark, tmp_dir, odd_dir
     files = split_into_files(halves[1], f"{tmp_dir}/h1", 2) + split_into_files(halves[0], f"{tmp_dir}/h0", 2) + files
     for f in files:
         land([f], landing)
-        jobs.start_config_changes_stream(spark, landing, start, "stream_d", ck).awaitTermination()
+        jobs.start_config_changes_stream(spark, landing, start, "stream_d", ck, compact_every=3).awaitTermination()
     expected = config_ops.apply_changes(start, changes)
     assert rows(spark.table("stream_d.configuration")) == rows(expected)
 
 
+def test_config_stream_writes_only_what_a_batch_touches(spark, tmp_dir, odd_dir):
+    changes = spark.read.parquet(f"{odd_dir}/config_changes.parquet")
+    start = config_ops.latest_actual(spark.read.parquet(f"{odd_dir}/config_actual.parquet"))
+    few = changes.where(F.col("action") == "update").limit(3)
+    files = split_into_files(changes, f"{tmp_dir}/all", 1) + split_into_files(few.coalesce(1), f"{tmp_dir}/few", 1)
+    for f in files:
+        land([f], f"{tmp_dir}/landing")
+        jobs.start_config_changes_stream(spark, f"{tmp_dir}/landing", start, "stream_g", f"{tmp_dir}/ck").awaitTermination()
+        if f is files[0]:
+            unchanged = spark.table("stream_g.configuration_start").inputFiles()
+            first = rows(spark.table("stream_g.configuration"))
+    assert spark.table("stream_g.configuration_applied").where("batch = 1").count() <= 3
+    assert spark.table("stream_g.configuration_start").inputFiles() == unchanged
+    assert rows(spark.table("stream_g.configuration")) == first
+    jobs.compact_configuration(spark, "stream_g")
+    assert spark.table("stream_g.configuration_applied").count() == 0
+    assert rows(spark.table("stream_g.configuration")) == first
+
+
 def test_customer_file_stream_rejects_other_headers(spark, tmp_dir, small_dir):
     drop, table, ck = f"{tmp_dir}/drop", f"{tmp_dir}/customers", f"{tmp_dir}/ck"
     os.makedirs(drop)

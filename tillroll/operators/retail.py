@@ -195,12 +195,25 @@ def sales_gold(silver: DataFrame) -> DataFrame:
     return df.select(*GOLD_COLUMNS)
 
 
-def gold_rejects(silver: DataFrame) -> DataFrame:
-    """Silver rows gold drops, raw, with the failing columns listed in `reasons`."""
+def _missing_readings(silver: DataFrame) -> dict:
+    """Per column gold needs, whether its raw value reads as NULL or NaN."""
     readings = _gold_readings(silver)
     missing = {c: readings[c].isNull() for c in readings}
     for c in ("units_purchased", "total_price"):
         missing[c] = missing[c] | F.isnan(readings[c])
+    return missing
+
+
+def complete_sales(silver: DataFrame) -> DataFrame:
+    """The raw silver rows that gold keeps."""
+    for missing in _missing_readings(silver).values():
+        silver = silver.where(~missing)
+    return silver
+
+
+def gold_rejects(silver: DataFrame) -> DataFrame:
+    """Silver rows gold drops, raw, with the failing columns listed in `reasons`."""
+    missing = _missing_readings(silver)
     order = ("customer_id", "units_purchased", "total_price", "order_date")
     reasons = F.filter(F.array(*[F.when(missing[c], F.lit(c)) for c in order]), lambda r: r.isNotNull())
     return silver.withColumn("reasons", reasons).where(F.size("reasons") > 0)

@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 SALT = "__salt"
 
 
+def hot_keys(df: DataFrame, key: str, share: float = 0.02) -> list:
+    """The values of `key` that at least `share` of all rows carry: 1/share of them at most."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    return [r[key] for r in counts.where(F.col("count") >= df.count() * share).collect()]
+
+
 def balanced_join(
     large: DataFrame,
     small: DataFrame,

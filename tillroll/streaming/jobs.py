@@ -150,7 +150,8 @@ def start_sales_gold_stream(
     re-delivery arriving later adds no second gold row; the surviving rows
     are cleaned exactly as the batch gold job cleans them.
 
-    By default every silver row seen is remembered, which is exact and
+    Rows that gold would drop are left out before they are remembered. By
+    default every other silver row seen is, which is exact and
     lets the state grow with the data. `remember_for` (for example
     "90 days") bounds it instead: rows are remembered for that long after
     their `loaded_at`, so only a re-delivery landing later than that adds
@@ -163,11 +164,11 @@ def start_sales_gold_stream(
     catalog.create_sink_table(spark, database, "customers_sales_gold", schema, table_path)
     sales = _parquet_stream(spark, landing_dir, SALE_RECORDS_SCHEMA, max_files_per_trigger)
     if remember_for is None:
-        silver = ops.customer_sales(customers, sales, hot_keys=hot_customers)
+        silver = ops.complete_sales(ops.customer_sales(customers, sales, hot_keys=hot_customers))
         distinct = silver.dropDuplicates(list(ops.SALES_SILVER_COLUMNS))
     else:
         sales = sales.withWatermark("loaded_at", remember_for)
-        silver = _customer_sales_keeping(customers, sales, "loaded_at")
+        silver = ops.complete_sales(_customer_sales_keeping(customers, sales, "loaded_at"))
         distinct = silver.dropDuplicatesWithinWatermark(list(ops.SALES_SILVER_COLUMNS)).drop("loaded_at")
     gold = ops.sales_gold(distinct)
     return _start(gold, table_path, checkpoint, available_now=available_now)
@@ -208,62 +209,34 @@ def start_orders_by_state_stream(
     return _start(routed, table_path, checkpoint, partition_by=["state"], available_now=available_now)
 
 
-STATE_COLUMNS = (
-    "resource_type",
-    "identifier",
-    "properties",
-    "policy",
-    "last_change_id",
-    "last_changed_at",
-    "deleted",
-)
+START_TABLE = "configuration_start"
+APPLIED_TABLE = "configuration_applied"
+APPLIED_COLUMNS = ("resource_type", "identifier", "changed_at", "change_id", "action", "properties", "policy")
 
+# The configuration before the stream, overlaid with the latest change of each resource.
+CONFIGURATION_SQL = """SELECT resource_type, identifier,
+  CASE WHEN latest IS NULL THEN s.properties ELSE latest.properties END AS properties,
+  CASE WHEN latest IS NULL THEN s.policy ELSE latest.policy END AS policy,
+  coalesce(latest.change_id, s.last_change_id) AS last_change_id
+FROM {start} s FULL OUTER JOIN (
+  SELECT resource_type, identifier, max(struct(changed_at, change_id, action, properties, policy)) AS latest
+  FROM {applied} GROUP BY resource_type, identifier
+) USING (resource_type, identifier)
+WHERE latest IS NULL OR latest.action <> 'delete'"""
 
-def merge_change_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Folds a batch of changes into the configuration state.
 
-    Per key the change with the greatest (changed_at, change_id) wins over
-    the state's own last change, so late, reordered and redelivered changes
-    give the same state as applying the whole log in order, and merging the
-    same batch twice changes nothing. Deletes stay as tombstones so an
-    older change arriving later cannot bring a deleted resource back.
-    """
-    deciding = config_ops.deciding_changes(batch, ("create", "update", "delete")).select(
-        "resource_type",
-        "identifier",
-        F.col("changed_at").alias("c_at"),
-        F.col("change_id").alias("c_id"),
-        F.col("action").alias("c_action"),
-        F.col("properties").alias("c_properties"),
-        F.col("policy").alias("c_policy"),
-    )
-    merged = state.join(deciding, ["resource_type", "identifier"], "full_outer")
-    newer = F.col("c_id").isNotNull() & (
-        F.col("last_change_id").isNull()
-        | (F.struct("c_at", "c_id") > F.struct("last_changed_at", "last_change_id"))
-    )
-    return merged.select(
-        "resource_type",
-        "identifier",
-        F.when(newer, F.col("c_properties")).otherwise(F.col("properties")).alias("properties"),
-        F.when(newer, F.col("c_policy")).otherwise(F.col("policy")).alias("policy"),
-        F.when(newer, F.col("c_id")).otherwise(F.col("last_change_id")).alias("last_change_id"),
-        F.when(newer, F.col("c_at")).otherwise(F.col("last_changed_at")).alias("last_changed_at"),
-        F.when(newer, F.col("c_action") == "delete").otherwise(F.coalesce("deleted", F.lit(False))).alias("deleted"),
-    )
+def _empty_applied(spark: SparkSession, database: str) -> None:
+    fields = "resource_type string, identifier string, changed_at timestamp, change_id bigint, action string, properties string, policy string, batch bigint"
+    catalog.publish_partitioned(spark.createDataFrame([], fields), database, APPLIED_TABLE, ["batch"])
 
 
-def _publish_state(state: DataFrame, database: str) -> None:
-    visible = ["resource_type", "identifier", "properties", "policy", "last_change_id"]
-    catalog.publish_views(
-        state,
-        database,
-        "configuration_state",
-        {
-            "configuration_state": (list(STATE_COLUMNS), None),
-            config_ops.CONFIG_TABLE: (visible, "NOT `deleted`"),
-        },
-    )
+def compact_configuration(spark: SparkSession, database: str) -> None:
+    """Takes the applied changes into the start table, so that readers of the configuration merge less.
+
+    Changes that are still listed when a run stops midway are merged again, which changes nothing.
+    """
+    catalog.publish_table(spark.table(catalog.qualified(database, config_ops.CONFIG_TABLE)), database, START_TABLE)
+    _empty_applied(spark, database)
 
 
 def start_config_changes_stream(
@@ -275,35 +248,35 @@ def start_config_changes_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     trigger_interval: str = "1 minute",
+    compact_every: int = 100,
 ) -> StreamingQuery:
     """Applies configuration changes landing as Parquet files to the configuration table.
 
     `start` holds the configuration before any change (resource_type,
-    identifier, properties, policy); it is used only when no state exists
-    yet, so a restart continues from the saved state. Each micro-batch is
-    merged by `merge_change_batch` and published atomically; a batch
-    replayed after a failure merges to the same state.
+    identifier, properties, policy); it is stored on the first run only. The
+    state store keeps each resource's change with the greatest (changed_at,
+    change_id), deletes included, so late, reordered and redelivered changes
+    don't count. A batch writes the resources it touches to a partition of its
+    own, which a replay after a failure replaces. Its work follows its own
+    size, not that of the configuration. `configuration` shows the merged
+    result at any time; every `compact_every` batches it becomes the new start.
     """
-    catalog.ensure_database(spark, database)
-    existing = set(catalog.table_names(spark, database))
-    if "configuration_state" not in existing:
-        initial = start.select(
-            "resource_type",
-            "identifier",
-            "properties",
-            "policy",
-            F.lit(None).cast("bigint").alias("last_change_id"),
-            F.lit(None).cast("timestamp").alias("last_changed_at"),
-            F.lit(False).alias("deleted"),
-        )
-        _publish_state(initial, database)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        state = session.table(catalog.qualified(database, "configuration_state"))
-        _publish_state(merge_change_batch(state, batch), database)
+    existing = set(catalog.table_names(spark, catalog.ensure_database(spark, database)))
+    if config_ops.CONFIG_TABLE not in existing:
+        initial = start.select(*config_ops.CONFIG_COLUMNS, F.lit(None).cast("bigint").alias("last_change_id"))
+        catalog.publish_table(initial, database, START_TABLE)
+        _empty_applied(spark, database)
+        tables = {"start": catalog.qualified(database, START_TABLE), "applied": catalog.qualified(database, APPLIED_TABLE)}
+        spark.sql(f"CREATE VIEW {catalog.qualified(database, config_ops.CONFIG_TABLE)} AS {CONFIGURATION_SQL.format(**tables)}")
+
+    def apply(touched: DataFrame, batch_id: int) -> None:
+        rows = touched.select(*APPLIED_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch"))
+        catalog.replace_partitions(rows, database, APPLIED_TABLE)
+        if batch_id % compact_every == compact_every - 1:
+            compact_configuration(touched.sparkSession, database)
 
     changes = _parquet_stream(spark, landing_dir, CONFIG_CHANGES_SCHEMA, max_files_per_trigger)
-    writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    latest = config_ops.deciding_changes(changes, ("create", "update", "delete"))
+    writer = latest.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
     return writer.start()
