@@ -44,6 +44,7 @@ PAIRS = [
     (retail.order_dates_utc, retail_sql.ORDER_DATES_UTC_SQL),
     (retail.large_order_flags, retail_sql.LARGE_ORDER_FLAGS_SQL),
     (retail.sales_load_delay, retail_sql.SALES_LOAD_DELAY_SQL),
+    (retail.products_bought_together, retail_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (retail.load_sales_bronze, retail_sql.LOAD_SALES_BRONZE_SQL),
     (retail.load_orders_bronze, retail_sql.LOAD_ORDERS_BRONZE_SQL),
     (config.latest_actual_config, config_sql.LATEST_ACTUAL_CONFIG_SQL),

@@ -158,6 +158,16 @@ def role_policy_drift(desired: DataFrame, current: DataFrame) -> DataFrame:
     return roles.withColumn("policy_name", F.explode(names)).select("resource_id", "policy_name", status.alias("status"))
 
 
+def same_properties(a: str, b: str) -> Column:
+    """Whether two columns hold JSON-equal values; false for NULL or invalid text."""
+    return F.coalesce(json_equal(a, b), F.lit(False))
+
+
+def same_policy(a: str, b: str) -> Column:
+    """Whether two columns both hold no policy or policies that grant the same; false for invalid text."""
+    return (F.col(a).isNull() & F.col(b).isNull()) | F.coalesce(policy_equal(a, b), F.lit(False))
+
+
 def drift(desired: DataFrame, current: DataFrame) -> DataFrame:
     """Every declared resource labelled missing, drifted or in_sync, with its current row.
 
@@ -165,12 +175,10 @@ def drift(desired: DataFrame, current: DataFrame) -> DataFrame:
     or policy-equal policies; invalid JSON on either side is drift.
     """
     m = with_current(desired, current, "left")
-    props_ok = F.coalesce(json_equal("properties", "cur_properties"), F.lit(False))
-    both_none = F.col("policy").isNull() & F.col("cur_policy").isNull()
-    policy_ok = both_none | F.coalesce(policy_equal("policy", "cur_policy"), F.lit(False))
+    properties_ok = same_properties("properties", "cur_properties")
     status = (
         F.when(F.col("cur_identifier").isNull(), F.lit(MISSING))
-        .when(props_ok & policy_ok, F.lit(IN_SYNC))
+        .when(properties_ok & same_policy("policy", "cur_policy"), F.lit(IN_SYNC))
         .otherwise(F.lit(DRIFTED))
     )
     return m.withColumn("status", status)
@@ -286,6 +294,12 @@ def reconcile(labelled: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def requested_members(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """The users whose account and exact login were requested for a group: group_name and the user's columns, each once."""
+    asked = requests.select("group_name", "account_id", "user_name").distinct()
+    return asked.join(users.dropDuplicates(["user_id"]), ["account_id", "user_name"])
+
+
 def group_members(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Per requested (group, account): JSON list of the requested users' ids.
 

@@ -345,3 +345,24 @@ def promotion_usage(orders: DataFrame) -> DataFrame:
         F.sum("qty").alias("total_qty"),
         F.try_divide(F.sum("disc"), F.sum("n_disc")).alias("avg_disc"),
     )
+
+
+def products_bought_together(gold: DataFrame, one_in: int = 10_000) -> DataFrame:
+    """Pairs of products that at least one in `one_in` baskets holds, with how much more often than chance (lift).
+
+    A basket is what a customer paid for on one day; refunds and sales without
+    a product name don't count. Products that are too rare themselves can't be
+    in such a pair and leave before pairs are formed.
+    """
+    bought = gold.where("total_price > 0 AND product_name IS NOT NULL").select("customer_id", "order_date", "product_name").distinct()
+    n_all = bought.select("customer_id", "order_date").distinct().count()
+    often = F.col("n_baskets") * one_in >= n_all
+    products = bought.groupBy("product_name").agg(F.count("*").alias("n_baskets")).where(often)
+    held = bought.join(products, "product_name")
+    a, b = (
+        held.select("customer_id", "order_date", F.col("product_name").alias(f"product_{x}"), F.col("n_baskets").alias(f"n_{x}")) for x in "ab"
+    )
+    pairs = a.join(b, ["customer_id", "order_date"]).where("product_a < product_b")
+    lift = F.col("n_baskets") * F.lit(float(n_all)) / F.col("n_a") / F.col("n_b")
+    counted = pairs.groupBy("product_a", "product_b", "n_a", "n_b").agg(F.count("*").alias("n_baskets")).where(often)
+    return counted.select("product_a", "product_b", "n_baskets", lift.alias("lift"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import audit
 from tillroll.operators import config as ops
 from tillroll.sources import catalog
 from tillroll.sources.catalog import Listener
@@ -193,3 +194,24 @@ def group_membership_patches(spark: SparkSession, source_dir: str) -> DataFrame:
 def storage_configuration_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Provider identifiers of declared storage configurations, found by their bucket name."""
     return ops.storage_exports(_desired(spark, source_dir), _current(spark, source_dir))
+
+
+def drift_patches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per drifted resource, the JSON patch that changes only what differs from the manifest."""
+    return audit.drift_patches(_desired(spark, source_dir), _current(spark, source_dir))
+
+
+def policy_scopes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the reported policy of each declared one grants more, less or the same."""
+    return audit.policy_scopes(_desired(spark, source_dir), _current(spark, source_dir))
+
+
+def capture_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which logged version each provider capture should have shown, and whether it did."""
+    return audit.capture_audit(_actual(spark, source_dir), _changes(spark, source_dir))
+
+
+def access_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who hold workspace permissions through a declared group, inactive ones included."""
+    requests, users = read_source(spark, source_dir, "group_requests"), read_source(spark, source_dir, "account_users")
+    return audit.access_review(_desired(spark, source_dir), _current(spark, source_dir), requests, users)

@@ -665,3 +665,8 @@ def gold_sales_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 def promotion_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many orders used each promotion code, and the quantity and discount given."""
     return ops.promotion_usage(read_source(spark, source_dir, "sales_orders"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str, one_in: int = 10_000) -> DataFrame:
+    """Pairs of products that customers often buy on one day."""
+    return ops.products_bought_together(sales_gold_rows(spark, source_dir), one_in)

@@ -255,3 +255,14 @@ PROMOTION_USAGE_SQL = f"""SELECT p.promo_code, count(DISTINCT order_number) AS n
 FROM (SELECT order_number, number_of_line_items, unnest(promo_info) AS p
       FROM (SELECT DISTINCT ON (order_number) * FROM sales_orders))
 GROUP BY p.promo_code"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""WITH bought AS (
+  SELECT DISTINCT customer_id, order_date, product_name FROM ({CUSTOMER_SALES_GOLD_SQL})
+  WHERE total_price > 0 AND product_name IS NOT NULL
+), baskets AS (SELECT count(*) AS n FROM (SELECT DISTINCT customer_id, order_date FROM bought)),
+products AS (SELECT product_name, count(*) AS n FROM bought GROUP BY product_name)
+SELECT a.product_name AS product_a, b.product_name AS product_b, count(*) AS n_baskets,
+  count(*) * any_value(baskets.n)::DOUBLE / any_value(pa.n) / any_value(pb.n) AS lift
+FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.order_date = b.order_date AND a.product_name < b.product_name
+JOIN products pa ON pa.product_name = a.product_name JOIN products pb ON pb.product_name = b.product_name, baskets
+GROUP BY a.product_name, b.product_name HAVING count(*) * 10000 >= any_value(baskets.n)"""
