@@ -7,8 +7,9 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tillroll.llm import fingerprints, html_text, language, licenses, mixing, neighbours, packing, quality, token_files
+from tillroll.llm import fingerprints, html_text, language, licenses, mixing, neighbours, packing, quality, token_files, tokens
 from tillroll.llm.tokens import TextEncoder, tokenizer_path
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, size string"
@@ -29,15 +30,33 @@ def nothing(spark):
 
 
 def whole_ids(name, texts, end):
-    encoder = TextEncoder(tokenizer_path(name))
-    return [np.append(np.frombuffer(ids, "<u4"), end).tolist() for ids in encoder.encode_whole([t or "" for t in texts])]
+    """The ids that the tokenizers library itself gives each whole text."""
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, end] for t in texts]
+
+
+ODD_TEXTS = [
+    "a <|endoftext|> b", "<|ENDOFTEXT|>", "\n\n a", "a \n b", "a  b", " a", "  a ", "a\n \nb", "e\u0301 \u0301a \u00b2 \u00bd\u00bda",
+    "\u6c49\u5b57 \u8868 12", "a\x1c b\x1f \x01 c\x01d", "", "a\u00a0b \u2028 c", "\ufb05 \u00df \u0130 \u0391\u03a3 \u03a3", "x'S x's don't 'll", "\U0001f642 \U0001f642a",
+]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_word_wise_ids_equal_whole_text_ids(documents, name):
-    texts = [r.text or "" for r in documents.collect()]
+def test_ids_equal_those_of_the_library(documents, name):
+    texts = [r.text or "" for r in documents.collect()] + ODD_TEXTS
     encoder = TextEncoder(tokenizer_path(name))
-    assert encoder.encode(texts) == encoder.encode(texts) == encoder.encode_whole(texts)
+    expected = [np.array(ids[:-1], "<u4").tobytes() for ids in whole_ids(name, texts, 0)]
+    assert encoder.pattern is not None
+    assert encoder.encode(texts) == encoder.encode(texts) == expected
+
+
+def test_ids_stay_right_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 50)
+    monkeypatch.setattr(tokens, "KNOWN_PIECES", 50)
+    encoder, texts = TextEncoder(tokenizer_path("byte_bpe_50k.json")), [f"word{i} Other{i}, x" for i in range(300)]
+    for lo in range(0, 300, 10):
+        assert encoder.encode(texts[lo : lo + 10]) == encoder.encode_whole(texts[lo : lo + 10])
+    assert len(encoder.words) < 200 and len(encoder.pieces) < 200
 
 
 def test_packing_holds_every_id_once(documents, nothing):

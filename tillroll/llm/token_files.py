@@ -125,7 +125,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                         [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "start", "n_tokens", "ids"]
                     )
 
-    return files.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    # A count given keeps adaptive execution from reading many files in one task.
+    return files.repartition(max(1, files.count()), "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def shared_folder(spark: SparkSession) -> str:

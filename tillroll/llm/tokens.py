@@ -2,34 +2,80 @@
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 from tillroll.llm.textbytes import slices
 
-KNOWN_WORDS = 500_000
+# Words and pieces of words kept in memory by one Python worker.
+KNOWN_WORDS = 400_000
+KNOWN_PIECES = 600_000
 ROWS_AT_ONCE = 512
 
+# How tokenizers that work on bytes divide a text unless they say otherwise.
+BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# Below this character, Latin, Greek and Cyrillic, all versions of Unicode agree on what is a letter.
+SETTLED = "\u0530"
+
 
 def tokenizer_path(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def piece_pattern(tokenizer: dict) -> str | None:
+    """The pattern whose matches a byte-level tokenizer encodes one by one; None if it divides texts otherwise."""
+    match tokenizer["pre_tokenizer"]:
+        case {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}:
+            return BYTE_LEVEL_PIECES
+        case {
+            "type": "Sequence",
+            "pretokenizers": [
+                {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {"Regex": pattern}},
+                {"type": "ByteLevel", "use_regex": False, "add_prefix_space": False},
+            ],
+        }:
+            return pattern
+    return None
+
+
+# Rules that Python's own functions follow too, as long as no sigma is lowered.
+PLAIN_NORMALIZER = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+
+
+def byte_characters() -> dict[int, int]:
+    """The printable character that stands for each byte in byte-level vocabularies, by the byte's value."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return dict(zip(printable, printable, strict=True)) | {b: 256 + i for i, b in enumerate(others)}
+
+
+def forget(known: dict[str, bytes], most: int) -> dict[str, bytes]:
+    """When more than `most` are known, the half learned first, as common words are met early."""
+    return known if len(known) <= most else dict(islice(known.items(), most // 2))
+
+
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit token ids, without special tokens.
-
-    The pre-tokenisation rules of the word-based and byte-based vocabularies
-    end a token wherever a space follows a visible character, so a text's ids
-    are those of its words, each with the space before it. Ids of known words
-    come from memory, which holds about KNOWN_WORDS of them; when it is full,
-    the quarter learned first stays, as common words are met early. Texts with
-    other white space next to a space are encoded as they are.
+    """Encodes texts to little-endian unsigned 32-bit token ids as the tokenizers library does, without special tokens added.
+
+    A tokenizer first divides a text into pieces, about words, and encodes each
+    alone. Ids of known pieces come from memory, and so do those of whole words
+    with the space before them. Texts that hold a token added to the
+    vocabulary, such as an end mark, go through the library as they are.
     """
 
     MARK = "\x01"
@@ -39,60 +85,78 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.mark = np.frombuffer(self.encode_whole([f" {self.MARK}"])[0], "<u4")
-        self.stops = dict(zip(",.", self.encode_whole([",", "."]), strict=True))
-        self.known: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        pattern = piece_pattern(rules)
+        # White space as Unicode defines it; \s differs between libraries.
+        self.pattern = pattern and regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+        self.added = {token["content"][:2] for token in rules["added_tokens"]}
+        self.normalizer, self.model = self.tokenizer.normalizer, self.tokenizer.model
+        self.is_plain = (rules["normalizer"] or {}).get("normalizers") == PLAIN_NORMALIZER
+        self.characters = byte_characters()
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.mark = b"".join(self._pieces(f" {self.MARK}")) if self.pattern else b""
 
     def encode_whole(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _normalized(self, text: str) -> str:
+        if self.normalizer is None:
+            return text
+        if self.is_plain and "\u03a3" not in text:
+            # White space isn't replaced: it is in no piece.
+            return unicodedata.normalize("NFC", text).lower()
+        return self.normalizer.normalize_str(text)
+
+    def _pieces(self, text: str) -> list[bytes]:
+        """The ids of each piece of a text."""
+        pieces = self.pattern.findall(self._normalized(text))
+        found = list(map(self.pieces.get, pieces))
+        if None in found:
+            for i, piece in enumerate(pieces):
+                if found[i] is None:
+                    spelled = piece.encode().decode("latin-1").translate(self.characters)
+                    found[i] = self.pieces[piece] = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        return found
+
+    def _by_pieces(self, text: str) -> bytes:
+        return b"".join(self._pieces(text)) if not text or max(text) < SETTLED else self.encode_whole([text])[0]
+
     def _learn(self, words: set[str]) -> None:
-        """Adds words to memory, encoded in one text with a mark after each."""
-        stopped = {w for w in words if w[-1] in self.stops and w[:-1].isalpha()}
-        plain = words - stopped
-        plain.update(w[:-1] for w in stopped if w[:-1] not in self.known)
-        marked = [w for w in plain if self.MARK in w]
-        self.known.update(zip(marked, self.encode_whole([" " + w for w in marked]), strict=True))
-        plain = list(plain.difference(marked))
-        if plain:
-            text = "".join(f" {w} {self.MARK}" for w in plain)
-            data = self.encode_whole([text])[0]
-            ends = np.flatnonzero(np.frombuffer(data, "<u4") == self.mark[-1]) + 1
-            starts = [0, *(4 * ends[:-1]).tolist()]
-            ends = (4 * (ends - len(self.mark))).tolist()
-            self.known.update((w, data[i:j]) for w, i, j in zip(plain, starts, ends, strict=True))
-        self.known.update((w, self.known[w[:-1]] + self.stops[w[-1]]) for w in stopped)
+        """Adds words with the space before them to memory: all in one text, with a mark after each."""
+        plain = [w for w in words if max(w) < SETTLED and self.MARK not in w]
+        ids: list[bytes] = []
+        known = iter(plain)
+        for piece in self._pieces("".join(f" {w} {self.MARK}" for w in plain)):
+            if piece == self.mark:
+                self.words[next(known)] = b"".join(ids)
+                ids = []
+            else:
+                ids.append(piece)
+        for word in words.difference(plain):
+            self.words[word] = self._by_pieces(" " + word)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
-        if len(self.known) > KNOWN_WORDS:
-            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 4))
-        out: list[bytes | None] = []
-        waiting: list[tuple[int, list[str], list[bytes | None]]] = []
-        new: set[str] = set()
-        heads = []
+        if self.pattern is None:
+            return self.encode_whole(texts)
+        self.words, self.pieces = forget(self.words, KNOWN_WORDS), forget(self.pieces, KNOWN_PIECES)
+        divided, new = [], set()
         for text in texts:
-            head, *words = text.split(" ")
-            heads.append(head)
-            ids = list(map(self.known.get, words))
-            if None not in ids:
-                out.append(b"".join(ids))
+            if any(mark in text for mark in self.added):
+                divided.append(self.encode_whole([text])[0])
                 continue
-            unseen = {w for w, found in zip(words, ids, strict=True) if found is None}
-            if any(not w or w[0].isspace() or w[-1].isspace() for w in unseen):
-                out.append(None)
+            first, *words = text.split(" ")
+            unseen = set(words).difference(self.words)
+            # White space next to a space belongs to one piece with it.
+            if first[-1:].isspace() or any(not w or w[0].isspace() or w[-1].isspace() for w in unseen):
+                divided.append(self._by_pieces(text))
             else:
-                waiting.append((len(out), words, ids))
-                out.append(b"")
+                divided.append((first, words))
                 new |= unseen
         self._learn(new)
-        for i, words, ids in waiting:
-            out[i] = b"".join([self.known[w] if found is None else found for w, found in zip(words, ids, strict=True)])
-        whole = [i for i, head in enumerate(heads) if out[i] is None or head[-1:].isspace() or not head]
-        for i in whole:
-            heads[i], out[i] = texts[i], b""
-        return [head + rest for head, rest in zip(self.encode_whole(heads), out, strict=True)]
+        return [d if isinstance(d, bytes) else self._by_pieces(d[0]) + b"".join(map(self.words.__getitem__, d[1])) for d in divided]
 
 
 @cache
