@@ -20,8 +20,11 @@ WINDOW = 5
 INNER = 2
 KEPT = 64
 
-# Longer words, and text without spaces, are read in pieces of this length.
-PIECE = r"[^\x20\x09-\x0D]{1,16}"
+# A word; in longer runs of characters, such as text written without spaces, every character is one
+# until the last 16, so that an edit leaves the words behind it as they are.
+WORD = r"[^\x20\x09-\x0D]{1,16}+(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
+# Precision of the bounds between ranges of doc_id, the same for tables of any size.
+RANGE_ACCURACY = 10_000
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -58,7 +61,30 @@ def anchors(text: Column) -> Column:
         enough = F.when(F.size(words) >= WINDOW, found)
         return _let(enough, lambda syncmers: F.when(F.size(syncmers) > 0, syncmers).otherwise(whole))
 
-    return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), of_words)
+    return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0)), of_words)
+
+
+def fingerprint(found: Column) -> Column:
+    """An array of anchors as text: position and hash of each in hexadecimal, as one number, joined by commas."""
+    return F.array_join(
+        F.transform(
+            found,
+            lambda a: F.hex(F.shiftleft(a["position"].cast("long"), 32).bitwiseOR(a["hash"].cast("long").bitwiseAND(0xFFFFFFFF))),
+        ),
+        ",",
+    )
+
+
+def fingerprint_anchors(text: Column) -> Column:
+    """The array of anchors that a fingerprint's text stands for."""
+    numbers = F.transform(F.filter(F.split(text, ","), lambda x: x != ""), lambda x: F.conv(x, 16, 10).cast("long"))
+    return F.transform(
+        numbers,
+        lambda n: F.struct(
+            F.shiftright(n, 32).cast("int").alias("position"),
+            F.shiftright(F.shiftleft(n, 32), 32).cast("int").alias("hash"),
+        ),
+    )
 
 
 def digest(found: Column) -> Column:
@@ -165,7 +191,7 @@ def with_next(documents: DataFrame) -> DataFrame:
     key = F.coalesce(F.col("doc_id"), F.lit(-(2**63)))
     ranges = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / ranges for i in range(1, ranges + 1)]
-    found = documents.agg(F.percentile_approx(key, shares, 100 * ranges), F.max(key)).first()
+    found = documents.agg(F.percentile_approx(key, shares, RANGE_ACCURACY), F.max(key)).first()
     cuts = sorted({*(found[0] or [0]), found[1] or 0})
     place = F.col("_place")
     own = F.struct(place.alias("range"), F.lit(False).alias("guest"))
@@ -187,9 +213,10 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
 
     Takes doc_id and text; other columns are ignored and NULL text is empty.
     The edited text has its last floor(n_chars / 3) characters replaced by the
-    first as many of the next document in descending doc_id order. All anchors
-    are returned with their positions, and a short digest of them as
-    fingerprint.
+    first as many of the next document in descending doc_id order. A
+    fingerprint holds all anchors with their positions; fingerprint_anchors
+    reads it back, and likeness compares two. `digest` is a short key of the
+    document's own.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     moved = F.floor(F.col("n_chars") / 3).cast("int")
@@ -197,12 +224,11 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
 
     def compared(own: Column, changed: Column, following: Column) -> Column:
         return F.struct(
-            digest(own).alias("fingerprint"),
-            digest(changed).alias("edited_fingerprint"),
+            fingerprint(own).alias("fingerprint"),
+            fingerprint(changed).alias("edited_fingerprint"),
             likeness(own, changed).alias("near_edited"),
             likeness(own, following).alias("near_next"),
-            own.alias("anchors"),
-            changed.alias("edited_anchors"),
+            digest(own).alias("digest"),
         )
 
     found = F.array(anchors(F.col("text")), anchors(F.col("edited")), anchors(F.col("next_text")))
