@@ -72,6 +72,16 @@ def test_rows_without_an_id_follow_their_copies(spark):
     assert found == [(4, 1, 4, 2), (4, 1, 4, 2), (None, 0, None, 0), (None, 1, 4, 2), (None, 1, None, 0)]
 
 
+def test_repeated_rows_and_shared_ids(spark, prose):
+    """A row given twice and a near copy have two links each; another text under the same id has none."""
+    near = prose(60, 1) + " end"
+    rows = [(3, prose(60, 1)), (3, prose(60, 1)), (5, near), (3, prose(60, 2)), (None, prose(60, 3) + " end"), (None, prose(60, 3))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, found), key=str) == [
+        (3, 56, 3, 0), (3, 56, 3, 2), (3, 56, 3, 2), (5, 57, 3, 2), (None, 56, None, 1), (None, 57, None, 1)
+    ]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

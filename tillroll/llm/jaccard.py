@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import textbytes
@@ -99,12 +99,13 @@ def _describe_sets(width: int, bands: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(lo, hi - lo),
+                        batch.column(2).slice(lo, hi - lo),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(_signed(digests[0])),
                         pa.array(_signed(digests[1])),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(_signed(keys.ravel()))),
                     ],
-                    ["doc_id", "n_shingles", "digest_a", "digest_b", "bands"],
+                    ["doc_id", "row_key", "n_shingles", "digest_a", "digest_b", "bands"],
                 )
 
     return describe
@@ -285,8 +286,14 @@ def _link_blocks(width: int, percent: int):
         )
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, waiting = ["cluster", "row_block", "column_block"], []
+        keys, waiting, last = ["cluster", "row_block", "column_block"], [], None
         for batch in batches:
+            # Rows that the table repeats follow each other; a set is compared once.
+            places = list(zip(*[batch[c] for c in [*keys, "set_id"]], strict=True))
+            batch = batch[[place != before for place, before in zip(places, [last, *places], strict=False)]]
+            last = places[-1] if places else last
+            if batch.empty:
+                continue
             changes = (batch[keys] != batch[keys].shift()).any(axis=1).to_numpy().nonzero()[0]
             for lo, hi in zip(changes, [*changes[1:], len(batch)], strict=True):
                 part = batch.iloc[lo:hi]
@@ -300,34 +307,35 @@ def _link_blocks(width: int, percent: int):
     return links
 
 
-def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Groups documents whose word shingle sets have a Jaccard similarity of `percent`/100 or more.
+def row_key(documents: DataFrame) -> Column:
+    """A number for a row's doc_id and text: different rows differ, also where they share an id or have none."""
+    return F.xxhash64(documents["doc_id"].cast("long"), documents["text"].cast("string"))
 
-    Takes doc_id and text; other columns are ignored. Words are split at
-    ASCII white space, with A-Z in lower case. Returns one row per document:
-    doc_id, n_shingles, component_id, the smallest doc_id it reaches over
-    links, and n_links, the number of other documents (rows) that are similar
-    to it. Documents without words (empty or NULL text) are linked with
-    nothing. A document with a NULL doc_id takes part only as a copy of
-    others and has the component of its copies, or NULL.
 
-    Hot groups stay spread: copies are combined before the shuffle, a key's
-    sets are linked through its smallest one, and a large cluster is compared
-    in blocks of up to about BLOCK_SHINGLES shingles and BLOCK_SETS sets.
+def duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of near_duplicates with two more columns: row_key and kept_key, the row_key of its group's first row.
+
+    The first row has the smallest doc_id; NULL comes last.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    documents = documents.select(
+        documents["doc_id"].cast("long").alias("doc_id"),
+        documents["text"].cast("string").alias("text"),
+        row_key(documents).alias("row_key"),
+    )
     described = documents.mapInArrow(
         _describe_sets(width, band_count(percent)),
-        "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>",
+        "doc_id long, row_key long, n_shingles long, digest_a long, digest_b long, bands array<long>",
     ).checkpoint()
     digest = ["digest_a", "digest_b", "n_shingles"]
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
     sets = (
         described.where("n_shingles > 0")
         .groupBy(*digest)
-        .agg(F.min("doc_id").alias("set_id"), F.first("bands").alias("bands"), F.count("*").alias("copies"))
+        .agg(first.alias("first"), F.first("bands").alias("bands"), F.count("*").alias("copies"))
+        .withColumn("set_id", F.col("first.row_key"))
         .checkpoint()
     )
-    keys = sets.where("set_id IS NOT NULL").select("set_id", F.explode("bands").alias("key"))
+    keys = sets.select("set_id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     clusters = connected_components(keys.join(shared, "key").where("set_id != low"), "set_id", "low")
 
@@ -342,7 +350,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
     links = (
-        documents.join(placed, documents.doc_id == placed.set_id)
+        documents.join(placed, documents.row_key == placed.set_id)
         .select(
             "cluster",
             F.least("block", "other").alias("row_block"),
@@ -353,29 +361,52 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             "text",
         )
         .repartition("cluster", "row_block", "column_block")
-        .sortWithinPartitions("cluster", "row_block", "column_block")
+        .sortWithinPartitions("cluster", "row_block", "column_block", "set_id")
         .mapInPandas(_link_blocks(width, percent), "a long, b long, n_links long")
         .checkpoint()
     )
     linked = connected_components(links, "a", "b")
+    named = linked.join(sets.select("set_id", "first"), linked.node == F.col("set_id")).select("node", "root", "first")
+    groups = named.join(named.groupBy("root").agg(F.min("first").alias("lead")), "root").select("node", "lead")
     counts = links.where("b IS NULL").groupBy("a").agg(F.sum("n_links").alias("others"))
-    named = (
-        sets.join(linked, sets.set_id == linked.node, "left")
+    found = (
+        sets.join(groups, sets.set_id == groups.node, "left")
         .join(counts, sets.set_id == counts.a, "left")
         .select(
             *digest,
-            F.coalesce("root", "set_id").alias("component_id"),
+            F.coalesce("lead", "first").alias("lead"),
             (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
         )
     )
-    return described.join(named, digest, "left").select(
+    return described.join(found, digest, "left").select(
         "doc_id",
         "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.when(F.col("lead").isNull(), F.col("doc_id")).otherwise(F.col("lead.doc_id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        "row_key",
+        F.coalesce("lead.row_key", "row_key").alias("kept_key"),
     )
 
 
+def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Groups documents whose word shingle sets have a Jaccard similarity of `percent`/100 or more.
+
+    Takes doc_id and text; other columns are ignored. Words are split at
+    ASCII white space, with A-Z in lower case. Returns one row per document:
+    doc_id, n_shingles, component_id, the smallest doc_id it reaches over
+    links, and n_links, the number of other documents (rows) that are similar
+    to it. Documents without words (empty or NULL text) are linked with
+    nothing. Rows with a NULL doc_id, and different texts under one doc_id,
+    are documents of their own; a group without any doc_id has a NULL
+    component_id.
+
+    Hot groups stay spread: copies are combined before the shuffle, a key's
+    sets are linked through its smallest one, and a large cluster is compared
+    in blocks of up to about BLOCK_SHINGLES shingles and BLOCK_SETS sets.
+    """
+    return duplicate_groups(documents, width, percent).drop("row_key", "kept_key")
+
+
 def shingle_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups all documents by sets of three-word shingles that overlap by 90 % or more."""
     return near_duplicates(read_source(spark, sf_dir, "documents"), width=3, percent=90)
