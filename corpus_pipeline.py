@@ -29,20 +29,40 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near-duplicates, once; rows without an id go."""
-    groups = jaccard.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    """Keeps the document with the smallest doc_id of each group of near-duplicates, once.
+
+    Documents without an id, or with an id that another text has too, are kept
+    unless they are near-duplicates themselves.
+    """
+    groups = jaccard.duplicate_groups(docs)
+    kept = groups.where("row_key = kept_key").select("kept_key")
+    return docs.join(kept, jaccard.row_key(docs) == kept["kept_key"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that sources meet their weights, in training order."""
-    return mixing.in_training_order(mixing.mix_sources(docs))
+    whole = docs.select("doc_id", "text", "source", F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+    return mixing.in_training_order(mixing.mix_sources(whole)).select("document.*")
+
+
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """The ids and texts of a stored table in the order they were written in; Spark itself reads large files first."""
+    texts = ["doc_id", "text"]
+    if not docs.inputFiles():
+        return docs.select(*texts)
+    stored = docs.metadataColumn("_metadata")
+    file = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        docs.select(*texts, file.alias("file"), stored["row_index"].alias("row"))
+        .repartitionByRange(tasks, "file", "row")
+        .sortWithinPartitions("file", "row")
+    )
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the documents' token ids into sequences of 2048."""
-    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=1)
+    """Packs the documents' token ids into sequences of 2048; sequence ids follow the training order."""
+    return packing.pack_documents(in_stored_order(docs), tokenizer_path("word_bpe_49k.json"), end_id=1)
 
 
 STAGES = [
