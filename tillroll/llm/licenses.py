@@ -9,6 +9,7 @@ dropped, so `GNU Lesser General Public License` is no general public license.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -188,11 +189,19 @@ class Detection(NamedTuple):
 def detect(text: str, keywords: set[str]) -> list[Detection]:
     """Matches of the rules whose keywords a lower-case text holds, without those inside stronger ones."""
     kept: list[Detection] = []
+    # Kept matches that lie in no other one; both lists rise.
+    starts: list[int] = []
+    ends: list[int] = []
     for rule in rules()[0]:
         if rule.keyword in keywords:
             for match in rule.pattern.finditer(text):
-                if not any(k.start <= match.start() and match.end() <= k.end for k in kept):
-                    kept.append(Detection(match.start(), match.end(), rule.label, rule.priority))
+                start, end = match.span()
+                before = bisect_right(starts, start)
+                if before and end <= ends[before - 1]:
+                    continue
+                kept.append(Detection(start, end, rule.label, rule.priority))
+                inner = slice(bisect_left(starts, start), bisect_right(ends, end))
+                starts[inner], ends[inner] = [start], [end]
     return sorted(kept)
 
 
