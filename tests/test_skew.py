@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import balanced_join
+from tillroll.plans import retail
 
 
 @pytest.fixture()
@@ -31,3 +32,32 @@ def test_building_the_join_starts_no_job(spark, sides):
     balanced_join(large, other, "lk", "sk", "inner")
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("join building")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.fixture()
+def sorted_joins(spark):
+    """Joins as large tables get them, in as many tasks as there are shuffle partitions."""
+    names = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def customer_drop(spark, n):
+    columns = ["customer_name", "state", "city", "loyalty_segment", "units_purchased"]
+    return spark.range(1, n + 1).select(F.col("id").cast("string").alias("customer_id"), *[F.lit("1").alias(c) for c in columns])
+
+
+def test_silver_joins_spread_a_frequent_customer_over_tasks(spark, sorted_joins):
+    # Customer 1 has nine tenths of all rows.
+    number = F.when(F.col("id") % 10 == 0, F.col("id") % 100 + 2).otherwise(1).alias("customer_id")
+    values = ["product_name", "order_date", "total_price", "order_number", "order_datetime", "number_of_line_items", "promo_info"]
+    facts = spark.range(4000).select(number, *[F.col("id").cast("string").alias(v) for v in values])
+    for join in (retail.joined_sales, retail.joined_orders):
+        joined = join(customer_drop(spark, 200), facts)
+        in_tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(in_tasks) == 4000
+        assert max(in_tasks) < 2000

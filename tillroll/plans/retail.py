@@ -25,6 +25,7 @@ from tillroll.functions.parsing import (
     tidy_name,
 )
 from tillroll.operators import retail as ops
+from tillroll.operators.skew import hot_keys
 from tillroll.sources import catalog
 from tillroll.sources.catalog import Listener
 from tillroll.sources.tables import read_customer_csv, read_customers, read_source
@@ -50,30 +51,49 @@ def _stored(spark: SparkSession, database: str, name: str) -> DataFrame:
 # --- sources as silver sees them -------------------------------------------
 
 
-def sales_silver_rows(spark: SparkSession, source_dir: str, hot_customers: Sequence[int] = ()) -> DataFrame:
+def frequent_customers(facts: DataFrame) -> list[int]:
+    """The customers with at least one in 200 of the rows, counted now.
+
+    A join on the customer would bring all rows of one to a single task, whose
+    memory would grow with the table.
+    """
+    return hot_keys(facts, "customer_id", share=0.005)
+
+
+def joined_sales(customers: DataFrame, sales: DataFrame, hot_customers: Sequence[int] | None = None) -> DataFrame:
+    """`customer_sales` with the rows of `hot_customers`, by default the frequent ones, spread over tasks."""
+    return ops.customer_sales(customers, sales, frequent_customers(sales) if hot_customers is None else hot_customers)
+
+
+def joined_orders(customers: DataFrame, orders: DataFrame, hot_customers: Sequence[int] | None = None) -> DataFrame:
+    """`customer_orders` with the rows of `hot_customers`, by default the frequent ones, spread over tasks."""
+    return ops.customer_orders(customers, orders, frequent_customers(orders) if hot_customers is None else hot_customers)
+
+
+def sales_silver_rows(spark: SparkSession, source_dir: str, hot_customers: Sequence[int] | None = None) -> DataFrame:
     """Sales silver computed from the sources, not stored.
 
-    Rows of `hot_customers` are spread over tasks in the join.
+    Rows of `hot_customers` are spread over tasks in the join; without them
+    the customers with many sales are looked up first.
     """
-    sales = read_source(spark, source_dir, "sale_records")
-    return ops.customer_sales(read_customers(spark, source_dir), sales, hot_keys=hot_customers)
+    return joined_sales(read_customers(spark, source_dir), read_source(spark, source_dir, "sale_records"), hot_customers)
 
 
 def orders_silver_rows(
     spark: SparkSession,
     source_dir: str,
     states: Sequence[str] | None = None,
-    hot_customers: Sequence[int] = (),
+    hot_customers: Sequence[int] | None = None,
 ) -> DataFrame:
     """Orders silver computed from the sources, not stored.
 
     With `states`, only orders of customers in those states are joined.
     """
     customers = read_customers(spark, source_dir, states)
-    return ops.customer_orders(customers, read_source(spark, source_dir, "sales_orders"), hot_keys=hot_customers)
+    return joined_orders(customers, read_source(spark, source_dir, "sales_orders"), hot_customers)
 
 
-def deduplicated_sales_rows(spark: SparkSession, source_dir: str, hot_customers: Sequence[int] = ()) -> DataFrame:
+def deduplicated_sales_rows(spark: SparkSession, source_dir: str, hot_customers: Sequence[int] | None = None) -> DataFrame:
     """Sales silver without whole-row duplicates (the same rows whether or not any existed)."""
     return sales_silver_rows(spark, source_dir, hot_customers).distinct()
 
@@ -179,7 +199,7 @@ def dedupe_sales_silver(
 # --- gold --------------------------------------------------------------------
 
 
-def sales_gold_rows(spark: SparkSession, source_dir: str, hot_customers: Sequence[int] = ()) -> DataFrame:
+def sales_gold_rows(spark: SparkSession, source_dir: str, hot_customers: Sequence[int] | None = None) -> DataFrame:
     """Sales gold computed from the sources, not stored."""
     return ops.sales_gold(deduplicated_sales_rows(spark, source_dir, hot_customers))
 
@@ -301,7 +321,8 @@ def orphan_sales(
     spark: SparkSession, source_dir: str, database: str = RETAIL_DATABASE, listener: Listener | None = None
 ) -> DataFrame:
     """Stores the sales no customer matches (the silver join drops them) in quarantine."""
-    rows = ops.orphans(read_source(spark, source_dir, "sale_records"), read_customers(spark, source_dir))
+    facts = read_source(spark, source_dir, "sale_records")
+    rows = ops.orphans(facts, read_customers(spark, source_dir), frequent_customers(facts))
     catalog.publish_table(rows, database, "sales_orphans", listener)
     return _stored(spark, database, "sales_orphans")
 
@@ -310,7 +331,8 @@ def orphan_orders(
     spark: SparkSession, source_dir: str, database: str = RETAIL_DATABASE, listener: Listener | None = None
 ) -> DataFrame:
     """Stores the orders no customer matches in quarantine."""
-    rows = ops.orphans(read_source(spark, source_dir, "sales_orders"), read_customers(spark, source_dir))
+    facts = read_source(spark, source_dir, "sales_orders")
+    rows = ops.orphans(facts, read_customers(spark, source_dir), frequent_customers(facts))
     catalog.publish_table(rows, database, "orders_orphans", listener)
     return _stored(spark, database, "orders_orphans")
 
