@@ -541,7 +541,7 @@ def refresh_retail(
     database: str = RETAIL_DATABASE,
     states: Sequence[str] = ops.DEFAULT_STATES,
     listener: Listener | None = None,
-    hot_customers: Sequence[int] = (),
+    hot_customers: Sequence[int] | None = None,
 ) -> DataFrame:
     """Rebuilds the ten retail tables in dependency order and returns their row counts.
 
@@ -553,8 +553,8 @@ def refresh_retail(
     and orders branches) run as concurrent Spark jobs. Every table is
     published atomically, so a rerun after a stop at any point starts over
     without cleanup and gives the same tables; versions a stopped run left
-    unreferenced are dropped first. Rows of `hot_customers` are spread over
-    tasks in both joins.
+    unreferenced are dropped first. Rows of `hot_customers` (by default the
+    customers with many rows) are spread over tasks in both joins.
     """
     catalog.ensure_database(spark, database)
     state_names = ops.state_table_names(states)
@@ -572,13 +572,13 @@ def refresh_retail(
     customers = _stored(spark, database, "customers_bronze")
     run_together(
         lambda: catalog.publish_table(
-            ops.customer_sales(customers, _stored(spark, database, "sales_bronze"), hot_keys=hot_customers).distinct(),
+            joined_sales(customers, _stored(spark, database, "sales_bronze"), hot_customers).distinct(),
             database,
             "customers_sales_silver",
             listener,
         ),
         lambda: catalog.publish_table(
-            ops.customer_orders(customers, _stored(spark, database, "orders_bronze"), hot_keys=hot_customers),
+            joined_orders(customers, _stored(spark, database, "orders_bronze"), hot_customers),
             database,
             "customers_orders_silver",
             listener,
