@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators import retail as ops
 from tillroll.operators.skew import balanced_join
 from tillroll.plans import retail
 
@@ -16,7 +17,7 @@ def sides(spark):
     return large, other
 
 
-@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("salts", [1, 4, 16])
 def test_split_join_equals_plain_join(sides, how, salts):
     large, other = sides
@@ -61,3 +62,22 @@ def test_silver_joins_spread_a_frequent_customer_over_tasks(spark, sorted_joins)
         in_tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(in_tasks) == 4000
         assert max(in_tasks) < 2000
+
+
+def test_sales_by_state_spread_a_frequent_customer_over_tasks(spark, sorted_joins, monkeypatch):
+    # Made-up sales: 2,000 of one customer in one month, and one of an unknown customer.
+    rows = [(1, f"p{i}", 2.0) for i in range(2000)] + [(7, "p", 3.0)]
+    gold = spark.createDataFrame(rows, "customer_id bigint, product_name string, total_price double").withColumns(
+        {"order_date": F.lit("2020-05-01").cast("date"), "order_year": F.lit(2020), "order_month": F.lit("05")}
+    )
+    joins = []
+
+    def joined(*args):
+        joins.append(balanced_join(*args))
+        return joins[-1]
+
+    monkeypatch.setattr(ops, "balanced_join", joined)
+    result = ops.gold_sales_by_state(gold, spark.createDataFrame([(1, "CA")], "customer_id bigint, state string"), [1])
+    assert sorted(map(tuple, result.collect()), key=str) == [(2020, "05", "CA", 2000, 4000.0), (2020, "05", None, 1, 3.0)]
+    in_tasks = [r["count"] for r in joins[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_tasks) == 2001 and max(in_tasks) < 1000

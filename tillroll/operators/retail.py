@@ -322,11 +322,12 @@ def current_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def gold_sales_by_state(gold: DataFrame, current: DataFrame) -> DataFrame:
+def gold_sales_by_state(gold: DataFrame, current: DataFrame, hot_keys: Sequence = ()) -> DataFrame:
     """Monthly sales and revenue per raw state of the current customer; each sale counts once."""
     sales = gold.select("customer_id", "product_name", "order_date", "total_price", "order_year", "order_month").distinct()
+    states = current.select(F.col("customer_id").alias(_KEY), "state")
     return (
-        sales.join(current.select("customer_id", "state"), "customer_id", "left")
+        balanced_join(sales, states, "customer_id", _KEY, "left", hot_keys)
         .groupBy("order_year", "order_month", "state")
         .agg(F.count(F.lit(1)).alias("n_sales"), F.sum("total_price").alias("revenue"))
     )

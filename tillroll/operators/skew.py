@@ -36,12 +36,12 @@ def balanced_join(
 ) -> DataFrame:
     """Joins `large` to `small` on `large_key = small_key`, spreading `hot_keys` over `salts` tasks.
 
-    `how` is `inner`, `left_semi` or `left_anti` (rows of `large` kept or
-    dropped by whether a match exists). The two sides must not share column
+    `how` is `inner`, `left`, `left_semi` or `left_anti` (rows of `large` kept
+    or dropped by whether a match exists). The two sides must not share column
     names. Without hot keys this is the plain join. Building the join starts
     no Spark job, and the plan does not depend on the tables' sizes.
     """
-    if how not in ("inner", "left_semi", "left_anti"):
+    if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
     condition = F.col(large_key) == F.col(small_key)
     if not hot_keys:

@@ -679,9 +679,8 @@ def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_sales_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly gold sales and revenue per customer state."""
-    return ops.gold_sales_by_state(
-        ops.sales_gold(deduplicated_sales_rows(spark, source_dir)), current_customers(spark, source_dir)
-    )
+    hot = frequent_customers(read_source(spark, source_dir, "sale_records"))
+    return ops.gold_sales_by_state(sales_gold_rows(spark, source_dir, hot), current_customers(spark, source_dir), hot)
 
 
 def promotion_usage(spark: SparkSession, source_dir: str) -> DataFrame:
