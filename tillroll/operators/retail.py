@@ -348,22 +348,50 @@ def promotion_usage(orders: DataFrame) -> DataFrame:
     )
 
 
+def largest_baskets(sizes: list[tuple[int, int]], most: float) -> tuple[int, int]:
+    """Of (size, number of baskets) pairs, the size above which at most `most` baskets lie, and how many do."""
+    n_larger = 0
+    for size, n in sorted(sizes, reverse=True):
+        if n_larger + n > most:
+            return size, n_larger
+        n_larger += n
+    return 0, n_larger
+
+
 def products_bought_together(gold: DataFrame, one_in: int = 10_000) -> DataFrame:
     """Pairs of products that at least one in `one_in` baskets holds, with how much more often than chance (lift).
 
     A basket is what a customer paid for on one day; refunds and sales without
     a product name don't count. Products that are too rare themselves can't be
     in such a pair and leave before pairs are formed.
+
+    The pairs of a basket grow with the square of its size. So the largest
+    baskets, half as many as a pair needs, are left out at first: a pair that
+    is frequent enough must be in as many of the others. Only such pairs are
+    then looked up in the largest ones.
     """
-    bought = gold.where("total_price > 0 AND product_name IS NOT NULL").select("customer_id", "order_date", "product_name").distinct()
-    n_all = bought.select("customer_id", "order_date").distinct().count()
+    basket = ["customer_id", "order_date"]
+    bought = gold.where("total_price > 0 AND product_name IS NOT NULL").select(*basket, "product_name").distinct()
+    sizes = bought.groupBy(*basket).agg(F.count("*").alias("size")).groupBy("size").agg(F.count("*").alias("n")).collect()
+    n_all = sum(r.n for r in sizes)
+    limit, n_large = largest_baskets([(r.size, r.n) for r in sizes], n_all / one_in / 2)
+
     often = F.col("n_baskets") * one_in >= n_all
-    products = bought.groupBy("product_name").agg(F.count("*").alias("n_baskets")).where(often)
-    held = bought.join(products, "product_name")
-    a, b = (
-        held.select("customer_id", "order_date", F.col("product_name").alias(f"product_{x}"), F.col("n_baskets").alias(f"n_{x}")) for x in "ab"
-    )
-    pairs = a.join(b, ["customer_id", "order_date"]).where("product_a < product_b")
+    # Few by nature: all of them together are in a basket `one_in` times at most for each product it holds.
+    products = F.broadcast(bought.groupBy("product_name").agg(F.count("*").alias("n_baskets")).where(often))
+    held = bought.join(products, "product_name", "left_semi")
+    baskets = held.groupBy(*basket).agg(F.sort_array(F.collect_list("product_name")).alias("names"))
+    firsts = baskets.where(F.size("names") <= limit).select("names", F.posexplode("names").alias("place", "product_a"))
+    pairs = firsts.select("product_a", F.explode(F.slice("names", F.col("place") + 2, F.lit(limit))).alias("product_b"))
+    pair = ["product_a", "product_b"]
+    found = pairs.groupBy(*pair).agg(F.count("*").alias("n_small")).where((F.col("n_small") + n_large) * one_in >= n_all)
+
+    large = baskets.where(F.size("names") > limit).select(*basket, F.explode("names").alias("product_a"))
+    both = large.join(found.select(*pair), "product_a").join(large.withColumnRenamed("product_a", "product_b"), [*basket, "product_b"])
+    in_large = both.groupBy(*pair).agg(F.count("*").alias("n_in_large"))
+    total = (F.col("n_small") + F.coalesce("n_in_large", F.lit(0))).alias("n_baskets")
+    counted = found.join(in_large, pair, "left").select(*pair, total).where(often)
+    for x in "ab":
+        counted = counted.join(products.select(F.col("product_name").alias(f"product_{x}"), F.col("n_baskets").alias(f"n_{x}")), f"product_{x}")
     lift = F.col("n_baskets") * F.lit(float(n_all)) / F.col("n_a") / F.col("n_b")
-    counted = pairs.groupBy("product_a", "product_b", "n_a", "n_b").agg(F.count("*").alias("n_baskets")).where(often)
-    return counted.select("product_a", "product_b", "n_baskets", lift.alias("lift"))
+    return counted.select(*pair, "n_baskets", lift.alias("lift"))
