@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import retail as ops
-from tillroll.operators.skew import balanced_join
+from tillroll.operators import skew
+from tillroll.operators.skew import balanced_join, counted_join
 from tillroll.plans import retail
 
 
@@ -81,3 +82,49 @@ def test_sales_by_state_spread_a_frequent_customer_over_tasks(spark, sorted_join
     assert sorted(map(tuple, result.collect()), key=str) == [(2020, "05", "CA", 2000, 4000.0), (2020, "05", None, 1, 3.0)]
     in_tasks = [r["count"] for r in joins[0].groupBy(F.spark_partition_id()).count().collect()]
     assert sum(in_tasks) == 2001 and max(in_tasks) < 1000
+
+
+@pytest.mark.parametrize("hot", [(), (1, 3)])
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_counted_join_gives_each_row_of_the_plain_join_once(sides, hot, tasks):
+    large, other = sides
+    plain = large.join(other.union(other), F.col("lk") == F.col("sk")).drop("sk")
+    expected = plain.groupBy(*plain.columns).count().collect()
+    found = counted_join(large, other.union(other), "lk", "sk", hot, tasks)
+    assert found.columns == ["lk", "lv", "sv", "n_copies"]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected))
+
+
+@pytest.fixture()
+def few_rows_per_task(spark, monkeypatch):
+    """Adaptive execution, which would merge these small partitions into one."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def most_in_a_task(df):
+    return max(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+
+
+def made_up_tables(spark, folder, n_sales):
+    """Sales and orders of 400 customers; every tenth row is customer 1's."""
+    number = F.when(F.col("id") % 10 == 0, 1).otherwise(F.col("id") % 400 + 1).cast("long").alias("customer_id")
+    ids = spark.range(n_sales)
+    day = F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") % 60).cast("int")).cast("string").alias("order_date")
+    ids.select(
+        number, F.col("id").cast("string").alias("product_name"), day, F.lit("2.5").alias("total_price"), F.current_timestamp().alias("loaded_at")
+    ).write.parquet(f"{folder}/sale_records.parquet")
+    customers = customer_drop(spark, 400).withColumns({c: F.lit("") for c in ("postcode", "street", "valid_from", "valid_to")})
+    customers.write.parquet(f"{folder}/customer_drop.parquet")
+
+
+def test_rows_of_a_task_do_not_grow_with_the_sales(spark, few_rows_per_task, tmp_dir):
+    for n_sales in (4_000, 16_000):
+        folder = f"{tmp_dir}/{n_sales}"
+        made_up_tables(spark, folder, n_sales)
+        rows = retail.deduplicated_sales_rows(spark, folder)
+        assert rows.count() == n_sales
+        assert most_in_a_task(rows) < 1_500

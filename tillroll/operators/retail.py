@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import (
@@ -21,7 +21,7 @@ from tillroll.functions.parsing import (
     read_integer,
     tidy_name,
 )
-from tillroll.operators.skew import balanced_join
+from tillroll.operators.skew import balanced_join, counted_join
 from tillroll.sources.catalog import PublishError, check_identifier
 
 SALES_SILVER_COLUMNS = (
@@ -72,51 +72,65 @@ def customer_keys(customers: DataFrame, columns: Sequence[str]) -> DataFrame:
     return renamed.where(F.col(_KEY).isNotNull())
 
 
-def _with_customer(
-    facts: DataFrame,
-    customers: DataFrame,
-    customer_columns: Sequence[str],
-    fact_columns: Sequence[str],
-    hot_keys: Sequence,
-) -> DataFrame:
+def _join_sides(
+    facts: DataFrame, customers: DataFrame, customer_columns: Sequence[str], fact_columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame, str, str]:
+    """Facts and keyed customers with distinct column names, and their keys."""
     left = facts.select(*[F.col(c).alias(f"f__{c}") for c in fact_columns])
-    right = customer_keys(customers, customer_columns)
-    joined = balanced_join(left, right, "f__customer_id", _KEY, "inner", hot_keys)
-    return joined
+    return left, customer_keys(customers, customer_columns), "f__customer_id", _KEY
+
+
+def _silver_columns(customer_columns: Sequence[str], fact_columns: Sequence[str]) -> list[Column]:
+    return [F.col(f"c__{c}").alias(c) for c in customer_columns] + [F.col(f"f__{c}").alias(c) for c in fact_columns[1:]]
+
+
+# The columns silver takes from the customers and from the facts.
+_SALES_SIDES = (
+    ("customer_id", "customer_name", "loyalty_segment", "units_purchased"),
+    ("customer_id", "product_name", "order_date", "total_price"),
+)
+_ORDERS_SIDES = (
+    ("customer_id", "customer_name", "state", "city"),
+    ("customer_id", "order_number", "order_datetime", "number_of_line_items", "promo_info"),
+)
 
 
 def customer_sales(
     customers: DataFrame,
     sales: DataFrame,
     hot_keys: Sequence = (),
+    tasks: int = 1,
 ) -> DataFrame:
     """Sales silver: every sale with its customer's name, loyalty segment and units.
 
     Inner join on the customer's id read as an integer; repeated customer
     versions and repeated sales multiply. Values stay raw.
     """
-    customer_cols = ("customer_id", "customer_name", "loyalty_segment", "units_purchased")
-    fact_cols = ("customer_id", "product_name", "order_date", "total_price")
-    joined = _with_customer(sales, customers, customer_cols, fact_cols, hot_keys)
-    return joined.select(
-        *[F.col(f"c__{c}").alias(c) for c in customer_cols],
-        *[F.col(f"f__{c}").alias(c) for c in fact_cols[1:]],
-    )
+    joined = balanced_join(*_join_sides(sales, customers, *_SALES_SIDES), "inner", hot_keys, tasks=tasks)
+    return joined.select(*_silver_columns(*_SALES_SIDES))
 
 
 def customer_orders(
     customers: DataFrame,
     orders: DataFrame,
     hot_keys: Sequence = (),
+    tasks: int = 1,
 ) -> DataFrame:
     """Orders silver: every order with its customer's name, state and city (inner join)."""
-    customer_cols = ("customer_id", "customer_name", "state", "city")
-    fact_cols = ("customer_id", "order_number", "order_datetime", "number_of_line_items", "promo_info")
-    joined = _with_customer(orders, customers, customer_cols, fact_cols, hot_keys)
-    return joined.select(
-        *[F.col(f"c__{c}").alias(c) for c in customer_cols],
-        *[F.col(f"f__{c}").alias(c) for c in fact_cols[1:]],
-    )
+    joined = balanced_join(*_join_sides(orders, customers, *_ORDERS_SIDES), "inner", hot_keys, tasks=tasks)
+    return joined.select(*_silver_columns(*_ORDERS_SIDES))
+
+
+def counted_customer_sales(customers: DataFrame, sales: DataFrame, hot_keys: Sequence = (), tasks: int = 1) -> DataFrame:
+    """Each different row of `customer_sales` once, with n_copies; joined and counted in `tasks` tasks."""
+    counted = counted_join(*_join_sides(sales, customers, *_SALES_SIDES), hot_keys, tasks)
+    return counted.select(*_silver_columns(*_SALES_SIDES), "n_copies")
+
+
+def counted_customer_orders(customers: DataFrame, orders: DataFrame, hot_keys: Sequence = (), tasks: int = 1) -> DataFrame:
+    """Each different row of `customer_orders` once, with n_copies; joined and counted in `tasks` tasks."""
+    counted = counted_join(*_join_sides(orders, customers, *_ORDERS_SIDES), hot_keys, tasks)
+    return counted.select(*_silver_columns(*_ORDERS_SIDES), "n_copies")
 
 
 def orphans(
@@ -132,26 +146,31 @@ def orphans(
     return kept.select(*[F.col(f"f__{c}").alias(c) for c in cols])
 
 
+def counted_rows(df: DataFrame) -> DataFrame:
+    """Each different whole row once (NULL equal to NULL), with n_copies."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+
+
 def duplicate_check(df: DataFrame) -> DataFrame:
     """One row: n_rows, n_distinct (whole rows, NULL equal to NULL) and has_duplicates.
 
     Groups on every column with map-side partial aggregation, so repeated
     rows collapse before the shuffle, and reads the input once.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
+    return duplicate_totals(counted_rows(df))
+
+
+def duplicate_totals(counted: DataFrame) -> DataFrame:
+    """The one row of `duplicate_check`, from rows that are counted already."""
+    return counted.agg(
+        F.coalesce(F.sum("n_copies"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
     ).withColumn("has_duplicates", F.col("n_rows") > F.col("n_distinct"))
 
 
 def duplicated_rows(df: DataFrame) -> DataFrame:
     """Each whole row that occurs more than once, with n_copies."""
-    return (
-        df.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("n_copies"))
-        .where(F.col("n_copies") > 1)
-    )
+    return counted_rows(df).where(F.col("n_copies") > 1)
 
 
 def approx_distinct_rows(df: DataFrame, rsd: float = 0.005) -> DataFrame:

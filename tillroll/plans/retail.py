@@ -25,7 +25,7 @@ from tillroll.functions.parsing import (
     tidy_name,
 )
 from tillroll.operators import retail as ops
-from tillroll.operators.skew import hot_keys
+from tillroll.operators.skew import dealt, hot_keys, tasks_for
 from tillroll.sources import catalog
 from tillroll.sources.catalog import Listener
 from tillroll.sources.tables import read_customer_csv, read_customers, read_source
@@ -67,7 +67,19 @@ def joined_sales(customers: DataFrame, sales: DataFrame, hot_customers: Sequence
 
 def joined_orders(customers: DataFrame, orders: DataFrame, hot_customers: Sequence[int] | None = None) -> DataFrame:
     """`customer_orders` with the rows of `hot_customers`, by default the frequent ones, spread over tasks."""
-    return ops.customer_orders(customers, orders, frequent_customers(orders) if hot_customers is None else hot_customers)
+    hot = frequent_customers(orders) if hot_customers is None else hot_customers
+    return ops.customer_orders(customers, orders, hot, tasks_for(customers, orders))
+
+
+def counted_sales(customers: DataFrame, sales: DataFrame, hot_customers: Sequence[int] | None = None) -> DataFrame:
+    """The different rows of `joined_sales`, each with n_copies, in tasks that don't grow with the tables."""
+    hot = frequent_customers(sales) if hot_customers is None else hot_customers
+    return ops.counted_customer_sales(customers, sales, hot, tasks_for(customers, sales))
+
+
+def distinct_sales(customers: DataFrame, sales: DataFrame, hot_customers: Sequence[int] | None = None) -> DataFrame:
+    """`joined_sales` without whole-row duplicates."""
+    return counted_sales(customers, sales, hot_customers).drop("n_copies")
 
 
 def sales_silver_rows(spark: SparkSession, source_dir: str, hot_customers: Sequence[int] | None = None) -> DataFrame:
@@ -95,7 +107,7 @@ def orders_silver_rows(
 
 def deduplicated_sales_rows(spark: SparkSession, source_dir: str, hot_customers: Sequence[int] | None = None) -> DataFrame:
     """Sales silver without whole-row duplicates (the same rows whether or not any existed)."""
-    return sales_silver_rows(spark, source_dir, hot_customers).distinct()
+    return distinct_sales(read_customers(spark, source_dir), read_source(spark, source_dir, "sale_records"), hot_customers)
 
 
 # --- bronze ------------------------------------------------------------------
