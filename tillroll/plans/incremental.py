@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import month_label, read_date
 from tillroll.operators import retail as ops
-from tillroll.plans.retail import RETAIL_DATABASE, joined_sales
+from tillroll.plans.retail import RETAIL_DATABASE, distinct_sales
 from tillroll.sources import catalog
 from tillroll.sources.catalog import Listener
 from tillroll.sources.tables import read_customers, read_source
@@ -24,7 +24,7 @@ MONTH = ("order_year", "order_month")
 
 def gold_of(spark: SparkSession, source_dir: str, sales: DataFrame) -> DataFrame:
     """Sales gold of the given sale rows and all customers."""
-    return ops.sales_gold(joined_sales(read_customers(spark, source_dir), sales).distinct())
+    return ops.sales_gold(distinct_sales(read_customers(spark, source_dir), sales))
 
 
 def store_gold_by_month(gold: DataFrame, database: str = RETAIL_DATABASE, listener: Listener | None = None) -> None:
