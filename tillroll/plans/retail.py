@@ -326,7 +326,8 @@ def approx_duplicate_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales silver rows occurring more than once, with their number of copies."""
-    return ops.duplicated_rows(sales_silver_rows(spark, source_dir))
+    counted = counted_sales(read_customers(spark, source_dir), read_source(spark, source_dir, "sale_records"))
+    return counted.where("n_copies > 1")
 
 
 def orphan_sales(
