@@ -158,7 +158,7 @@ def customer_orders_silver(
 
 def sales_duplicate_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row: sales silver row count, distinct rows and the has_duplicates flag."""
-    return ops.duplicate_check(sales_silver_rows(spark, source_dir))
+    return ops.duplicate_totals(counted_sales(read_customers(spark, source_dir), read_source(spark, source_dir, "sale_records")))
 
 
 def dedupe_table_if_needed(
@@ -313,7 +313,10 @@ def approx_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame
 
 def orders_duplicate_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole-row duplicates in orders silver, which the orders branch never removes."""
-    return ops.duplicate_check(orders_silver_rows(spark, source_dir))
+    customers, orders = read_customers(spark, source_dir), read_source(spark, source_dir, "sales_orders")
+    return ops.duplicate_totals(
+        ops.counted_customer_orders(customers, orders, frequent_customers(orders), tasks_for(customers, orders))
+    )
 
 
 # --- sales quality -------------------------------------------------------------
