@@ -588,7 +588,7 @@ def refresh_retail(
     customers = _stored(spark, database, "customers_bronze")
     run_together(
         lambda: catalog.publish_table(
-            joined_sales(customers, _stored(spark, database, "sales_bronze"), hot_customers).distinct(),
+            distinct_sales(customers, _stored(spark, database, "sales_bronze"), hot_customers),
             database,
             "customers_sales_silver",
             listener,
