@@ -491,7 +491,8 @@ def retail_gold_combined(
     def latest(value, when: str):
         return F.max_by(value, F.struct(F.col(when), value))
 
-    each_sale = gold.groupBy("customer_id", "product_name", "order_date", "total_price").agg(
+    sale = ["customer_id", "product_name", "order_date", "total_price"]
+    each_sale = dealt(gold, tasks_for(read_source(spark, source_dir, "sale_records")), *sale).groupBy(*sale).agg(
         F.max("customer_name").alias("customer_name"), F.max("loyalty_segment").alias("loyalty_segment")
     )
     sales = each_sale.groupBy("customer_id").agg(
@@ -503,7 +504,9 @@ def retail_gold_combined(
         F.max("order_date").alias("last_sale_date"),
     )
     orders = ops.with_order_fields(orders_silver_rows(spark, source_dir))
-    each_order = orders.groupBy(read_integer("customer_id").alias("customer_id"), "order_number").agg(
+    orders = orders.withColumn("customer_id", read_integer("customer_id"))
+    order = ["customer_id", "order_number"]
+    each_order = dealt(orders, tasks_for(read_source(spark, source_dir, "sales_orders")), *order).groupBy(*order).agg(
         F.max("state").alias("state"),
         F.max("city").alias("city"),
         F.max(tidy_name("customer_name")).alias("customer_name"),
