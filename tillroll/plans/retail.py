@@ -62,7 +62,8 @@ def frequent_customers(facts: DataFrame) -> list[int]:
 
 def joined_sales(customers: DataFrame, sales: DataFrame, hot_customers: Sequence[int] | None = None) -> DataFrame:
     """`customer_sales` with the rows of `hot_customers`, by default the frequent ones, spread over tasks."""
-    return ops.customer_sales(customers, sales, frequent_customers(sales) if hot_customers is None else hot_customers)
+    hot = frequent_customers(sales) if hot_customers is None else hot_customers
+    return ops.customer_sales(customers, sales, hot, tasks_for(customers, sales))
 
 
 def joined_orders(customers: DataFrame, orders: DataFrame, hot_customers: Sequence[int] | None = None) -> DataFrame:
@@ -183,7 +184,7 @@ def dedupe_table_if_needed(
         return False
     table = _stored(spark, database, name)
     columns = table.columns
-    grouped = table.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    grouped = dealt(table, tasks_for(table), *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
     physical = catalog.write_version(grouped, database, name, listener=listener)
     totals = spark.table(catalog.qualified(database, physical)).agg(
         F.coalesce(F.sum("__copies"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
